@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import bronze, marts, refresh, silver
+from emporium.plans import bronze, checks, customers, marts, orders, products, refresh, silver
 from emporium.session import database_name, output_root
 from emporium.sources.exports import ShopExports
 from emporium.sources.tables import save_layer
@@ -118,3 +118,323 @@ def full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.full_refresh(ShopExports(spark, source_dir),
                                 _job_root(spark, "full_refresh"),
                                 database_name(spark, "emporium") + "_refresh", RANK_AS_OF)
+
+
+# Order reports ------------------------------------------------------------------------------
+
+def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC day: successful and failed orders, revenue and buyers."""
+    return orders.daily_sales(ShopExports(spark, source_dir).orders)
+
+
+def payment_method_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders and amounts per payment method and outcome, with shares."""
+    return orders.payment_method_mix(ShopExports(spark, source_dir).orders)
+
+
+def promo_code_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per promo code: successful orders, buyers, discount and revenue."""
+    return orders.promo_code_usage(ShopExports(spark, source_dir).orders)
+
+
+def payment_failure_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly payment failure rate per payment method."""
+    return orders.payment_failure_trend(ShopExports(spark, source_dir).orders)
+
+
+def shipping_window_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per shipment fee: hours from order to delivery deadline."""
+    return orders.shipping_window_stats(ShopExports(spark, source_dir).orders)
+
+
+def delivery_grid_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful orders and revenue per one-degree delivery cell."""
+    return orders.delivery_grid_density(ShopExports(spark, source_dir).orders)
+
+
+def multi_order_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """App sessions that placed more than one booking."""
+    return orders.multi_order_sessions(ShopExports(spark, source_dir).orders)
+
+
+def duplicate_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings held by more than one order row."""
+    return orders.duplicate_orders(ShopExports(spark, source_dir).orders)
+
+
+def payment_retry_recovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per payment method: failed bookings and later recoveries."""
+    return orders.payment_retry_recovery(ShopExports(spark, source_dir).orders)
+
+
+def order_total_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose total differs from basket value plus fee minus promo."""
+    return orders.order_total_mismatch(ShopExports(spark, source_dir).orders)
+
+
+def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of orders per basket size."""
+    return orders.basket_size_histogram(ShopExports(spark, source_dir).orders)
+
+
+def order_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeatable consecutive keys for every raw order row in event-time order."""
+    return orders.order_keys(ShopExports(spark, source_dir).orders)
+
+
+def distinct_buyers_daily_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct successful buyers per day."""
+    return orders.distinct_buyers_daily_approx(ShopExports(spark, source_dir).orders)
+
+
+def order_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate order-total percentiles per payment method."""
+    return orders.order_amount_quantiles(ShopExports(spark, source_dir).orders)
+
+
+def preview_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Any ten raw order rows."""
+    return orders.preview_orders(ShopExports(spark, source_dir).orders)
+
+
+# Customer reports ---------------------------------------------------------------------------
+
+def _clean_customers(exports: ShopExports) -> DataFrame:
+    return silver.clean_customers(exports.customers)
+
+
+def customer_rank_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ranking with each successful order counted once."""
+    exports = ShopExports(spark, source_dir)
+    return customers.customer_rank_per_order(_clean_customers(exports), exports.orders)
+
+
+def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, buyers and ranked spend per country and province."""
+    exports = ShopExports(spark, source_dir)
+    ranking = marts.customer_rank(_clean_customers(exports), silver.order_lines(exports.orders),
+                                  RANK_AS_OF)
+    return customers.sales_by_province(ranking)
+
+
+def sales_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful orders, revenue and buyers per device type."""
+    exports = ShopExports(spark, source_dir)
+    return customers.sales_by_device(_clean_customers(exports), exports.orders)
+
+
+def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Successful orders, revenue and buyers by age band and gender."""
+    exports = ShopExports(spark, source_dir)
+    return customers.sales_by_age_band(_clean_customers(exports), exports.orders)
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts."""
+    return customers.cohort_retention(ShopExports(spark, source_dir).orders)
+
+
+def lapsed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers without a successful purchase in the 180 days before the activity date."""
+    exports = ShopExports(spark, source_dir)
+    return customers.lapsed_customers(_clean_customers(exports), exports.orders, ACTIVITY_AS_OF)
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and spend scores of every buyer."""
+    return customers.customer_rfm_segments(ShopExports(spark, source_dir).orders,
+                                           ACTIVITY_AS_OF)
+
+
+def customer_running_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order number and cumulative spend of every successful order."""
+    return customers.customer_running_spend(ShopExports(spark, source_dir).orders)
+
+
+def purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and longest gap between successive orders of repeat buyers."""
+    return customers.purchase_intervals(ShopExports(spark, source_dir).orders)
+
+
+def new_vs_returning_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly revenue and buyers, first-time versus returning."""
+    return customers.new_vs_returning_revenue(ShopExports(spark, source_dir).orders)
+
+
+def shipment_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance from each order's delivery point to its buyer's home."""
+    exports = ShopExports(spark, source_dir)
+    return customers.shipment_distance(_clean_customers(exports), exports.orders)
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts linked through shared devices or emails."""
+    return customers.customer_identity_clusters(ShopExports(spark, source_dir).customers)
+
+
+def customer_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids exported with conflicting records."""
+    return customers.customer_versions(ShopExports(spark, source_dir).customers)
+
+
+def _category_lines(exports: ShopExports) -> DataFrame:
+    lines = products.catalogue_lines(exports.orders, exports.products)
+    return products.category_lines(lines, silver.clean_products(exports.products))
+
+
+def customer_favourite_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each buyer's top category by units."""
+    exports = ShopExports(spark, source_dir)
+    return customers.customer_favourite_category(_category_lines(exports))
+
+
+def customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One wide row per customer from the customer reports."""
+    exports = ShopExports(spark, source_dir)
+    clean = _clean_customers(exports)
+    return customers.customer_profile(
+        clean,
+        customers.customer_rank_per_order(clean, exports.orders),
+        customers.customer_favourite_category(_category_lines(exports)),
+        customers.customer_rfm_segments(exports.orders, ACTIVITY_AS_OF),
+        customers.customer_identity_clusters(exports.customers))
+
+
+# Product reports ----------------------------------------------------------------------------
+
+def product_sales_line_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: units, item revenue and orders, each order once."""
+    exports = ShopExports(spark, source_dir)
+    return products.product_sales_line_value(
+        products.catalogue_lines(exports.orders, exports.products))
+
+
+def category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, item revenue, orders and products per category and sub-category."""
+    exports = ShopExports(spark, source_dir)
+    return products.category_sales(products.catalogue_lines(exports.orders, exports.products),
+                                   silver.clean_products(exports.products))
+
+
+def monthly_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, item revenue and orders per month and top category."""
+    exports = ShopExports(spark, source_dir)
+    return products.monthly_category_sales(
+        products.catalogue_lines(exports.orders, exports.products),
+        silver.clean_products(exports.products))
+
+
+def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best-selling products of each top category."""
+    exports = ShopExports(spark, source_dir)
+    line_value = products.product_sales_line_value(
+        products.catalogue_lines(exports.orders, exports.products))
+    return products.top_products_per_category(line_value, silver.clean_products(exports.products))
+
+
+def product_price_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: price range, distinct prices and first and last sale."""
+    return products.product_price_range(ShopExports(spark, source_dir).orders)
+
+
+def product_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought together in at least three orders."""
+    return products.product_pairs(ShopExports(spark, source_dir).orders)
+
+
+def similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products most often bought with each product."""
+    return products.similar_products(ShopExports(spark, source_dir).orders)
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product sets passing the minimum support."""
+    return products.frequent_itemsets(ShopExports(spark, source_dir).orders)
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Association rules from the frequent product sets."""
+    return products.association_rules(ShopExports(spark, source_dir).orders)
+
+
+# Quality reports ----------------------------------------------------------------------------
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every raw column."""
+    exports = ShopExports(spark, source_dir)
+    return checks.null_profile(exports.customers, exports.products, exports.orders)
+
+
+def required_field_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing required product and order-line fields."""
+    exports = ShopExports(spark, source_dir)
+    return checks.required_field_nulls(silver.clean_products(exports.products),
+                                       silver.order_lines(exports.orders))
+
+
+def duplicate_emails(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails held by more than one account."""
+    return checks.duplicate_emails(ShopExports(spark, source_dir).customers)
+
+
+def duplicate_product_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product ids listed more than once."""
+    return checks.duplicate_product_ids(
+        silver.clean_products(ShopExports(spark, source_dir).products))
+
+
+def email_case_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Emails not written in lower case."""
+    return checks.email_case_check(ShopExports(spark, source_dir).customers)
+
+
+def negative_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with negative quantity or price."""
+    return checks.negative_values(silver.order_lines(ShopExports(spark, source_dir).orders))
+
+
+def label_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct values of the label columns."""
+    exports = ShopExports(spark, source_dir)
+    return checks.label_domains(exports.customers, silver.clean_products(exports.products),
+                                silver.order_lines(exports.orders))
+
+
+def label_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products under suspected synonym sub-categories, before and after the recode."""
+    exports = ShopExports(spark, source_dir)
+    return checks.label_drilldown(exports.products, silver.clean_products(exports.products))
+
+
+def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failing-row counts of every data-quality check."""
+    exports = ShopExports(spark, source_dir)
+    return checks.quality_summary(exports.customers, exports.products, exports.orders,
+                                  silver.clean_products(exports.products),
+                                  silver.order_lines(exports.orders))
+
+
+def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the order rows whose basket yields no line to a quarantine table."""
+    rows = silver.orders_without_lines(ShopExports(spark, source_dir).orders)
+    path = f"{_job_root(spark, 'orders_without_lines')}/quarantine/orders_without_lines"
+    return save_layer(rows, path, merge=False)
+
+
+def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines naming an unknown customer or product."""
+    exports = ShopExports(spark, source_dir)
+    return checks.orphan_order_lines(silver.order_lines(exports.orders), exports.customers,
+                                     exports.products)
+
+
+def validated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split order lines into valid lines and a quarantine table of failing lines."""
+    exports = ShopExports(spark, source_dir)
+    root = _job_root(spark, "validated_order_lines")
+    lines = _stored_lines(spark, exports, "validated_order_lines")
+    checked = save_layer(checks.checked_lines(lines, exports.customers, exports.products),
+                         f"{root}/checked/order_lines", merge=False)
+    save_layer(checks.quarantined_lines(checked), f"{root}/quarantine/order_lines", merge=False)
+    return save_layer(checks.valid_lines(checked), f"{root}/silver/valid_order_lines",
+                      merge=False)

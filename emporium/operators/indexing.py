@@ -28,19 +28,19 @@ _POSITION_MASK = (1 << _POSITION_BITS) - 1
 def _number_partitions(df: DataFrame, name: str, start: int) -> DataFrame:
     """Number rows in their current partition order, across partitions in partition order."""
     mono = F.monotonically_increasing_id()
-    tagged = df.withColumn("_emp_mono", mono).withColumns({
-        "_emp_part": F.shiftright(F.col("_emp_mono"), _POSITION_BITS),
-        "_emp_pos": F.col("_emp_mono").bitwiseAND(F.lit(_POSITION_MASK)),
+    tagged = df.withColumn("_emp_ix_mono", mono).withColumns({
+        "_emp_ix_part": F.shiftright(F.col("_emp_ix_mono"), _POSITION_BITS),
+        "_emp_ix_pos": F.col("_emp_ix_mono").bitwiseAND(F.lit(_POSITION_MASK)),
     })
-    counts = tagged.groupBy("_emp_part").agg(F.count(F.lit(1)).alias("_emp_n"))
+    counts = tagged.groupBy("_emp_ix_part").agg(F.count(F.lit(1)).alias("_emp_ix_n"))
     offsets = counts.select(
-        "_emp_part",
-        (F.sum("_emp_n").over(Window.orderBy("_emp_part").rowsBetween(
-            Window.unboundedPreceding, -1))).alias("_emp_offset"),
-    ).fillna({"_emp_offset": 0})
-    return (tagged.join(F.broadcast(offsets), "_emp_part")
-            .withColumn(name, F.col("_emp_offset") + F.col("_emp_pos") + F.lit(start))
-            .drop("_emp_mono", "_emp_part", "_emp_pos", "_emp_offset"))
+        "_emp_ix_part",
+        (F.sum("_emp_ix_n").over(Window.orderBy("_emp_ix_part").rowsBetween(
+            Window.unboundedPreceding, -1))).alias("_emp_ix_offset"),
+    ).fillna({"_emp_ix_offset": 0})
+    return (tagged.join(F.broadcast(offsets), "_emp_ix_part")
+            .withColumn(name, F.col("_emp_ix_offset") + F.col("_emp_ix_pos") + F.lit(start))
+            .drop("_emp_ix_mono", "_emp_ix_part", "_emp_ix_pos", "_emp_ix_offset"))
 
 
 def with_row_index(df: DataFrame, name: str = "row_index", start: int = 0) -> DataFrame:
