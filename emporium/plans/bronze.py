@@ -14,3 +14,9 @@ def land(export: DataFrame, target_path: str, fmt: str = "parquet") -> DataFrame
     earlier table that the export no longer has stay, as NULL.
     """
     return save_layer(export, target_path, fmt=fmt, merge=True)
+
+
+# Reference SQL (DuckDB): the bronze tables equal the exports.
+LAND_CUSTOMERS_SQL = "SELECT * FROM shop_customers"
+LAND_PRODUCTS_SQL = "SELECT * FROM shop_products"
+LAND_ORDERS_SQL = "SELECT * FROM shop_orders"

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators import quality
-from emporium.plans.silver import LINE_COLUMNS, orders_without_lines
+from emporium.plans.silver import (CLEAN_PRODUCTS_SQL, LINE_COLUMNS, ORDER_LINES_SQL,
+                                    orders_without_lines)
+from emporium.sources.exports import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 
 # Order-line fields that must be present after cleaning (all but the key, the status and
 # the promo code, which may legitimately be missing).
@@ -166,3 +168,116 @@ def quality_summary(raw_customers: DataFrame, raw_products: DataFrame, raw_order
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# Reference SQL (DuckDB) over the raw export tables, used to test the checks above. ------------
+
+def _null_counts_sql(table: str, source: str, columns: list[str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM ({source}) AS t"
+        for c in columns)
+
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join([
+    _null_counts_sql("shop_customers", "SELECT * FROM shop_customers", CUSTOMER_COLUMNS),
+    _null_counts_sql("shop_products", "SELECT * FROM shop_products", PRODUCT_COLUMNS),
+    _null_counts_sql("shop_orders", "SELECT * FROM shop_orders", ORDER_COLUMNS),
+])
+
+REQUIRED_FIELD_NULLS_SQL = "\nUNION ALL\n".join([
+    _null_counts_sql("products", CLEAN_PRODUCTS_SQL, ["product_display_name"]),
+    _null_counts_sql("order_lines", ORDER_LINES_SQL, REQUIRED_LINE_FIELDS),
+])
+
+DUPLICATE_EMAILS_SQL = """
+SELECT email, count(DISTINCT customer_id) AS count
+FROM shop_customers GROUP BY 1 HAVING count(DISTINCT customer_id) > 1
+"""
+
+DUPLICATE_PRODUCT_IDS_SQL = f"""
+SELECT product_id, count(*) AS count FROM ({CLEAN_PRODUCTS_SQL}) AS p
+GROUP BY 1 HAVING count(*) > 1
+"""
+
+EMAIL_CASE_CHECK_SQL = """
+SELECT DISTINCT customer_id, email FROM shop_customers WHERE email <> lower(email)
+"""
+
+NEGATIVE_VALUES_SQL = f"""
+SELECT booking_id, created_at, customer_id, product_id, quantity, item_price
+FROM ({ORDER_LINES_SQL}) AS l WHERE quantity < 0 OR item_price < 0
+"""
+
+LABEL_DOMAINS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT DISTINCT 'customers' AS table_name, '{c}' AS column_name, "
+     f"CAST({c} AS VARCHAR) AS value FROM shop_customers" for c in CUSTOMER_LABELS]
+    + [f"SELECT DISTINCT 'products', '{c}', CAST({c} AS VARCHAR) FROM ({CLEAN_PRODUCTS_SQL}) AS p"
+       for c in PRODUCT_LABELS]
+    + [f"SELECT DISTINCT 'order_lines', '{c}', CAST({c} AS VARCHAR) FROM ({ORDER_LINES_SQL}) AS l"
+       for c in LINE_LABELS])
+
+LABEL_DRILLDOWN_SQL = f"""
+SELECT 'raw' AS stage, id AS product_id, productDisplayName AS product_display_name,
+       subCategory AS sub_category
+FROM shop_products WHERE subCategory IN ('Skin', 'Skin Care', 'Perfumes', 'Fragrance')
+UNION ALL
+SELECT 'clean', CAST(product_id AS BIGINT), product_display_name, sub_category
+FROM ({CLEAN_PRODUCTS_SQL}) AS p WHERE sub_category IN ('Skin Care', 'Fragrances')
+"""
+
+_BASKET_SHAPE = """
+SELECT *, CASE
+    WHEN product_metadata IS NULL THEN 'missing'
+    WHEN NOT json_valid(js) THEN 'invalid'
+    WHEN json_type(js) = 'OBJECT' THEN NULL
+    WHEN json_type(js) <> 'ARRAY' THEN 'invalid'
+    WHEN NOT list_bool_and(list_transform(from_json(js, '["JSON"]'),
+                                          lambda x: json_type(x) IN ('OBJECT', 'NULL')))
+         THEN 'invalid'
+    WHEN json_array_length(js) = 0 THEN 'empty'
+  END AS reason
+FROM (SELECT *, replace(product_metadata, '''', '"') AS js FROM shop_orders) AS q
+"""
+
+ORDERS_WITHOUT_LINES_SQL = f"""
+SELECT booking_id, created_at, customer_id, product_metadata, payment_status, total_amount,
+       reason
+FROM ({_BASKET_SHAPE}) AS b WHERE reason IS NOT NULL
+"""
+
+_FLAGGED_LINES = f"""
+SELECT l.*,
+       l.customer_id NOT IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL)
+         OR l.customer_id IS NULL AS unknown_customer,
+       l.product_id IS NULL
+         OR l.product_id NOT IN (SELECT id FROM shop_products WHERE id IS NOT NULL)
+         AS unknown_product
+FROM ({ORDER_LINES_SQL}) AS l
+"""
+
+ORPHAN_ORDER_LINES_SQL = f"""
+SELECT booking_id, created_at, customer_id, product_id, payment_status, unknown_customer,
+       unknown_product
+FROM ({_FLAGGED_LINES}) AS f WHERE unknown_customer OR unknown_product
+"""
+
+QUALITY_SUMMARY_SQL = f"""
+SELECT 'duplicate_customer_rows' AS check_name,
+       (SELECT count(*) - count(DISTINCT customer_id) FROM shop_customers) AS failing_rows
+UNION ALL SELECT 'email_not_lower', (SELECT count(*) FROM ({EMAIL_CASE_CHECK_SQL}) AS q)
+UNION ALL SELECT 'shared_emails',
+       (SELECT count(*) FROM ({DUPLICATE_EMAILS_SQL}) AS q WHERE email IS NOT NULL)
+UNION ALL SELECT 'duplicate_product_ids', (SELECT count(*) FROM ({DUPLICATE_PRODUCT_IDS_SQL}) AS q)
+UNION ALL SELECT 'missing_product_name',
+       (SELECT count(*) FROM ({CLEAN_PRODUCTS_SQL}) AS q WHERE product_display_name IS NULL)
+UNION ALL SELECT 'orders_without_lines', (SELECT count(*) FROM ({ORDERS_WITHOUT_LINES_SQL}) AS q)
+UNION ALL SELECT 'negative_quantity',
+       (SELECT count(*) FROM ({ORDER_LINES_SQL}) AS q WHERE quantity < 0)
+UNION ALL SELECT 'negative_price',
+       (SELECT count(*) FROM ({ORDER_LINES_SQL}) AS q WHERE item_price < 0)
+UNION ALL SELECT 'unknown_product_lines',
+       (SELECT count(*) FROM ({_FLAGGED_LINES}) AS q WHERE unknown_product)
+UNION ALL SELECT 'unknown_customer_lines',
+       (SELECT count(*) FROM ({_FLAGGED_LINES}) AS q WHERE unknown_customer)
+"""

@@ -14,7 +14,7 @@ from emporium.functions.timeparts import (MICROS_PER_DAY, days_between_instants,
 from emporium.operators.graph import connected_components
 from emporium.operators.ranking import count_below, dense_rank_by, top_k_per_group
 from emporium.operators.scan import running_by_key
-from emporium.plans.orders import successful_orders
+from emporium.plans.orders import DISTINCT_ORDERS_SQL, successful_orders
 from emporium.session import materialize
 
 
@@ -297,3 +297,131 @@ def customer_profile(customers: DataFrame, per_order: DataFrame, favourite: Data
                     "left"))
     return joined.select("customer_id", "name", "home_location", "total_orders", "total_spent",
                          "favourite_category", "segment", "cluster_id")
+
+
+# Reference SQL (DuckDB) over the raw export tables, used to test the reports above. -----------
+
+_CLEAN_IDS = "SELECT DISTINCT TRY_CAST(customer_id AS INTEGER) AS customer_id FROM shop_customers"
+
+CUSTOMER_RANK_PER_ORDER_SQL = f"""
+WITH m AS (
+  SELECT TRY_CAST(customer_id AS INTEGER) AS customer_id, count(*) AS n, sum(amount) AS spent,
+         avg(amount) AS avg_ticket
+  FROM ({DISTINCT_ORDERS_SQL}) AS o WHERE ok GROUP BY 1
+), j AS (
+  SELECT c.customer_id, coalesce(m.n, 0) AS total_orders, coalesce(m.spent, 0.0) AS total_spent,
+         m.avg_ticket
+  FROM ({_CLEAN_IDS}) AS c LEFT JOIN m USING (customer_id)
+)
+SELECT customer_id, total_orders, total_spent, avg_ticket,
+       CAST(dense_rank() OVER (ORDER BY total_spent DESC NULLS LAST) AS INTEGER)
+         AS customer_rank_by_revenue
+FROM j
+"""
+
+_SUCCESS_MONTHS = """
+SELECT DISTINCT customer_id,
+       CAST(date_trunc('month', CAST(TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP) AS DATE))
+            AS DATE) AS m
+FROM shop_orders WHERE payment_status = 'Success'
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS ({_SUCCESS_MONTHS}),
+c AS (SELECT customer_id, min(m) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.m) AS INTEGER) AS month_offset,
+       count(*) AS active_customers, any_value(s.cohort_size) AS cohort_size
+FROM a JOIN c USING (customer_id) JOIN s USING (cohort_month)
+GROUP BY 1, 2
+"""
+
+# Checked with the activity date 2022-08-01.
+LAPSED_CUSTOMERS_SQL = f"""
+WITH l AS (
+  SELECT TRY_CAST(customer_id AS INTEGER) AS customer_id,
+         max(TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP)) AS last_purchase_date
+  FROM shop_orders WHERE payment_status = 'Success' GROUP BY 1
+)
+SELECT l.customer_id, l.last_purchase_date,
+       CAST(date_diff('day', CAST(l.last_purchase_date AS DATE), DATE '2022-08-01') AS INTEGER)
+         AS days_since
+FROM l JOIN ({_CLEAN_IDS}) AS c USING (customer_id)
+WHERE l.last_purchase_date < CAST(DATE '2022-08-01' - 180 AS TIMESTAMP)
+"""
+
+# Checked with the activity date 2022-08-01.
+CUSTOMER_RFM_SEGMENTS_SQL = f"""
+WITH b AS (
+  SELECT customer_id,
+         CAST(date_diff('day', CAST(max(created_ts) AS DATE), DATE '2022-08-01') AS INTEGER)
+           AS recency_days,
+         count(*) AS frequency, sum(coalesce(amount, 0.0)) AS monetary
+  FROM ({DISTINCT_ORDERS_SQL}) AS o WHERE ok GROUP BY 1
+), s AS (
+  SELECT *,
+    CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / (SELECT count(*) FROM b))
+         AS INTEGER) AS r_score,
+    CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / (SELECT count(*) FROM b))
+         AS INTEGER) AS f_score,
+    CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / (SELECT count(*) FROM b))
+         AS INTEGER) AS m_score
+  FROM b
+)
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR)
+         AS segment
+FROM s
+"""
+
+CUSTOMER_RUNNING_SPEND_SQL = f"""
+SELECT customer_id, booking_id, created_ts AS created_at,
+       CAST(row_number() OVER w AS INTEGER) AS order_number,
+       sum(coalesce(amount, 0.0)) OVER w AS running_spend
+FROM ({DISTINCT_ORDERS_SQL}) AS o
+WHERE ok
+WINDOW w AS (PARTITION BY customer_id ORDER BY created_ts, booking_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+PURCHASE_INTERVALS_SQL = f"""
+SELECT customer_id, count(*) AS orders, avg(gap) AS mean_gap_days, max(gap) AS max_gap_days
+FROM (
+  SELECT customer_id,
+         (epoch_us(created_ts) - epoch_us(lag(created_ts) OVER (
+            PARTITION BY customer_id ORDER BY created_ts, booking_id))) / 86400000000.0 AS gap
+  FROM ({DISTINCT_ORDERS_SQL}) AS o WHERE ok
+) AS g
+GROUP BY 1
+HAVING count(*) >= 2
+"""
+
+NEW_VS_RETURNING_REVENUE_SQL = f"""
+WITH o AS (
+  SELECT customer_id, CAST(date_trunc('month', CAST(created_ts AS DATE)) AS DATE) AS month,
+         amount
+  FROM ({DISTINCT_ORDERS_SQL}) AS d WHERE ok
+), f AS (SELECT customer_id, min(month) AS first FROM o GROUP BY 1)
+SELECT month, CASE WHEN month = first THEN 'new' ELSE 'returning' END AS buyer_type,
+       count(*) AS orders, count(DISTINCT customer_id) AS buyers,
+       coalesce(sum(amount), 0.0) AS revenue
+FROM o JOIN f USING (customer_id)
+GROUP BY 1, 2
+"""
+
+_VERSION_COLUMNS = ["first_name", "last_name", "username", "email", "gender", "birthdate",
+                    "device_type", "device_id", "device_version", "home_location_lat",
+                    "home_location_long", "home_location", "home_country", "first_join_date"]
+
+CUSTOMER_VERSIONS_SQL = """
+SELECT customer_id, count(*) AS rows,
+       count(DISTINCT struct_pack({columns})) AS versions,
+       list_filter([{flags}], lambda x: x IS NOT NULL) AS differing_columns
+FROM shop_customers
+GROUP BY 1
+HAVING count(DISTINCT struct_pack({columns})) > 1
+""".format(
+    columns=", ".join(f"{c} := {c}" for c in _VERSION_COLUMNS),
+    flags=", ".join(
+        f"CASE WHEN count(DISTINCT {c}) + CAST(count(*) > count({c}) AS INTEGER) > 1 "
+        f"THEN '{c}' END" for c in _VERSION_COLUMNS))

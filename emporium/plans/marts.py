@@ -124,3 +124,31 @@ def top_products(sales: DataFrame, k: int = 50) -> DataFrame:
     head = top_k(sales, k, order)
     return head.select(F.col("position").cast("int"), "product_id", "product",
                        "total_quantity_sold", "total_revenue", "total_orders")
+
+
+# Reference SQL (DuckDB) over the raw export tables, used to test the marts above. -------------
+
+def _reference_sources():
+    from emporium.plans.silver import CLEAN_PRODUCTS_SQL, ORDER_LINES_SQL
+    return CLEAN_PRODUCTS_SQL, ORDER_LINES_SQL
+
+
+PRODUCT_SALES_SQL = """
+SELECT p.product_id, p.product_display_name AS product, sum(l.quantity) AS total_quantity_sold,
+       sum(l.total_amount) AS total_revenue, count(*) AS total_orders, p.gender,
+       p.master_category AS category, p.sub_category, p.article_type
+FROM ({lines}) AS l JOIN ({products}) AS p ON l.product_id = p.product_id
+WHERE l.payment_status = 'Success'
+GROUP BY p.product_id, p.product_display_name, p.gender, p.master_category, p.sub_category,
+         p.article_type
+""".format(products=_reference_sources()[0], lines=_reference_sources()[1])
+
+TOP_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER o AS INTEGER) AS position, product_id, product,
+       total_quantity_sold, total_revenue, total_orders
+FROM ({PRODUCT_SALES_SQL}) AS s
+WINDOW o AS (ORDER BY total_quantity_sold DESC NULLS LAST, product_id NULLS LAST,
+             product NULLS LAST, gender NULLS LAST, category NULLS LAST,
+             sub_category NULLS LAST, article_type NULLS LAST)
+QUALIFY row_number() OVER o <= 50
+"""

@@ -15,6 +15,7 @@ from emporium.functions.casting import to_number
 from emporium.functions.timeparts import hours_between, parse_instant, utc_date, utc_month
 from emporium.operators.indexing import with_consecutive_index
 from emporium.plans.marts import is_success
+from emporium.plans.silver import DISTINCT_ORDER_LINES_SQL
 
 FAILED = "Failed"
 
@@ -249,3 +250,148 @@ def order_amount_quantiles(raw_orders: DataFrame, accuracy: int = 10_000) -> Dat
 def preview_orders(raw_orders: DataFrame, n: int = 10) -> DataFrame:
     """Any ``n`` raw order rows for a quick look."""
     return raw_orders.limit(n)
+
+
+# Reference SQL (DuckDB) over the raw export tables, used to test the reports above. -----------
+
+# Distinct orders with parsed time, amount and success flag.
+DISTINCT_ORDERS_SQL = """
+SELECT *,
+       TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP) AS created_ts,
+       TRY_CAST(total_amount AS DOUBLE) AS amount,
+       coalesce(payment_status = 'Success', false) AS ok
+FROM (SELECT DISTINCT ON (booking_id, created_at) * FROM shop_orders) AS d
+"""
+
+DAILY_SALES_SQL = f"""
+SELECT CAST(created_ts AS DATE) AS order_date,
+       count(*) FILTER (WHERE ok) AS orders,
+       count(*) FILTER (WHERE NOT ok) AS failed_orders,
+       coalesce(sum(amount) FILTER (WHERE ok), 0.0) AS revenue,
+       count(DISTINCT customer_id) FILTER (WHERE ok) AS customers
+FROM ({DISTINCT_ORDERS_SQL}) AS o
+GROUP BY 1
+"""
+
+PAYMENT_METHOD_MIX_SQL = f"""
+SELECT payment_method, payment_status, orders, amount,
+       orders / sum(orders) OVER (PARTITION BY payment_method) AS share
+FROM (SELECT payment_method, payment_status, count(*) AS orders, sum(amount) AS amount
+      FROM ({DISTINCT_ORDERS_SQL}) AS o GROUP BY 1, 2) AS m
+"""
+
+PROMO_CODE_USAGE_SQL = f"""
+SELECT promo_code, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       sum(TRY_CAST(promo_amount AS DOUBLE)) AS promo_total, sum(amount) AS revenue
+FROM ({DISTINCT_ORDERS_SQL}) AS o
+WHERE ok AND promo_code IS NOT NULL
+GROUP BY 1
+"""
+
+PAYMENT_FAILURE_TREND_SQL = f"""
+SELECT CAST(date_trunc('month', CAST(created_ts AS DATE)) AS DATE) AS month, payment_method,
+       count(*) AS orders,
+       count(*) FILTER (WHERE payment_status = 'Failed') AS failed,
+       count(*) FILTER (WHERE payment_status = 'Failed') / count(*) AS failure_rate
+FROM ({DISTINCT_ORDERS_SQL}) AS o
+GROUP BY 1, 2
+"""
+
+SHIPPING_WINDOW_STATS_SQL = f"""
+SELECT TRY_CAST(shipment_fee AS DOUBLE) AS shipment_fee, count(*) AS orders,
+       min(h) AS min_hours, avg(h) AS avg_hours, max(h) AS max_hours,
+       count(*) FILTER (WHERE h < 0) AS negative_windows
+FROM (SELECT *, (epoch_us(TRY_CAST(replace(shipment_date_limit, 'Z', '') AS TIMESTAMP))
+                 - epoch_us(created_ts)) / 3600000000.0 AS h
+      FROM ({DISTINCT_ORDERS_SQL}) AS o) AS w
+GROUP BY 1
+"""
+
+DELIVERY_GRID_DENSITY_SQL = f"""
+SELECT CAST(floor(lat) AS INTEGER) AS cell_lat, CAST(floor(lon) AS INTEGER) AS cell_long,
+       count(*) AS orders, sum(amount) AS revenue, count(DISTINCT customer_id) AS buyers
+FROM (SELECT *, TRY_CAST(shipment_location_lat AS DOUBLE) AS lat,
+             TRY_CAST(shipment_location_long AS DOUBLE) AS lon
+      FROM ({DISTINCT_ORDERS_SQL}) AS o WHERE ok) AS g
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+GROUP BY 1, 2
+"""
+
+MULTI_ORDER_SESSIONS_SQL = """
+SELECT session_id, count(DISTINCT booking_id) AS bookings,
+       count(DISTINCT customer_id) AS customers,
+       min(TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP)) AS first_order,
+       max(TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP)) AS last_order
+FROM shop_orders
+WHERE session_id IS NOT NULL
+GROUP BY 1
+HAVING count(DISTINCT booking_id) > 1
+"""
+
+DUPLICATE_ORDERS_SQL = """
+SELECT booking_id, count(*) AS rows,
+       count(DISTINCT TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP)) AS versions,
+       coalesce(bool_or(payment_status = 'Success'), false) AS succeeded
+FROM shop_orders
+GROUP BY 1
+HAVING count(*) > 1
+"""
+
+PAYMENT_RETRY_RECOVERY_SQL = """
+WITH r AS (
+  SELECT booking_id, payment_method, payment_status,
+         TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP) AS ts
+  FROM shop_orders
+), first_failure AS (
+  SELECT DISTINCT ON (booking_id) booking_id, payment_method, ts
+  FROM r WHERE payment_status = 'Failed'
+  ORDER BY booking_id, ts NULLS LAST, payment_method NULLS LAST
+), flagged AS (
+  SELECT f.payment_method,
+         EXISTS (SELECT 1 FROM r AS s WHERE s.booking_id = f.booking_id
+                 AND s.payment_status = 'Success' AND s.ts > f.ts) AS recovered
+  FROM first_failure AS f
+)
+SELECT payment_method, count(*) AS failed_bookings,
+       count(*) FILTER (WHERE recovered) AS recovered_bookings,
+       count(*) FILTER (WHERE recovered) / count(*) AS recovery_rate
+FROM flagged GROUP BY 1
+"""
+
+ORDER_KEYS_SQL = """
+SELECT row_number() OVER (
+         ORDER BY TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP) NULLS FIRST,
+                  booking_id NULLS FIRST, CAST(customer_id AS VARCHAR) NULLS FIRST,
+                  session_id NULLS FIRST, product_metadata NULLS FIRST,
+                  payment_method NULLS FIRST, payment_status NULLS FIRST,
+                  promo_amount NULLS FIRST, promo_code NULLS FIRST, shipment_fee NULLS FIRST,
+                  shipment_date_limit NULLS FIRST, shipment_location_lat NULLS FIRST,
+                  shipment_location_long NULLS FIRST, total_amount NULLS FIRST) AS order_key,
+       booking_id, TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP) AS created_at
+FROM shop_orders
+"""
+
+ORDER_TOTAL_MISMATCH_SQL = """
+SELECT booking_id, created_at_ts AS created_at, total AS total_amount,
+       value + fee - promo AS expected_amount, total - (value + fee - promo) AS difference
+FROM (
+  SELECT booking_id, any_value(created_at) AS created_at_ts,
+         any_value(total_amount) AS total, any_value(shipment_fee) AS fee,
+         any_value(promo_amount) AS promo, sum(quantity * item_price) AS value,
+         bool_and(quantity IS NOT NULL AND item_price IS NOT NULL) AS complete
+  FROM ({lines}) AS l
+  GROUP BY booking_id, created_at_text
+) AS o
+WHERE complete AND total IS NOT NULL AND fee IS NOT NULL AND promo IS NOT NULL
+  AND total <> value + fee - promo
+"""
+
+BASKET_SIZE_HISTOGRAM_SQL = """
+SELECT CAST(n AS INTEGER) AS basket_size, count(*) AS orders
+FROM (SELECT booking_id, created_at_text, count(*) AS n FROM ({lines}) AS l
+      GROUP BY 1, 2) AS s
+GROUP BY 1
+"""
+
+ORDER_TOTAL_MISMATCH_SQL = ORDER_TOTAL_MISMATCH_SQL.format(lines=DISTINCT_ORDER_LINES_SQL)
+BASKET_SIZE_HISTOGRAM_SQL = BASKET_SIZE_HISTOGRAM_SQL.format(lines=DISTINCT_ORDER_LINES_SQL)

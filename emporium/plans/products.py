@@ -11,7 +11,8 @@ from emporium.operators import itemsets
 from emporium.operators.ranking import top_k_per_group
 from emporium.plans.marts import is_success
 from emporium.plans.orders import distinct_orders
-from emporium.plans.silver import expand_baskets, keyed_orders
+from emporium.plans.silver import (CLEAN_PRODUCTS_SQL, DISTINCT_ORDER_LINES_SQL, expand_baskets,
+                                    keyed_orders)
 from emporium.session import materialize
 
 ORDER_KEY = ["booking_id", "created_at"]
@@ -184,3 +185,99 @@ def association_rules(raw_orders: DataFrame) -> DataFrame:
     """Rules 'these products -> that one' with confidence at least 5%."""
     return itemsets.association_rules(basket_model(raw_orders))
 
+
+
+# Reference SQL (DuckDB) over the raw export tables, used to test the reports above. -----------
+
+_CATALOGUE_LINES = f"""
+SELECT *, booking_id || '|' || created_at_text AS order_ref
+FROM ({DISTINCT_ORDER_LINES_SQL}) AS l
+WHERE payment_status = 'Success'
+  AND product_id IN (SELECT id FROM shop_products WHERE id IS NOT NULL)
+"""
+
+PRODUCT_SALES_LINE_VALUE_SQL = f"""
+SELECT product_id, sum(quantity) AS units, sum(quantity * item_price) AS line_revenue,
+       count(DISTINCT order_ref) AS orders
+FROM ({_CATALOGUE_LINES}) AS l
+GROUP BY 1
+"""
+
+_PRODUCT_PAIR_LABEL = f"""
+SELECT DISTINCT ON (product_id) product_id, master_category, sub_category
+FROM ({CLEAN_PRODUCTS_SQL}) AS p
+ORDER BY product_id, master_category NULLS LAST, sub_category NULLS LAST
+"""
+
+_PRODUCT_CATEGORY = f"""
+SELECT product_id, min(master_category) AS category
+FROM ({CLEAN_PRODUCTS_SQL}) AS p GROUP BY 1
+"""
+
+CATEGORY_SALES_SQL = f"""
+SELECT master_category AS category, sub_category, sum(quantity) AS units,
+       sum(quantity * item_price) AS line_revenue, count(DISTINCT order_ref) AS orders,
+       count(DISTINCT product_id) AS products_sold
+FROM ({_CATALOGUE_LINES}) AS l JOIN ({_PRODUCT_PAIR_LABEL}) AS p USING (product_id)
+GROUP BY 1, 2
+"""
+
+MONTHLY_CATEGORY_SALES_SQL = f"""
+SELECT CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS month, category,
+       sum(quantity) AS units, sum(quantity * item_price) AS line_revenue,
+       count(DISTINCT order_ref) AS orders
+FROM ({_CATALOGUE_LINES}) AS l JOIN ({_PRODUCT_CATEGORY}) AS p USING (product_id)
+GROUP BY 1, 2
+"""
+
+CUSTOMER_FAVOURITE_CATEGORY_SQL = f"""
+SELECT DISTINCT ON (customer_id) customer_id, category, units
+FROM (SELECT customer_id, category, sum(coalesce(quantity, 0)) AS units
+      FROM ({_CATALOGUE_LINES}) AS l JOIN ({_PRODUCT_CATEGORY}) AS p USING (product_id)
+      GROUP BY 1, 2) AS u
+ORDER BY customer_id, units DESC, category NULLS LAST
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT category, CAST(position AS INTEGER) AS position, product_id, units, line_revenue
+FROM (SELECT *, row_number() OVER (PARTITION BY category
+                                   ORDER BY units DESC NULLS LAST, product_id) AS position
+      FROM ({PRODUCT_SALES_LINE_VALUE_SQL}) AS v JOIN ({_PRODUCT_CATEGORY}) AS p
+      USING (product_id)) AS r
+WHERE position <= 5
+"""
+
+PRODUCT_PRICE_RANGE_SQL = f"""
+SELECT product_id, min(item_price) AS min_price, max(item_price) AS max_price,
+       avg(item_price) AS avg_price, count(DISTINCT item_price) AS distinct_prices,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM ({DISTINCT_ORDER_LINES_SQL}) AS l
+WHERE product_id IS NOT NULL AND item_price IS NOT NULL
+GROUP BY 1
+"""
+
+_BASKET_ITEMS = f"""
+SELECT DISTINCT booking_id || '|' || created_at_text AS order_ref, product_id
+FROM ({DISTINCT_ORDER_LINES_SQL}) AS l
+WHERE payment_status = 'Success' AND product_id IS NOT NULL
+"""
+
+_CO_COUNTS = f"""
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+FROM ({_BASKET_ITEMS}) AS a JOIN ({_BASKET_ITEMS}) AS b
+  ON a.order_ref = b.order_ref AND a.product_id < b.product_id
+GROUP BY 1, 2
+"""
+
+PRODUCT_PAIRS_SQL = f"SELECT * FROM ({_CO_COUNTS}) AS c WHERE orders >= 3"
+
+SIMILAR_PRODUCTS_SQL = f"""
+SELECT product_id, CAST(position AS INTEGER) AS position, similar_product_id, orders
+FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+                                   ORDER BY orders DESC, similar_product_id) AS position
+      FROM (SELECT product_a AS product_id, product_b AS similar_product_id, orders
+            FROM ({_CO_COUNTS}) AS c
+            UNION ALL
+            SELECT product_b, product_a, orders FROM ({_CO_COUNTS}) AS c) AS both_ways) AS r
+WHERE position <= 10
+"""

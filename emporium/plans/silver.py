@@ -140,3 +140,78 @@ def orders_without_lines(raw_orders: DataFrame) -> DataFrame:
     return reasoned.where(F.col("reason").isNotNull()).select(
         "booking_id", "created_at", "customer_id", "product_metadata", "payment_status",
         "total_amount", "reason")
+
+
+# Reference SQL (DuckDB) over the raw export tables, used to test the builds above. -------------
+
+# The cleaned catalogue: same recodes, exact and case-sensitive.
+CLEAN_PRODUCTS_SQL = """
+SELECT TRY_CAST(id AS INTEGER) AS product_id,
+       CASE WHEN gender IN ('Men', 'Boys') THEN 'M'
+            WHEN gender IN ('Women', 'Girls') THEN 'F'
+            WHEN gender = 'Unisex' THEN 'U'
+            ELSE 'Undefined' END AS gender,
+       masterCategory AS master_category,
+       CASE subCategory
+            WHEN 'Skin' THEN 'Skin Care'
+            WHEN 'Perfumes' THEN 'Fragrances'
+            WHEN 'Fragrance' THEN 'Fragrances'
+            WHEN 'Apparel Set' THEN 'Apparel Sets'
+            WHEN 'Dress' THEN 'Dresses'
+            WHEN 'Saree' THEN 'Sarees'
+            WHEN 'Water Bottle' THEN 'Water Bottles'
+            WHEN 'Sandal' THEN 'Sandals'
+            ELSE subCategory END AS sub_category,
+       CASE articleType
+            WHEN 'Tshirts' THEN 'T-Shirts'
+            WHEN 'Night suits' THEN 'Night Suits'
+            WHEN 'Key chain' THEN 'Key Chain'
+            WHEN 'Ipad' THEN 'iPad'
+            WHEN 'Mens Grooming Kit' THEN 'Men''s Grooming Kit'
+            ELSE articleType END AS article_type,
+       nullif(baseColour, 'NA') AS base_colour,
+       season,
+       TRY_CAST(year AS INTEGER) AS year,
+       nullif(usage, 'NA') AS usage,
+       productDisplayName AS product_display_name
+FROM shop_products
+"""
+
+# Order lines of a source of order rows ({source}); baskets are rewritten to standard JSON,
+# a bare object becomes a one-element list, and a field that is not a JSON integer is NULL.
+_LINES_TEMPLATE = """
+SELECT customer_id_raw AS customer_id_long,
+       TRY_CAST(customer_id_raw AS INTEGER) AS customer_id, booking_id, session_id,
+       CASE WHEN json_type(e, '$.product_id') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(e, '$.product_id') AS INTEGER) END AS product_id,
+       CASE WHEN json_type(e, '$.quantity') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(e, '$.quantity') AS INTEGER) END AS quantity,
+       CASE WHEN json_type(e, '$.item_price') IN ('BIGINT', 'UBIGINT')
+            THEN TRY_CAST(json_extract_string(e, '$.item_price') AS DOUBLE) END AS item_price,
+       payment_method, payment_status,
+       TRY_CAST(promo_amount AS DOUBLE) AS promo_amount, promo_code,
+       TRY_CAST(shipment_fee AS DOUBLE) AS shipment_fee,
+       TRY_CAST(replace(shipment_date_limit, 'Z', '') AS TIMESTAMP) AS shipment_date_limit,
+       TRY_CAST(shipment_location_lat AS DOUBLE) AS shipment_location_lat,
+       TRY_CAST(shipment_location_long AS DOUBLE) AS shipment_location_long,
+       TRY_CAST(total_amount AS DOUBLE) AS total_amount,
+       TRY_CAST(replace(created_at, 'Z', '') AS TIMESTAMP) AS created_at,
+       created_at AS created_at_text
+FROM (
+  SELECT *, unnest(from_json(arr, '["JSON"]')) AS e
+  FROM (
+    SELECT * EXCLUDE (customer_id), customer_id AS customer_id_raw,
+           CASE WHEN json_valid(js) AND json_type(js) = 'ARRAY' THEN js
+                WHEN json_valid(js) AND json_type(js) = 'OBJECT' THEN '[' || js || ']' END AS arr
+    FROM (SELECT *, replace(product_metadata, '''', '"') AS js FROM ({source}) AS src) AS quoted
+  ) AS wrapped
+  WHERE arr IS NOT NULL
+    AND list_bool_and(list_transform(from_json(arr, '["JSON"]'),
+                                     lambda x: json_type(x) IN ('OBJECT', 'NULL')))
+) AS items
+"""
+
+# Every order row's lines, and the lines of each distinct (booking_id, created_at).
+ORDER_LINES_SQL = _LINES_TEMPLATE.format(source="SELECT * FROM shop_orders")
+DISTINCT_ORDER_LINES_SQL = _LINES_TEMPLATE.format(
+    source="SELECT DISTINCT ON (booking_id, created_at) * FROM shop_orders")
