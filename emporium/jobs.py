@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import bronze, checks, customers, marts, orders, products, refresh, silver
+from emporium.plans import (bronze, checks, customers, marts, models, orders, products, refresh,
+                            silver)
 from emporium.session import database_name, output_root
 from emporium.sources.exports import ShopExports
 from emporium.sources.tables import save_layer
@@ -438,3 +439,32 @@ def validated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     save_layer(checks.quarantined_lines(checked), f"{root}/quarantine/order_lines", merge=False)
     return save_layer(checks.valid_lines(checked), f"{root}/silver/valid_order_lines",
                       merge=False)
+
+
+# Learned reports ----------------------------------------------------------------------------
+
+def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failure probability of every order from mid-2021, learned from earlier orders."""
+    exports = ShopExports(spark, source_dir)
+    return models.payment_failure_model(exports.orders, _clean_customers(exports))
+
+
+def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Behavioural segments of buyers."""
+    exports = ShopExports(spark, source_dir)
+    features = models.buyer_features(exports.orders, _category_lines(exports), ACTIVITY_AS_OF)
+    return models.customer_kmeans_segments(features)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten recommended products per buyer."""
+    exports = ShopExports(spark, source_dir)
+    return models.product_recommendations(
+        products.catalogue_lines(exports.orders, exports.products))
+
+
+def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units per product for the next four weeks."""
+    exports = ShopExports(spark, source_dir)
+    return models.weekly_demand_forecast(
+        products.catalogue_lines(exports.orders, exports.products))
