@@ -93,7 +93,7 @@ def product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and publish the gold product sales mart."""
     exports = ShopExports(spark, source_dir)
     df = marts.product_sales(silver.clean_products(exports.products),
-                             silver.order_lines(exports.orders))
+                             silver.line_items(exports.orders))
     path = refresh.table_path(_job_root(spark, "product_sales"), "gold_product_sales")
     return save_layer(df, path, name=_published(spark, "gold_product_sales"))
 
@@ -102,7 +102,7 @@ def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifty highest-spending customers of the ranking."""
     exports = ShopExports(spark, source_dir)
     ranking = marts.customer_rank(silver.clean_customers(exports.customers),
-                                  silver.order_lines(exports.orders), RANK_AS_OF)
+                                  silver.line_items(exports.orders), RANK_AS_OF)
     return marts.top_customers(ranking)
 
 
@@ -110,7 +110,7 @@ def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fifty best-selling products by units."""
     exports = ShopExports(spark, source_dir)
     sales = marts.product_sales(silver.clean_products(exports.products),
-                                silver.order_lines(exports.orders))
+                                silver.line_items(exports.orders))
     return marts.top_products(sales)
 
 
@@ -213,7 +213,7 @@ def customer_rank_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, buyers and ranked spend per country and province."""
     exports = ShopExports(spark, source_dir)
-    ranking = marts.customer_rank(_clean_customers(exports), silver.order_lines(exports.orders),
+    ranking = marts.customer_rank(_clean_customers(exports), silver.line_items(exports.orders),
                                   RANK_AS_OF)
     return customers.sales_by_province(ranking)
 
@@ -370,7 +370,7 @@ def required_field_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing required product and order-line fields."""
     exports = ShopExports(spark, source_dir)
     return checks.required_field_nulls(silver.clean_products(exports.products),
-                                       silver.order_lines(exports.orders))
+                                       silver.line_items(exports.orders))
 
 
 def duplicate_emails(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -391,14 +391,14 @@ def email_case_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def negative_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines with negative quantity or price."""
-    return checks.negative_values(silver.order_lines(ShopExports(spark, source_dir).orders))
+    return checks.negative_values(silver.line_items(ShopExports(spark, source_dir).orders))
 
 
 def label_domains(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct values of the label columns."""
     exports = ShopExports(spark, source_dir)
     return checks.label_domains(exports.customers, silver.clean_products(exports.products),
-                                silver.order_lines(exports.orders))
+                                silver.line_items(exports.orders))
 
 
 def label_drilldown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -412,7 +412,7 @@ def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     exports = ShopExports(spark, source_dir)
     return checks.quality_summary(exports.customers, exports.products, exports.orders,
                                   silver.clean_products(exports.products),
-                                  silver.order_lines(exports.orders))
+                                  silver.line_items(exports.orders))
 
 
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -425,7 +425,7 @@ def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines naming an unknown customer or product."""
     exports = ShopExports(spark, source_dir)
-    return checks.orphan_order_lines(silver.order_lines(exports.orders), exports.customers,
+    return checks.orphan_order_lines(silver.line_items(exports.orders), exports.customers,
                                      exports.products)
 
 

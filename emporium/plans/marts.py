@@ -33,9 +33,19 @@ PRODUCT_SALES_COLUMNS = [
 
 
 def is_success(status: str | Column = "payment_status") -> Column:
-    """Payment succeeded: the status is exactly 'Success' (case-sensitive, NULL is not)."""
+    """Payment succeeded: the status is exactly 'Success' (case-sensitive).
+
+    A plain equality, so a filter on it reaches the Parquet scan; it is NULL for a NULL
+    status, which filters and CASE treat as not matching. Use :func:`succeeded` where the
+    result is negated or combined.
+    """
     col = F.col(status) if isinstance(status, str) else status
-    return F.coalesce(col == F.lit(SUCCESS), F.lit(False))
+    return col == F.lit(SUCCESS)
+
+
+def succeeded(status: str | Column = "payment_status") -> Column:
+    """Like :func:`is_success` but false, never NULL, for a NULL status."""
+    return F.coalesce(is_success(status), F.lit(False))
 
 
 def _as_of(as_of: dt.date | str | None) -> Column:
@@ -52,7 +62,7 @@ def customer_line_measures(lines: DataFrame) -> DataFrame:
     """
     ok = is_success()
     return lines.groupBy("customer_id").agg(
-        F.count(F.when(ok, F.col("transaction_id"))).alias("total_orders"),
+        F.count(F.when(ok, F.lit(1))).alias("total_orders"),
         F.sum(F.when(ok, F.col("total_amount")).otherwise(F.lit(0.0))).alias("total_spent"),
         F.avg(F.when(ok, F.col("total_amount"))).alias("avg_ticket"),
         F.min(F.when(ok, F.col("created_at"))).alias("first_purchase_date"),

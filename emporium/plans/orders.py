@@ -14,16 +14,16 @@ from emporium.functions.baskets import parse_basket
 from emporium.functions.casting import to_number
 from emporium.functions.timeparts import hours_between, parse_instant, utc_date, utc_month
 from emporium.operators.indexing import with_consecutive_index
-from emporium.plans.marts import is_success
+from emporium.plans.marts import is_success, succeeded
 from emporium.plans.silver import DISTINCT_ORDER_LINES_SQL
 
 FAILED = "Failed"
 
 
 def is_failed(status: str | Column = "payment_status") -> Column:
-    """Payment failed: the status is exactly 'Failed'."""
+    """Payment failed: the status is exactly 'Failed' (NULL for a NULL status)."""
     col = F.col(status) if isinstance(status, str) else status
-    return F.coalesce(col == F.lit(FAILED), F.lit(False))
+    return col == F.lit(FAILED)
 
 
 def distinct_orders(raw_orders: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def typed_orders(raw_orders: DataFrame) -> DataFrame:
     return distinct_orders(raw_orders).withColumns({
         "created_ts": parse_instant("created_at"),
         "amount": to_number("total_amount"),
-        "ok": is_success(),
+        "ok": succeeded(),
     })
 
 
@@ -141,7 +141,7 @@ def duplicate_orders(raw_orders: DataFrame) -> DataFrame:
     bookings = rows.groupBy("booking_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("created_ts").alias("versions"),
-        F.bool_or(is_success()).alias("succeeded"),
+        F.bool_or(succeeded()).alias("succeeded"),
     )
     return bookings.where(F.col("rows") > 1)
 
@@ -157,7 +157,7 @@ def payment_retry_recovery(raw_orders: DataFrame) -> DataFrame:
     rows = raw_orders.withColumn("created_ts", parse_instant("created_at"))
     failed = is_failed()
     per_booking = rows.groupBy("booking_id").agg(
-        F.bool_or(failed).alias("_failed"),
+        F.bool_or(F.coalesce(failed, F.lit(False))).alias("_failed"),
         F.min(F.when(failed, F.struct(
             F.col("created_ts").isNull().alias("_no_time"), F.col("created_ts"),
             F.col("payment_method").isNull().alias("_no_method"),

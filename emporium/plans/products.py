@@ -11,8 +11,7 @@ from emporium.operators import itemsets
 from emporium.operators.ranking import top_k_per_group
 from emporium.plans.marts import is_success
 from emporium.plans.orders import distinct_orders
-from emporium.plans.silver import (CLEAN_PRODUCTS_SQL, DISTINCT_ORDER_LINES_SQL, expand_baskets,
-                                    keyed_orders)
+from emporium.plans.silver import CLEAN_PRODUCTS_SQL, DISTINCT_ORDER_LINES_SQL, line_items
 from emporium.session import materialize
 
 ORDER_KEY = ["booking_id", "created_at"]
@@ -20,7 +19,7 @@ ORDER_KEY = ["booking_id", "created_at"]
 
 def distinct_order_lines(raw_orders: DataFrame) -> DataFrame:
     """Order lines of each distinct order (the lines of one of its rows)."""
-    return expand_baskets(keyed_orders(distinct_orders(raw_orders)))
+    return line_items(distinct_orders(raw_orders))
 
 
 def catalogue_lines(raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame:

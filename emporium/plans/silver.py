@@ -76,6 +76,7 @@ LINE_TYPES = {
     "created_at": "timestamp",
 }
 LINE_COLUMNS = list(LINE_TYPES)
+ITEM_LINE_COLUMNS = [c for c in LINE_COLUMNS if c != "transaction_id"]
 ITEM_FIELDS = ["product_id", "quantity", "item_price"]
 
 
@@ -116,16 +117,17 @@ def keyed_orders(raw_orders: DataFrame) -> DataFrame:
     })
 
 
-def expand_baskets(keyed: DataFrame, strict: bool = False) -> DataFrame:
-    """One typed row per basket element of each order row.
+def expand_baskets(orders: DataFrame, strict: bool = False,
+                   columns: list[str] = LINE_COLUMNS) -> DataFrame:
+    """One typed row per basket element of each order row (``_basket`` parsed).
 
     ``explode`` gives no row for a NULL or empty basket; a NULL element gives a row whose
     item fields are NULL.
     """
-    exploded = keyed.withColumn("_item", F.explode("_basket"))
+    exploded = orders.withColumn("_item", F.explode("_basket"))
     flat = exploded.select(
-        *[F.col(f"_item.{c}").alias(c) if c in ITEM_FIELDS else F.col(c) for c in LINE_COLUMNS])
-    return cast_columns(flat, LINE_TYPES, strict)
+        *[F.col(f"_item.{c}").alias(c) if c in ITEM_FIELDS else F.col(c) for c in columns])
+    return cast_columns(flat, {c: LINE_TYPES[c] for c in columns}, strict)
 
 
 def order_lines(raw_orders: DataFrame, strict: bool = False) -> DataFrame:
@@ -133,6 +135,16 @@ def order_lines(raw_orders: DataFrame, strict: bool = False) -> DataFrame:
     return expand_baskets(keyed_orders(raw_orders), strict)
 
 
+def line_items(raw_orders: DataFrame, strict: bool = False) -> DataFrame:
+    """Order lines without the surrogate key, for reports that do not need it.
+
+    Without the non-deterministic key, filters on order columns (such as the payment status)
+    move below the basket parsing and into the scan.
+    """
+    parsed = raw_orders.withColumn("_basket", parse_basket("product_metadata"))
+    return expand_baskets(parsed, strict, ITEM_LINE_COLUMNS)
+
+
 def orders_without_lines(raw_orders: DataFrame) -> DataFrame:
     """Order rows whose basket yields no line, with the reason: missing, empty or invalid."""
     reasoned = raw_orders.withColumn(

@@ -58,18 +58,18 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Root folder for tables written by the job entry points.
 
-    ``emporium.output.root`` wins when set; otherwise tables go under the session's
+    ``spark.emporium.output.root`` wins when set; otherwise tables go under the session's
     warehouse folder, next to the tables Spark manages itself.
     """
-    configured = spark.conf.get("emporium.output.root", None)
+    configured = spark.conf.get("spark.emporium.output.root", None)
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/emporium"
 
 
 def database_name(spark: SparkSession, default: str = "emporium") -> str:
-    """Database the entry points publish their tables in (``emporium.database``)."""
-    return spark.conf.get("emporium.database", default)
+    """Database the entry points publish their tables in (``spark.emporium.database``)."""
+    return spark.conf.get("spark.emporium.database", default)
 
 
 def materialize(df):

@@ -26,7 +26,7 @@ from emporium.functions.timeparts import parse_instant, utc_date
 from emporium.operators.dedup import keep_latest_per_key
 from emporium.operators.indexing import with_row_index
 from emporium.plans.marts import is_success
-from emporium.plans.silver import LINE_COLUMNS, expand_baskets, orders_without_lines
+from emporium.plans.silver import LINE_COLUMNS, expand_baskets, line_items, orders_without_lines
 from emporium.sources.exports import ORDER_SCHEMA
 
 # transaction_id = (batch_id + 1) * 2^40 + position of the order row in its batch: unique
@@ -65,10 +65,7 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_lines(orders: DataFrame) -> DataFrame:
     """Order lines of a stream of order rows, without surrogate keys."""
-    return expand_baskets(orders.withColumns({
-        "transaction_id": F.lit(None).cast("bigint"),
-        "_basket": parse_basket("product_metadata"),
-    })).drop("transaction_id")
+    return line_items(orders)
 
 
 def start_order_lines(spark: SparkSession, landing: str, lines_table: str,

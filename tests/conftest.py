@@ -17,7 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-        "emporium.output.root": f"{scratch}/tables",
+        "spark.emporium.output.root": f"{scratch}/tables",
     })
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir() and not session.conf.get(
