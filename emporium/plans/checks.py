@@ -141,32 +141,40 @@ def quality_summary(raw_customers: DataFrame, raw_products: DataFrame, raw_order
                     products: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per check with the number of failing rows.
 
-    Every count is a lazily planned one-row aggregate; together they form a single report.
+    Checks over the same table share one aggregate (one scan of the order lines answers four
+    checks, one scan of the catalogue two); the parts are unioned into a single report.
     """
     def one(name: str, df: DataFrame) -> DataFrame:
         return df.agg(F.count(F.lit(1)).alias("failing_rows")).select(
             F.lit(name).alias("check_name"), "failing_rows")
 
+    def several(df: DataFrame, checks_by_name: dict[str, F.Column]) -> DataFrame:
+        counts = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name)
+                          for name, cond in checks_by_name.items()])
+        return counts.unpivot([], list(checks_by_name), "check_name", "failing_rows")
+
     ids = F.count_distinct("customer_id") + F.coalesce(
         F.max(F.col("customer_id").isNull().cast("int")), F.lit(0))
     duplicate_rows = raw_customers.agg((F.count(F.lit(1)) - ids).alias("failing_rows")).select(
         F.lit("duplicate_customer_rows").alias("check_name"), "failing_rows")
-    flagged = _known(lines, raw_customers, raw_products)
     parts = [
         duplicate_rows,
         one("email_not_lower", email_case_check(raw_customers)),
         one("shared_emails", duplicate_emails(raw_customers).where(F.col("email").isNotNull())),
         one("duplicate_product_ids", duplicate_product_ids(products)),
-        one("missing_product_name", products.where(F.col("product_display_name").isNull())),
+        several(products, {"missing_product_name": F.col("product_display_name").isNull()}),
         one("orders_without_lines", orders_without_lines(raw_orders)),
-        one("negative_quantity", lines.where(F.col("quantity") < 0)),
-        one("negative_price", lines.where(F.col("item_price") < 0)),
-        one("unknown_product_lines", flagged.where(F.col("unknown_product"))),
-        one("unknown_customer_lines", flagged.where(F.col("unknown_customer"))),
+        several(_known(lines, raw_customers, raw_products), {
+            "negative_quantity": F.col("quantity") < 0,
+            "negative_price": F.col("item_price") < 0,
+            "unknown_product_lines": F.col("unknown_product"),
+            "unknown_customer_lines": F.col("unknown_customer"),
+        }),
     ]
     result = parts[0]
     for part in parts[1:]:
-        result = result.unionByName(part)
+        result = result.unionByName(part.select("check_name",
+                                                F.col("failing_rows").cast("bigint")))
     return result
 
 

@@ -425,3 +425,23 @@ HAVING count(DISTINCT struct_pack({columns})) > 1
     flags=", ".join(
         f"CASE WHEN count(DISTINCT {c}) + CAST(count(*) > count({c}) AS INTEGER) > 1 "
         f"THEN '{c}' END" for c in _VERSION_COLUMNS))
+
+# Connected components by reachability over accounts sharing a device id or lower-cased email.
+CUSTOMER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE tokens AS (
+  SELECT customer_id, 'd:' || device_id AS token FROM shop_customers WHERE device_id IS NOT NULL
+  UNION
+  SELECT customer_id, 'e:' || lower(email) FROM shop_customers WHERE email IS NOT NULL
+), links AS (
+  SELECT DISTINCT a.customer_id AS a, b.customer_id AS b
+  FROM tokens AS a JOIN tokens AS b ON a.token = b.token
+), reach(a, b) AS (
+  SELECT DISTINCT customer_id, customer_id FROM shop_customers WHERE customer_id IS NOT NULL
+  UNION
+  SELECT r.a, l.b FROM reach AS r JOIN links AS l ON r.b = l.a
+), cluster AS (
+  SELECT a AS customer_id, min(b) AS cluster_id FROM reach GROUP BY 1
+)
+SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
+FROM cluster
+"""

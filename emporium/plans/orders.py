@@ -220,18 +220,29 @@ def order_keys(raw_orders: DataFrame) -> DataFrame:
     consecutive keys in any order.
     """
     rest = [c for c in raw_orders.columns if c not in ("created_at", "booking_id")]
+    # A random last key spreads rows that are equal in every column over range partitions;
+    # such rows may take their consecutive keys in any order.
     order = [F.asc_nulls_first("_ts"), F.asc_nulls_first("booking_id")] + [
-        F.asc_nulls_first(F.col(c).cast("string")) for c in rest]
+        F.asc_nulls_first(F.col(c).cast("string")) for c in rest] + [F.col("_spread")]
     keyed = with_consecutive_index(
-        raw_orders.withColumn("_ts", parse_instant("created_at")), order, name="order_key")
+        raw_orders.withColumns({"_ts": parse_instant("created_at"), "_spread": F.rand(29)}),
+        order, name="order_key")
     return keyed.select("order_key", "booking_id", F.col("_ts").alias("created_at"))
 
 
-def distinct_buyers_daily_approx(raw_orders: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct successful buyers per UTC day (HyperLogLog++ sketches)."""
+def distinct_buyers_daily_approx(raw_orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct successful buyers per UTC day.
+
+    Each day keeps a mergeable HLL sketch (Apache DataSketches): while a day has few buyers
+    the sketch holds their hashed ids exactly, and beyond that its 2^``lg_config_k``
+    registers give a relative error near 1.04 / sqrt(2^k) (under 1% at k = 14), in at most
+    16 KiB per day whatever the number of buyers.
+    """
     rows = raw_orders.where(is_success()).withColumn("created_ts", parse_instant("created_at"))
-    return rows.groupBy(utc_date("created_ts").alias("order_date")).agg(
-        F.approx_count_distinct("customer_id", rsd=relative_error).alias("buyers_estimate"))
+    sketches = rows.groupBy(utc_date("created_ts").alias("order_date")).agg(
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("_sketch"))
+    return sketches.select("order_date",
+                           F.hll_sketch_estimate("_sketch").alias("buyers_estimate"))
 
 
 def order_amount_quantiles(raw_orders: DataFrame, accuracy: int = 10_000) -> DataFrame:

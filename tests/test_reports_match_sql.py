@@ -39,6 +39,8 @@ CASES = {
     "new_vs_returning_revenue": (jobs.new_vs_returning_revenue,
                                  customers.NEW_VS_RETURNING_REVENUE_SQL),
     "customer_versions": (jobs.customer_versions, customers.CUSTOMER_VERSIONS_SQL),
+    "customer_identity_clusters": (jobs.customer_identity_clusters,
+                                   customers.CUSTOMER_IDENTITY_CLUSTERS_SQL),
     "product_sales_line_value": (jobs.product_sales_line_value,
                                  products.PRODUCT_SALES_LINE_VALUE_SQL),
     "category_sales": (jobs.category_sales, products.CATEGORY_SALES_SQL),
