@@ -6,10 +6,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: adaptive execution (partition coalescing and skew-join
-# splitting at runtime) and UTC as the session time zone, because the exports carry UTC
-# instants and reports group them by UTC calendar date.
+# Settings the jobs are tuned for: adaptive execution (partition coalescing and skew-join
+# splitting at runtime), UTC as the session time zone (the exports carry UTC instants and
+# reports group them by UTC calendar date), and cleanup of checkpoint files once the
+# DataFrames reading them are gone.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
