@@ -1,6 +1,6 @@
 """Gold marts: customer ranking and product sales.
 
-Both marts keep the source's measures on purpose: an order's ``total_amount`` is copied onto
+Both marts keep line-weighted measures on purpose: an order's ``total_amount`` is copied onto
 every line of its basket and then summed, so an order of 500 with two lines adds 1,000 to its
 customer's spend and 500 to each product's revenue, and order counts count lines. The
 order-level alternatives live in :mod:`emporium.plans.customers` and

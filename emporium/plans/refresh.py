@@ -61,3 +61,27 @@ def full_refresh(exports: ShopExports, out_root: str, database: str,
     for part in counts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def _reference_sql() -> str:
+    from emporium.plans.marts import PRODUCT_SALES_SQL
+    from emporium.plans.silver import ORDER_LINES_SQL
+
+    counts = {
+        "bronze_customer": "SELECT count(*) FROM shop_customers",
+        "bronze_product": "SELECT count(*) FROM shop_products",
+        "bronze_transactions": "SELECT count(*) FROM shop_orders",
+        "silver_customer": "SELECT count(DISTINCT TRY_CAST(customer_id AS INTEGER)) "
+                           "FROM shop_customers",
+        "silver_product": "SELECT count(*) FROM shop_products",
+        "silver_transactions": f"SELECT count(*) FROM ({ORDER_LINES_SQL}) AS l",
+        "gold_customer_rank": "SELECT count(DISTINCT TRY_CAST(customer_id AS INTEGER)) "
+                              "FROM shop_customers",
+        "gold_product_sales": f"SELECT count(*) FROM ({PRODUCT_SALES_SQL}) AS s",
+    }
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, ({query}) AS row_count"
+                                for name, query in counts.items())
+
+
+# Reference SQL (DuckDB): the row count of every layer table.
+FULL_REFRESH_SQL = _reference_sql()

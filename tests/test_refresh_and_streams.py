@@ -30,6 +30,10 @@ def test_full_refresh_twice_gives_same_tables(spark, odd_dir, tmp_path):
     assert Counter(map(tuple, gold.collect())) == Counter(map(tuple, expected.collect()))
     assert spark.table("emporium_refresh_test.gold_customer_rank").count() == first[
         "gold_customer_rank"]
+    top = spark.sql("SELECT product_id, sum(total_quantity_sold) AS units "
+                    "FROM emporium_refresh_test.gold_product_sales GROUP BY product_id "
+                    "ORDER BY units DESC, product_id LIMIT 5").collect()
+    assert len(top) == 5 and top[0].units >= top[-1].units
 
 
 def _land(spark, odd_dir, landing, parts):

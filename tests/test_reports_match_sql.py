@@ -6,13 +6,14 @@ from __future__ import annotations
 import pytest
 
 from emporium import jobs
-from emporium.plans import bronze, checks, customers, marts, orders, products, silver
+from emporium.plans import bronze, checks, customers, marts, orders, products, refresh, silver
 from tests.compare import differences, duck_connection
 
 CASES = {
     "land_customers": (jobs.land_customers, bronze.LAND_CUSTOMERS_SQL),
     "land_products": (jobs.land_products, bronze.LAND_PRODUCTS_SQL),
     "land_orders": (jobs.land_orders, bronze.LAND_ORDERS_SQL),
+    "full_refresh": (jobs.full_refresh, refresh.FULL_REFRESH_SQL),
     "clean_products": (jobs.clean_products, silver.CLEAN_PRODUCTS_SQL),
     "product_sales": (jobs.product_sales, marts.PRODUCT_SALES_SQL),
     "top_products": (jobs.top_products, marts.TOP_PRODUCTS_SQL),
