@@ -53,6 +53,13 @@ def with_row_index(df: DataFrame, name: str = "row_index", start: int = 0) -> Da
     return _number_partitions(df, name, start)
 
 
+def range_partitions(df: DataFrame) -> int:
+    """Partitions for range-partitioning ``df``: at least the shuffle setting, and at least as
+    many as the input already has, so a large input keeps its per-task size when sorted."""
+    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, df.rdd.getNumPartitions())
+
+
 def with_consecutive_index(df: DataFrame, order: Sequence[Column], name: str = "row_index",
                            start: int = 1, partitions: int | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the given total order, without gaps.
@@ -60,7 +67,6 @@ def with_consecutive_index(df: DataFrame, order: Sequence[Column], name: str = "
     Rows tied on the whole order get consecutive numbers in an unspecified order. The result
     does not depend on how the input is split, only on the order.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
     return _number_partitions(ranged, name, start)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from emporium.operators.indexing import range_partitions
 from emporium.session import materialize
 
 
@@ -67,8 +68,7 @@ def running_by_key(df: DataFrame, key: str, order: Sequence[str], value: str, ma
     * ``previous_mark``: ``mark`` (a numeric column) of the key's previous row, NULL on its
       first row.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     sort = [F.col(key)] + [F.col(c) for c in order]
     # The scanned rows are read twice (partition statistics, then the carry join), so they
     # are checkpointed once; the range shuffle feeding them runs a single time.

@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution (partition coalescing and skew-join
 # splitting at runtime), UTC as the session time zone (the exports carry UTC instants and
-# reports group them by UTC calendar date), and cleanup of checkpoint files once the
-# DataFrames reading them are gone.
+# reports group them by UTC calendar date), cleanup of checkpoint files once the DataFrames
+# reading them are gone, and a RocksDB state store so large streaming state stays off the heap.
 RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
