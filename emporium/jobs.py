@@ -468,3 +468,18 @@ def weekly_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     exports = ShopExports(spark, source_dir)
     return models.weekly_demand_forecast(
         products.catalogue_lines(exports.orders, exports.products))
+
+
+# Reports on rows the marts drop ----------------------------------------------------------------
+
+def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue listings without a successful sale."""
+    exports = ShopExports(spark, source_dir)
+    return products.unsold_products(silver.clean_products(exports.products),
+                                    silver.line_items(exports.orders))
+
+
+def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who never completed a purchase."""
+    exports = ShopExports(spark, source_dir)
+    return customers.customers_without_orders(_clean_customers(exports), exports.orders)

@@ -231,6 +231,19 @@ def shipment_distance(customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
                      _coordinate("shipment_location_long")).alias("distance_km"))
 
 
+def customers_without_orders(customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
+    """Clean customers with no successful order, and whether they attempted one that
+    failed. The customer ranking keeps them with zero spend; this lists them."""
+    from emporium.plans.marts import succeeded
+
+    attempts = _int_customer(raw_orders.groupBy("customer_id").agg(
+        F.bool_or(succeeded()).alias("_bought"), F.lit(True).alias("_tried")))
+    joined = customers.join(attempts, "customer_id", "left").where(
+        ~F.coalesce("_bought", F.lit(False)))
+    return joined.select("customer_id", "name", "home_location", "first_join_date",
+                         F.coalesce("_tried", F.lit(False)).alias("attempted_order"))
+
+
 def customer_identity_clusters(raw_customers: DataFrame) -> DataFrame:
     """Accounts linked through a shared device id or (lower-cased) email, as clusters.
 
@@ -445,3 +458,18 @@ WITH RECURSIVE tokens AS (
 SELECT customer_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size
 FROM cluster
 """
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = """
+WITH c AS (
+  SELECT DISTINCT ON (TRY_CAST(customer_id AS INTEGER)) TRY_CAST(customer_id AS INTEGER)
+         AS customer_id
+  FROM shop_customers
+), a AS (
+  SELECT TRY_CAST(customer_id AS INTEGER) AS customer_id,
+         coalesce(bool_or(payment_status = 'Success'), false) AS bought
+  FROM shop_orders GROUP BY 1
+)
+SELECT c.customer_id, a.customer_id IS NOT NULL AS attempted_order
+FROM c LEFT JOIN a USING (customer_id)
+WHERE NOT coalesce(a.bought, false)
+"""

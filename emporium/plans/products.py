@@ -11,7 +11,8 @@ from emporium.operators import itemsets
 from emporium.operators.ranking import top_k_per_group
 from emporium.plans.marts import is_success
 from emporium.plans.orders import distinct_orders
-from emporium.plans.silver import CLEAN_PRODUCTS_SQL, DISTINCT_ORDER_LINES_SQL, line_items
+from emporium.plans.silver import (CLEAN_PRODUCTS_SQL, DISTINCT_ORDER_LINES_SQL, ORDER_LINES_SQL,
+                                    line_items)
 from emporium.session import materialize
 
 ORDER_KEY = ["booking_id", "created_at"]
@@ -118,6 +119,16 @@ def product_price_range(raw_orders: DataFrame) -> DataFrame:
     )
 
 
+def unsold_products(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """Catalogue rows whose product id has no successful order line: the listings that the
+    product sales mart drops through its inner join."""
+    sold = lines.where(is_success() & F.col("product_id").isNotNull()).select(
+        "product_id").distinct()
+    unsold = products.join(sold, "product_id", "left_anti")
+    return unsold.select("product_id", "product_display_name", "master_category",
+                         "sub_category")
+
+
 # Baskets -------------------------------------------------------------------------------------
 
 def basket_items(raw_orders: DataFrame) -> DataFrame:
@@ -280,3 +291,11 @@ FROM (SELECT *, row_number() OVER (PARTITION BY product_id
             SELECT product_b, product_a, orders FROM ({_CO_COUNTS}) AS c) AS both_ways) AS r
 WHERE position <= 10
 """
+
+UNSOLD_PRODUCTS_SQL = f"""
+SELECT product_id, product_display_name, master_category, sub_category
+FROM ({CLEAN_PRODUCTS_SQL}) AS p
+WHERE product_id IS NULL OR product_id NOT IN (
+  SELECT product_id FROM ({ORDER_LINES_SQL}) AS l
+  WHERE payment_status = 'Success' AND product_id IS NOT NULL)
+"""

@@ -85,3 +85,13 @@ def test_customer_profile_joins_the_customer_reports(spark, data_root):
         assert row.total_orders == per_order[cid].total_orders
         assert row.segment == segments.get(cid)
         assert row.cluster_id == clusters.get(cid)
+
+
+def test_customers_without_orders_match_reference(spark, data_root):
+    from tests.compare import duck_connection
+
+    folder = f"{data_root}/odd"
+    got = {(r.customer_id, r.attempted_order)
+           for r in jobs.customers_without_orders(spark, folder).collect()}
+    expected = set(duck_connection(folder).sql(customers.CUSTOMERS_WITHOUT_ORDERS_SQL).fetchall())
+    assert got == expected

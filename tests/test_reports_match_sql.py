@@ -53,6 +53,7 @@ CASES = {
     "product_price_range": (jobs.product_price_range, products.PRODUCT_PRICE_RANGE_SQL),
     "product_pairs": (jobs.product_pairs, products.PRODUCT_PAIRS_SQL),
     "similar_products": (jobs.similar_products, products.SIMILAR_PRODUCTS_SQL),
+    "unsold_products": (jobs.unsold_products, products.UNSOLD_PRODUCTS_SQL),
     "null_profile": (jobs.null_profile, checks.NULL_PROFILE_SQL),
     "required_field_nulls": (jobs.required_field_nulls, checks.REQUIRED_FIELD_NULLS_SQL),
     "duplicate_emails": (jobs.duplicate_emails, checks.DUPLICATE_EMAILS_SQL),
