@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.casting import to_number
 from emporium.functions.geo import haversine_km
-from emporium.functions.timeparts import (MICROS_PER_DAY, days_between_instants, month_index,
+from emporium.functions.timeparts import (MICROS_PER_DAY, month_index,
                                           parse_instant, utc_date, utc_month, whole_years)
 from emporium.operators.graph import connected_components
 from emporium.operators.ranking import count_below, dense_rank_by, top_k_per_group

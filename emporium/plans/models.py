@@ -21,6 +21,7 @@ from emporium.functions.casting import to_number
 from emporium.functions.timeparts import MICROS_PER_DAY, parse_instant, utc_date, whole_years
 from emporium.plans.marts import is_success
 from emporium.plans.orders import distinct_orders, is_failed
+from emporium.session import materialize
 
 TRAIN_BEFORE = "2021-07-01T00:00:00Z"
 
@@ -67,7 +68,9 @@ def payment_failure_model(raw_orders: DataFrame, customers: DataFrame,
     and crossed with basket value and promo use. Each optimiser step is one distributed pass
     over the training rows.
     """
-    data = _order_features(raw_orders, customers)
+    # Fitting passes over the rows several times (indexers, scaler, optimiser); the features
+    # are computed once and read back from the checkpoint.
+    data = materialize(_order_features(raw_orders, customers))
     cutoff = parse_instant(F.lit(train_before))
     train = data.where((F.col("created_ts") < cutoff) & F.col("label").isNotNull())
     score = data.where(F.col("created_ts") >= cutoff)
@@ -117,6 +120,7 @@ def buyer_features(raw_orders: DataFrame, category_lines: DataFrame,
 
 def customer_kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """K-means segments of buyers over standardised behaviour features."""
+    features = materialize(features)
     inputs = [c for c in features.columns if c != "customer_id"]
     stages = [VectorAssembler(inputCols=inputs, outputCol="raw"),
               StandardScaler(inputCol="raw", outputCol="features", withMean=True),

@@ -9,7 +9,7 @@ from emporium.functions.baskets import basket_problem, parse_basket
 from emporium.functions.labels import compose_recodes
 from emporium.plans import silver
 from emporium.sources.exports import ORDER_COLUMNS, ORDER_SCHEMA, read_export
-from emporium.sources.tables import (SchemaConflictError, publish_table, read_table, save_layer,
+from emporium.sources.tables import (SchemaConflictError, read_table, save_layer,
                                      write_table)
 
 
