@@ -18,14 +18,15 @@ def keep_one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def keep_latest_per_key(df: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
-    """One whole row per key: the one with the greatest ``order`` value.
+    """One whole row per key: the one with the greatest ``order`` value (a row with a NULL
+    value only when the key has no other).
 
     ``max_by`` over a struct of the row is an aggregate with partial aggregation, so a hot
     key never gathers its rows in one task.
     """
     others = [c for c in df.columns if c not in keys]
     order_col = F.col(order) if isinstance(order, str) else order
-    picked = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), order_col).alias("_emp_row"))
+    ranked_by = F.struct(order_col.isNotNull(), order_col)
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), ranked_by).alias("_emp_row"))
     return picked.select(*keys, *[F.col(f"_emp_row.{c}").alias(c) for c in others]).select(
         *df.columns)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.baskets import basket_problem, parse_basket
 from emporium.functions.casting import cast_columns
 from emporium.functions.labels import compose_recodes, recode, recode_groups, sentinel_to_null
-from emporium.operators.dedup import keep_one_per_key
+from emporium.operators.dedup import keep_latest_per_key, keep_one_per_key
+from emporium.operators.indexing import with_consecutive_index
 
 # Silver types of the customer export; unlisted columns stay text.
 CUSTOMER_TYPES = {
@@ -80,15 +81,19 @@ ITEM_LINE_COLUMNS = [c for c in LINE_COLUMNS if c != "transaction_id"]
 ITEM_FIELDS = ["product_id", "quantity", "item_price"]
 
 
-def clean_customers(raw: DataFrame, strict: bool = False) -> DataFrame:
+def clean_customers(raw: DataFrame, strict: bool = False,
+                    prefer: Column | None = None) -> DataFrame:
     """Typed customers, one whole row per ``customer_id``, with ``name`` appended.
 
     Casting happens before deduplication, so ids equal after the cast collapse (all NULL ids
-    form one row). ``name`` is first name, a space and last name exactly as given, NULL if
-    either part is NULL. Emails and other text pass unchanged.
+    form one row). Any row of an id may survive; with ``prefer`` (an expression over the
+    typed columns) the row with its greatest value does. ``name`` is first name, a space and
+    last name exactly as given, NULL if either part is NULL. Emails and other text pass
+    unchanged.
     """
     typed = cast_columns(raw, CUSTOMER_TYPES, strict)
-    one = keep_one_per_key(typed, ["customer_id"])
+    one = (keep_one_per_key(typed, ["customer_id"]) if prefer is None
+           else keep_latest_per_key(typed, ["customer_id"], prefer))
     named = one.withColumn("name", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")))
     return named.drop("first_name", "last_name")
 
@@ -104,17 +109,19 @@ def clean_products(raw: DataFrame, strict: bool = False) -> DataFrame:
     })
 
 
-def keyed_orders(raw_orders: DataFrame) -> DataFrame:
+def keyed_orders(raw_orders: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Order rows with ``transaction_id`` (positive, one per order row) and parsed basket.
 
-    The key comes from ``monotonically_increasing_id``: unique and positive but not
-    consecutive, and tied to the input's partitioning. Write the result once and read it
-    back instead of recomputing it.
+    By default the key comes from ``monotonically_increasing_id``: unique and positive but
+    not consecutive, and tied to the input's partitioning, so write the result once and read
+    it back instead of recomputing it. With ``order`` the keys are 1..n in that order and do
+    not depend on how the input is split (at the cost of a range shuffle).
     """
-    return raw_orders.withColumns({
-        "transaction_id": F.monotonically_increasing_id() + F.lit(1),
-        "_basket": parse_basket("product_metadata"),
-    })
+    if order is None:
+        keyed = raw_orders.withColumn("transaction_id", F.monotonically_increasing_id() + F.lit(1))
+    else:
+        keyed = with_consecutive_index(raw_orders, order, name="transaction_id")
+    return keyed.withColumn("_basket", parse_basket("product_metadata"))
 
 
 def expand_baskets(orders: DataFrame, strict: bool = False,
@@ -130,9 +137,10 @@ def expand_baskets(orders: DataFrame, strict: bool = False,
     return cast_columns(flat, {c: LINE_TYPES[c] for c in columns}, strict)
 
 
-def order_lines(raw_orders: DataFrame, strict: bool = False) -> DataFrame:
+def order_lines(raw_orders: DataFrame, strict: bool = False,
+                order: list[Column] | None = None) -> DataFrame:
     """Key each order row, parse its basket and expand it into typed order lines."""
-    return expand_baskets(keyed_orders(raw_orders), strict)
+    return expand_baskets(keyed_orders(raw_orders, order), strict)
 
 
 def line_items(raw_orders: DataFrame, strict: bool = False) -> DataFrame:

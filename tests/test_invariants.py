@@ -63,3 +63,17 @@ def test_strict_casts_refuse_invalid_text(spark):
     assert [r.v for r in cast_columns(df, {"v": "int"}).collect()] == [12, None]
     with pytest.raises(Exception):
         cast_columns(df, {"v": "int"}, strict=True).collect()
+
+
+def test_survivor_order_and_repeatable_keys(spark, exports):
+    customers = silver.clean_customers(exports.customers, prefer=F.col("first_join_date"))
+    latest = exports.customers.groupBy(F.col("customer_id").cast("int").alias("customer_id")).agg(
+        F.max(F.col("first_join_date").try_cast("date")).alias("latest"))
+    joined = customers.join(latest, "customer_id")
+    assert joined.where(~F.col("first_join_date").eqNullSafe(F.col("latest"))).count() == 0
+    order = [F.col("created_at"), F.col("booking_id"), F.col("product_metadata")]
+    one = silver.order_lines(exports.orders, order=order)
+    two = silver.order_lines(exports.orders.repartition(7), order=order)
+    key = ["booking_id", "created_at", "transaction_id"]
+    assert Counter(map(tuple, one.select(key).collect())) == Counter(
+        map(tuple, two.select(key).collect()))

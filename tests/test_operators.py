@@ -201,3 +201,10 @@ def test_upsert_latest_is_idempotent(spark):
     expected = {("a", 2, "new"), ("b", 5, "keep"), ("c", 1, "add")}
     assert {tuple(r) for r in once.collect()} == expected
     assert {tuple(r) for r in twice.collect()} == expected
+
+
+def test_keep_latest_keeps_a_row_when_every_version_is_null(spark):
+    df = spark.createDataFrame([(1, "a", None), (1, "b", None), (2, "c", 3)],
+                               "k int, v string, t int")
+    got = {r.k: r.v for r in keep_latest_per_key(df, ["k"], "t").collect()}
+    assert got[1] in {"a", "b"} and got[2] == "c"
