@@ -165,7 +165,12 @@ def test_fp_growth_sets_and_rules_match_brute_force(spark):
     got = {tuple(r["items"]): r.freq for r in frequent_itemsets(model).collect()}
     expected = _brute_itemsets(baskets, 12)
     assert got == expected
-    for r in association_rules(model).collect():
+    rules = association_rules(model).collect()
+    expected_rules = {(tuple(x for x in s if x != y), y) for s in expected for y in s
+                      if len(s) > 1 and expected[s] / expected[tuple(x for x in s if x != y)]
+                      >= 0.05}
+    assert {(tuple(r.antecedent), r.consequent) for r in rules} == expected_rules
+    for r in rules:
         s = tuple(sorted(r.antecedent + [r.consequent]))
         assert r.confidence == expected[s] / expected[tuple(r.antecedent)]
         assert abs(r.lift - r.confidence / (expected[(r.consequent,)] / len(baskets))) < 1e-9
