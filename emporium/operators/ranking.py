@@ -1,35 +1,110 @@
 """Global ranks and top-k lists that stay distributed.
 
-A global dense rank is the position of a value among the distinct values. The distinct values
-are few compared with the rows they come from (partial aggregation shrinks them before any
-shuffle), get consecutive numbers by :func:`with_consecutive_index`, and are joined back on the
-value, NULL matching NULL. A value held by a large share of the rows makes that join skewed;
-adaptive execution splits the skewed partition, and the distinct side holds one row per value.
+An unpartitioned ranking window moves every row into one task. The ranks here are computed on
+range-partitioned, sorted rows, with per-partition offsets taken from small tables that hold
+one row per partition or per distinct value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from emporium.operators.indexing import with_consecutive_index
+from emporium.operators.indexing import range_partitions, with_consecutive_index
+from emporium.session import materialize
 
 
 def _ordered(column: str, descending: bool) -> Column:
     return F.desc_nulls_last(column) if descending else F.asc_nulls_last(column)
 
 
-def dense_rank_by(df: DataFrame, column: str, name: str, descending: bool = True) -> DataFrame:
+def _local_dense_rank(column: str):
+    """Arrow dense rank of a sorted partition: only the value column is converted; every
+    other column passes through untouched. The last value carries across batches.
+
+    Everything the function needs is defined inside it, so it ships to the workers by value.
+    """
+
+    def as_numpy(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nulls = values.is_null().to_numpy(zero_copy_only=False)
+        if pa.types.is_floating(values.type) or pa.types.is_integer(values.type):
+            data = values.fill_null(0).to_numpy(zero_copy_only=False)
+        else:
+            data = np.array(values.to_pylist(), dtype=object)
+        return data, nulls
+
+    def same_as_previous(data: np.ndarray, nulls: np.ndarray, carry) -> np.ndarray:
+        # NULL equals NULL and NaN equals NaN, as in Spark's ordering; the first value is
+        # compared with the previous batch's last one, or is new when there is none.
+        prev = np.empty_like(data)
+        prev_nulls = np.empty_like(nulls)
+        prev[1:], prev_nulls[1:] = data[:-1], nulls[:-1]
+        if carry is not None:
+            prev[0], prev_nulls[0] = carry
+        both = ~nulls & ~prev_nulls
+        same = ((data == prev) & both) | (nulls & prev_nulls)
+        if data.dtype.kind == "f":
+            same |= np.isnan(data) & np.isnan(prev) & both
+        if carry is None:
+            same[0] = False
+        return same
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry, last_rank = None, 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                local = np.zeros(0, dtype=np.int64)
+            else:
+                data, nulls = as_numpy(batch.column(batch.schema.get_field_index(column)))
+                local = np.cumsum(~same_as_previous(data, nulls, carry)) + last_rank
+                carry, last_rank = (data[-1], nulls[-1]), int(local[-1])
+            yield pa.RecordBatch.from_arrays(batch.columns + [pa.array(local, pa.int64())],
+                                             names=batch.schema.names + ["_emp_local"])
+
+    return rank
+
+
+def dense_rank_by(df: DataFrame, column: str, name: str, descending: bool = True,
+                  partitions: int | None = None) -> DataFrame:
     """Add ``name``: dense rank of ``column`` over all rows (ties share a rank, no gaps,
-    NULL ranks last), as an int."""
-    values = df.select(column).distinct()
-    ranked = with_consecutive_index(values, [_ordered(column, descending)], name="_emp_rank")
-    ranked = ranked.select(F.col(column).alias("_emp_value"), "_emp_rank")
-    joined = df.join(ranked, df[column].eqNullSafe(ranked["_emp_value"]), "left")
-    return joined.withColumn(name, F.col("_emp_rank").cast("int")).drop("_emp_value",
-                                                                        "_emp_rank")
+    NULL ranks last), as an int.
+
+    One range shuffle sorts the rows by value, with a random tie-breaker so that a value held
+    by many rows still spreads over many partitions. Each partition is ranked locally in
+    order; a table with one row per partition (distinct values, first and last value) then
+    gives each partition its offset, discounting a value that continues from the previous
+    partition. No row is joined back on its value, so a very common value causes no skew.
+    """
+    n = partitions or range_partitions(df)
+    order = [_ordered(column, descending), F.col("_emp_spread")]
+    ranged = (df.withColumn("_emp_spread", F.rand(41)).repartitionByRange(n, *order)
+              .sortWithinPartitions(*order).withColumn("_emp_part", F.spark_partition_id()))
+    schema = StructType(ranged.schema.fields + [StructField("_emp_local", LongType())])
+    local = materialize(ranged.mapInArrow(_local_dense_rank(column), schema))
+
+    stats = local.groupBy("_emp_part").agg(
+        F.max("_emp_local").alias("_emp_distinct"),
+        F.min_by(column, "_emp_local").alias("_emp_first"),
+        F.max_by(column, "_emp_local").alias("_emp_last"))
+    by_part = Window.orderBy("_emp_part")
+    stats = stats.withColumn("_emp_prev_last", F.lag("_emp_last").over(by_part)).withColumn(
+        "_emp_overlap", F.when(
+            (F.row_number().over(by_part) > 1)
+            & F.col("_emp_first").eqNullSafe(F.col("_emp_prev_last")), 1).otherwise(0))
+    offsets = stats.select(
+        "_emp_part",
+        (F.coalesce(F.sum("_emp_distinct").over(by_part.rowsBetween(Window.unboundedPreceding,
+                                                                     -1)), F.lit(0))
+         - F.sum("_emp_overlap").over(by_part.rowsBetween(Window.unboundedPreceding, 0))
+         ).alias("_emp_offset"))
+    ranked = local.join(F.broadcast(offsets), "_emp_part")
+    return ranked.withColumn(name, (F.col("_emp_offset") + F.col("_emp_local")).cast("int")).drop(
+        "_emp_part", "_emp_spread", "_emp_local", "_emp_offset")
 
 
 def count_below(df: DataFrame, column: str, name: str, descending: bool = False) -> DataFrame:

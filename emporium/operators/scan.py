@@ -2,7 +2,7 @@
 
 A window partitioned by key sends every row of a key to one task, so a key holding a third of
 the rows stalls the job. Here rows are range-partitioned on ``(key, order...)``, which splits
-even the largest key over many partitions; each partition is scanned in order with pandas
+even the largest key over many partitions; each partition is scanned in order with Arrow and numpy
 (cumulative count, cumulative sum and previous value inside the partition), and the only
 cross-partition work is a carry for the first key of each partition: the count, sum and last
 value of that key in earlier partitions. The carry table has one row per partition, so
@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -23,37 +24,53 @@ from emporium.session import materialize
 
 
 def _local_scan(key: str, value: str, mark: str):
-    """pandas scan of one sorted partition; state carries across Arrow batches."""
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_key = None
-        last_seq = 0
-        last_sum = 0.0
-        last_mark = None
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_emp_seq=pd.Series(dtype="int64"),
-                                 _emp_sum=pd.Series(dtype="float64"),
-                                 _emp_prev=pd.Series(dtype="float64"))
-                continue
-            keys = pdf[key]
-            grp = (keys != keys.shift()).cumsum()
-            seq = pdf.groupby(grp).cumcount().astype("int64") + 1
-            vals = pdf[value].astype("float64").fillna(0.0)
-            csum = vals.groupby(grp).cumsum()
-            marks = pdf[mark].astype("float64")
-            prev = marks.groupby(grp).shift()
-            if last_key is not None:
-                lead = (grp == 1) & (keys == last_key)
-                seq = seq.where(~lead, seq + last_seq)
-                csum = csum.where(~lead, csum + last_sum)
-                first_lead = lead & (seq == last_seq + 1)
-                prev = prev.where(~first_lead, last_mark)
-            last_key = keys.iloc[-1]
-            last_seq = int(seq.iloc[-1])
-            last_sum = float(csum.iloc[-1])
-            last_mark = marks.iloc[-1]
-            yield pdf.assign(_emp_seq=seq, _emp_sum=csum, _emp_prev=prev)
+    """Arrow scan of one sorted partition: running count and sum per key and the previous
+    mark. Only the key, value and mark columns are converted; state carries across batches.
+    Everything the function needs is defined inside it, so it ships to the workers by value.
+    """
+
+    def column(batch: pa.RecordBatch, name: str) -> pa.Array:
+        return batch.column(batch.schema.get_field_index(name))
+
+    def numbers(values: pa.Array, fill: float) -> np.ndarray:
+        return values.cast(pa.float64()).fill_null(fill).to_numpy(zero_copy_only=False)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry = None
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                seq, csum, prev = (np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+            else:
+                keys = np.array(column(batch, key).to_pylist(), dtype=object) if not (
+                    pa.types.is_integer(column(batch, key).type)) else column(
+                    batch, key).to_numpy(zero_copy_only=False)
+                vals = numbers(column(batch, value), 0.0)
+                marks = numbers(column(batch, mark), np.nan)
+                new = np.ones(n, dtype=bool)
+                new[1:] = keys[1:] != keys[:-1]
+                continues = carry is not None and keys[0] == carry[0]
+                if continues:
+                    new[0] = False
+                positions = np.arange(n)
+                start = np.maximum.accumulate(np.where(new, positions, 0))
+                seq = positions - start + 1
+                total = np.cumsum(vals)
+                csum = total - (total[start] - vals[start])
+                prev = np.empty(n)
+                prev[0] = np.nan
+                prev[1:] = marks[:-1]
+                prev[new] = np.nan
+                if continues:
+                    first = np.cumsum(new) == 0
+                    seq[first] = positions[first] + 1 + carry[1]
+                    csum[first] = total[first] + carry[2]
+                    prev[0] = carry[3]
+                carry = (keys[-1], int(seq[-1]), float(csum[-1]), marks[-1])
+            yield pa.RecordBatch.from_arrays(
+                batch.columns + [pa.array(seq, pa.int64()), pa.array(csum, pa.float64()),
+                                 pa.array(prev, pa.float64(), mask=np.isnan(prev))],
+                names=batch.schema.names + ["_emp_seq", "_emp_sum", "_emp_prev"])
 
     return scan
 
@@ -78,7 +95,7 @@ def running_by_key(df: DataFrame, key: str, order: Sequence[str], value: str, ma
     schema = StructType(ranged.schema.fields + [
         StructField("_emp_seq", LongType()), StructField("_emp_sum", DoubleType()),
         StructField("_emp_prev", DoubleType())])
-    local = materialize(ranged.mapInPandas(_local_scan(key, value, mark), schema))
+    local = materialize(ranged.mapInArrow(_local_scan(key, value, mark), schema))
 
     last = F.max_by(F.struct(F.col(key).alias("k"), F.col("_emp_seq").alias("n"),
                              F.col("_emp_sum").alias("s"), F.col(mark).cast("double").alias("m")),

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.ranking import dense_rank_by, top_k
-from emporium.session import materialize
 
 SUCCESS = "Success"
 
@@ -86,7 +85,6 @@ def customer_rank(customers: DataFrame, lines: DataFrame,
             F.col("total_spent")),
         "customer_lifetime_days": F.datediff(_as_of(as_of), F.col("first_join_date")),
     })
-    joined = materialize(joined)
     ranked = dense_rank_by(joined, "total_spent", "customer_rank_by_revenue")
     return ranked.select(*CUSTOMER_RANK_COLUMNS)
 

@@ -213,3 +213,42 @@ def test_keep_latest_keeps_a_row_when_every_version_is_null(spark):
                                "k int, v string, t int")
     got = {r.k: r.v for r in keep_latest_per_key(df, ["k"], "t").collect()}
     assert got[1] in {"a", "b"} and got[2] == "c"
+
+
+def test_dense_rank_spreads_a_common_value_and_matches_window(spark):
+    rng = random.Random(8)
+    rows = [(i, 0.0 if i % 3 == 0 else (None if i % 29 == 0 else float(rng.randint(1, 40))))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "id long, v double")
+    ranked = dense_rank_by(df, "v", "rank", partitions=10)
+    got = {r.id: r.rank for r in ranked.collect()}
+    expected = {r.id: r.rank for r in df.withColumn(
+        "rank", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("v")))).collect()}
+    assert got == expected
+    ascending = {r.id: r.rank for r in dense_rank_by(df, "v", "rank", descending=False,
+                                                     partitions=7).collect()}
+    assert ascending == {r.id: r.rank for r in df.withColumn(
+        "rank", F.dense_rank().over(Window.orderBy(F.asc_nulls_last("v")))).collect()}
+
+
+def test_rank_and_scan_carry_state_across_small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rng = random.Random(21)
+        rows = [(i % 4 if i % 2 else 9, i, float(rng.randint(0, 5)) if i % 11 else None)
+                for i in range(600)]
+        df = spark.createDataFrame(rows, "k long, t long, v double")
+        ranked = {(r.k, r.t): r.rank for r in dense_rank_by(df, "v", "rank",
+                                                            partitions=3).collect()}
+        assert ranked == {(r.k, r.t): r.rank for r in df.withColumn(
+            "rank", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("v")))).collect()}
+        got = running_by_key(df, "k", ["t"], "v", "t", partitions=3).select(
+            "k", "t", "seq", "running_sum", "previous_mark")
+        w = Window.partitionBy("k").orderBy("t")
+        expected = df.select("k", "t", F.row_number().over(w).alias("seq"),
+                             F.sum(F.coalesce("v", F.lit(0.0))).over(
+                                 w.rowsBetween(Window.unboundedPreceding, 0)).alias("running_sum"),
+                             F.lag("t").over(w).cast("double").alias("previous_mark"))
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
