@@ -83,8 +83,8 @@ def _stored_lines(spark: SparkSession, exports: ShopExports, job: str) -> DataFr
 def customer_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and publish the gold customer ranking (as of the pinned rank date)."""
     exports = ShopExports(spark, source_dir)
-    lines = _stored_lines(spark, exports, "customer_rank")
-    df = marts.customer_rank(silver.clean_customers(exports.customers), lines, RANK_AS_OF)
+    df = marts.customer_rank(silver.clean_customers(exports.customers),
+                             silver.line_items(exports.orders), RANK_AS_OF)
     path = refresh.table_path(_job_root(spark, "customer_rank"), "gold_customer_rank")
     return save_layer(df, path, name=_published(spark, "gold_customer_rank"))
 

@@ -80,7 +80,14 @@ def materialize(df):
     """Write ``df`` to the shared checkpoint folder now and continue from the written rows.
 
     Used where a result is read more than once, or where lineage must be cut; a lost
-    executor then recomputes nothing upstream.
+    executor then recomputes nothing upstream. An eager checkpoint runs its input twice
+    (once to count, once to write), so the rows are cached for the length of that step only.
     """
+    from pyspark import StorageLevel
+
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
