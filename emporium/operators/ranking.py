@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from emporium.operators.indexing import range_partitions, with_consecutive_index
+from emporium.operators.indexing import range_partitions
 from emporium.session import materialize
 
 
@@ -107,21 +107,97 @@ def dense_rank_by(df: DataFrame, column: str, name: str, descending: bool = True
         "_emp_part", "_emp_spread", "_emp_local", "_emp_offset")
 
 
-def count_below(df: DataFrame, column: str, name: str, descending: bool = False) -> DataFrame:
+def _local_runs(column: str):
+    """Arrow pass over a sorted partition marking runs of equal values: ``_emp_pos`` is the
+    row's position in the partition and ``_emp_run`` the position where its run starts (runs
+    are cut at the partition start; the carry table joins them across partitions)."""
+
+    def as_numpy(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nulls = values.is_null().to_numpy(zero_copy_only=False)
+        if pa.types.is_floating(values.type) or pa.types.is_integer(values.type):
+            data = values.fill_null(0).to_numpy(zero_copy_only=False)
+        else:
+            data = np.array(values.to_pylist(), dtype=object)
+        return data, nulls
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        carry, offset, run_start = None, 0, 0
+        for batch in batches:
+            n = batch.num_rows
+            if n == 0:
+                pos = start = np.zeros(0, dtype=np.int64)
+            else:
+                data, nulls = as_numpy(batch.column(batch.schema.get_field_index(column)))
+                prev = np.empty_like(data)
+                prev_nulls = np.empty_like(nulls)
+                prev[1:], prev_nulls[1:] = data[:-1], nulls[:-1]
+                if carry is not None:
+                    prev[0], prev_nulls[0] = carry
+                both = ~nulls & ~prev_nulls
+                same = ((data == prev) & both) | (nulls & prev_nulls)
+                if data.dtype.kind == "f":
+                    same |= np.isnan(data) & np.isnan(prev) & both
+                if carry is None:
+                    same[0] = False
+                pos = np.arange(n, dtype=np.int64) + offset
+                marks = np.where(same, -1, pos)
+                if same[0]:
+                    marks[0] = run_start
+                start = np.maximum.accumulate(marks)
+                carry, offset, run_start = (data[-1], nulls[-1]), offset + n, int(start[-1])
+            yield pa.RecordBatch.from_arrays(
+                batch.columns + [pa.array(pos, pa.int64()), pa.array(start, pa.int64())],
+                names=batch.schema.names + ["_emp_pos", "_emp_run"])
+
+    return runs
+
+
+def count_below(df: DataFrame, column: str, name: str, descending: bool = False,
+                partitions: int | None = None) -> DataFrame:
     """Add ``name``: the number of rows whose ``column`` is strictly smaller (strictly larger
     with ``descending``). Rows with a NULL value get NULL.
 
-    Rows are numbered in value order (a random spreader breaks ties so that a value held by
-    many rows still spreads over many range partitions); a value's count is the smallest
-    number among its rows, minus one.
+    Rows are sorted by one range shuffle (a random tie-breaker spreads a common value over
+    partitions). A row's count is the global position where its run of equal values starts;
+    inside a partition that is found in order, and a table with one row per partition (row
+    count, first and last value, start of the last run) carries runs that cross partition
+    boundaries. Nothing is joined back on the value, so a value most rows share (such as a
+    frequency of one) causes no skew.
     """
-    present = df.where(F.col(column).isNotNull()).select(
-        F.col(column).alias("_emp_value"), F.rand(17).alias("_emp_spread"))
-    numbered = with_consecutive_index(
-        present, [_ordered("_emp_value", descending), F.col("_emp_spread")], name="_emp_pos")
-    firsts = numbered.groupBy("_emp_value").agg((F.min("_emp_pos") - 1).alias("_emp_below"))
-    joined = df.join(firsts, df[column] == firsts["_emp_value"], "left")
-    return joined.withColumn(name, F.col("_emp_below")).drop("_emp_value", "_emp_below")
+    n = partitions or range_partitions(df)
+    order = [_ordered(column, descending), F.col("_emp_spread")]
+    ranged = (df.withColumn("_emp_spread", F.rand(43)).repartitionByRange(n, *order)
+              .sortWithinPartitions(*order).withColumn("_emp_part", F.spark_partition_id()))
+    schema = StructType(ranged.schema.fields + [StructField("_emp_pos", LongType()),
+                                                StructField("_emp_run", LongType())])
+    local = materialize(ranged.mapInArrow(_local_runs(column), schema))
+
+    stats = local.groupBy("_emp_part").agg(
+        F.count(F.lit(1)).alias("_emp_n"),
+        F.min_by(column, "_emp_pos").alias("_emp_first"),
+        F.max_by(column, "_emp_pos").alias("_emp_last"),
+        F.max("_emp_run").alias("_emp_last_run"))
+    by_part = Window.orderBy("_emp_part")
+    before = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumns({
+        "_emp_offset": F.coalesce(F.sum("_emp_n").over(before), F.lit(0)),
+        "_emp_continues": (F.row_number().over(by_part) > 1)
+        & F.col("_emp_first").eqNullSafe(F.lag("_emp_last").over(by_part)),
+    })
+    # Global start of each partition's last run; NULL when the partition is one run carried
+    # over from the previous one, whose last run it then shares.
+    stats = stats.withColumn("_emp_anchor", F.when(
+        ~((F.col("_emp_last_run") == 0) & F.col("_emp_continues")),
+        F.col("_emp_offset") + F.col("_emp_last_run")))
+    stats = stats.withColumn(
+        "_emp_first_run", F.when(F.col("_emp_continues"), F.last("_emp_anchor", True).over(
+            before)).otherwise(F.col("_emp_offset")))
+    offsets = stats.select("_emp_part", "_emp_offset", "_emp_first_run")
+    joined = local.join(F.broadcast(offsets), "_emp_part")
+    start = F.when(F.col("_emp_run") == 0, F.col("_emp_first_run")).otherwise(
+        F.col("_emp_offset") + F.col("_emp_run"))
+    return joined.withColumn(name, F.when(F.col(column).isNotNull(), start)).drop(
+        "_emp_part", "_emp_spread", "_emp_pos", "_emp_run", "_emp_offset", "_emp_first_run")
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], position: str = "position") -> DataFrame:

@@ -136,8 +136,9 @@ def customer_rfm_segments(raw_orders: DataFrame, as_of: dt.date | str) -> DataFr
     """Recency, frequency and spend scores 1-5 relative to all buyers.
 
     A score is 1 + floor(5 * L / N): L counts buyers with strictly smaller frequency or spend
-    (strictly larger recency), N counts all buyers. The counts come from distributed ranks,
-    never from a single-partition window.
+    (strictly larger recency), N counts all buyers. Each count comes from one range-sorted
+    pass (:func:`count_below`), never from a single-partition window or a join on the value,
+    so the many buyers sharing a frequency of one cause no skew.
     """
     buyers = successful_orders(raw_orders).groupBy("customer_id").agg(
         F.datediff(_date(as_of), utc_date(F.max("created_ts"))).alias("recency_days"),
@@ -145,6 +146,11 @@ def customer_rfm_segments(raw_orders: DataFrame, as_of: dt.date | str) -> DataFr
         F.sum(F.coalesce("amount", F.lit(0.0))).alias("monetary"))
     buyers = materialize(buyers)
     total = buyers.count()
+    if total == 0:
+        return buyers.select("customer_id", "recency_days", "frequency", "monetary",
+                             *[F.lit(None).cast("int").alias(c)
+                               for c in ("r_score", "f_score", "m_score")],
+                             F.lit(None).cast("string").alias("segment"))
     scored = count_below(buyers, "frequency", "_f_below")
     scored = count_below(scored, "monetary", "_m_below")
     scored = count_below(scored, "recency_days", "_r_above", descending=True)

@@ -252,3 +252,22 @@ def test_rank_and_scan_carry_state_across_small_batches(spark):
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_count_below_with_a_common_value_and_small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        rng = random.Random(30)
+        rows = [(i, 1 if i % 2 else (None if i % 17 == 0 else rng.randint(1, 6)))
+                for i in range(700)]
+        df = spark.createDataFrame(rows, "id long, v long")
+        present = [v for _, v in rows if v is not None]
+        for descending in (False, True):
+            got = {r.id: r.c for r in count_below(df, "v", "c", descending=descending,
+                                                  partitions=9).collect()}
+            for i, v in rows:
+                expected = None if v is None else sum(
+                    1 for w in present if (w > v if descending else w < v))
+                assert got[i] == expected
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
