@@ -142,7 +142,8 @@ def _reference_sources():
 
 
 PRODUCT_SALES_SQL = """
-SELECT p.product_id, p.product_display_name AS product, sum(l.quantity) AS total_quantity_sold,
+SELECT p.product_id, p.product_display_name AS product,
+       CAST(sum(l.quantity) AS BIGINT) AS total_quantity_sold,
        sum(l.total_amount) AS total_revenue, count(*) AS total_orders, p.gender,
        p.master_category AS category, p.sub_category, p.article_type
 FROM ({lines}) AS l JOIN ({products}) AS p ON l.product_id = p.product_id

@@ -207,7 +207,8 @@ WHERE payment_status = 'Success'
 """
 
 PRODUCT_SALES_LINE_VALUE_SQL = f"""
-SELECT product_id, sum(quantity) AS units, sum(quantity * item_price) AS line_revenue,
+SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units,
+       sum(quantity * item_price) AS line_revenue,
        count(DISTINCT order_ref) AS orders
 FROM ({_CATALOGUE_LINES}) AS l
 GROUP BY 1
@@ -225,7 +226,7 @@ FROM ({CLEAN_PRODUCTS_SQL}) AS p GROUP BY 1
 """
 
 CATEGORY_SALES_SQL = f"""
-SELECT master_category AS category, sub_category, sum(quantity) AS units,
+SELECT master_category AS category, sub_category, CAST(sum(quantity) AS BIGINT) AS units,
        sum(quantity * item_price) AS line_revenue, count(DISTINCT order_ref) AS orders,
        count(DISTINCT product_id) AS products_sold
 FROM ({_CATALOGUE_LINES}) AS l JOIN ({_PRODUCT_PAIR_LABEL}) AS p USING (product_id)
@@ -234,7 +235,7 @@ GROUP BY 1, 2
 
 MONTHLY_CATEGORY_SALES_SQL = f"""
 SELECT CAST(date_trunc('month', CAST(created_at AS DATE)) AS DATE) AS month, category,
-       sum(quantity) AS units, sum(quantity * item_price) AS line_revenue,
+       CAST(sum(quantity) AS BIGINT) AS units, sum(quantity * item_price) AS line_revenue,
        count(DISTINCT order_ref) AS orders
 FROM ({_CATALOGUE_LINES}) AS l JOIN ({_PRODUCT_CATEGORY}) AS p USING (product_id)
 GROUP BY 1, 2
@@ -242,7 +243,7 @@ GROUP BY 1, 2
 
 CUSTOMER_FAVOURITE_CATEGORY_SQL = f"""
 SELECT DISTINCT ON (customer_id) customer_id, category, units
-FROM (SELECT customer_id, category, sum(coalesce(quantity, 0)) AS units
+FROM (SELECT customer_id, category, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS units
       FROM ({_CATALOGUE_LINES}) AS l JOIN ({_PRODUCT_CATEGORY}) AS p USING (product_id)
       GROUP BY 1, 2) AS u
 ORDER BY customer_id, units DESC, category NULLS LAST
