@@ -15,4 +15,6 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # Clamp rounding overshoot above 1; unlike least(), this keeps a NULL input NULL.
+    clamped = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(clamped))

@@ -95,3 +95,90 @@ def test_customers_without_orders_match_reference(spark, data_root):
            for r in jobs.customers_without_orders(spark, folder).collect()}
     expected = set(duck_connection(folder).sql(customers.CUSTOMERS_WITHOUT_ORDERS_SQL).fetchall())
     assert got == expected
+
+
+def _whole_years(birth, day):
+    return day.year - birth.year - ((day.month, day.day) < (birth.month, birth.day))
+
+
+def test_age_bands_province_and_distance_match_brute_force(spark, data_root):
+    folder = f"{data_root}/odd"
+    exports = ShopExports(spark, folder)
+    clean = silver.clean_customers(exports.customers).cache()
+    people = {r.customer_id: r for r in clean.collect()}
+    ok = orders.successful_orders(exports.orders).select(
+        "customer_id", "amount", F.col("created_ts")).collect()
+
+    bands = defaultdict(lambda: [0, 0.0, set()])
+    for o in ok:
+        p = people.get(o.customer_id)
+        if p is None:
+            continue
+        if p.birthdate is None:
+            band = "unknown"
+        else:
+            age = _whole_years(p.birthdate, o.created_ts.date())
+            band = next((label for upper, label in customers.AGE_BANDS if age < upper), "55+")
+        cell = bands[(band, p.gender)]
+        cell[0] += 1
+        cell[1] += o.amount or 0.0
+        cell[2].add(o.customer_id)
+    got = {(r.age_band, r.gender): (r.orders, r.revenue, r.buyers)
+           for r in customers.sales_by_age_band(clean, exports.orders).collect()}
+    assert got == {k: (v[0], v[1], len(v[2])) for k, v in bands.items()}
+
+    ranking = marts.customer_rank(clean, silver.line_items(exports.orders), "2026-02-26")
+    rows = ranking.collect()
+    provinces = defaultdict(lambda: [0, 0, 0.0])
+    for r in rows:
+        cell = provinces[(r.home_country, r.home_location)]
+        cell[0] += 1
+        cell[1] += r.total_orders > 0
+        cell[2] += r.total_spent or 0.0
+    got = {(r.home_country, r.home_location): (r.customers, r.buyers, r.total_spent)
+           for r in customers.sales_by_province(ranking).collect()}
+    assert got == {k: tuple(v) for k, v in provinces.items()}
+
+    distances = {(r.booking_id, r.created_at): (r.customer_id, r.distance_km)
+                 for r in customers.shipment_distance(clean, exports.orders).collect()}
+    raw = orders.distinct_orders(exports.orders).collect()
+    expected = {}
+    for o in raw:
+        p = people.get(o.customer_id)
+        if p is None:
+            continue
+        try:
+            lat2, lon2 = float(o.shipment_location_lat), float(o.shipment_location_long)
+        except (TypeError, ValueError):
+            lat2 = lon2 = None
+        coords = (p.home_location_lat, p.home_location_long, lat2, lon2)
+        if any(c is None or math.isnan(c) for c in coords):
+            d = None
+        else:
+            la1, lo1, la2, lo2 = map(math.radians, coords)
+            h = math.sin((la2 - la1) / 2) ** 2 + math.cos(la1) * math.cos(la2) * math.sin(
+                (lo2 - lo1) / 2) ** 2
+            d = 2 * 6371.0 * math.asin(min(1.0, math.sqrt(h)))
+        expected[(o.booking_id, o.created_at)] = (o.customer_id, d)
+    assert len(distances) == len(expected)
+    for key, (cid, d) in expected.items():
+        got_cid, got_d = distances[(key[0], parse_time(key[1]))]
+        assert got_cid == cid
+        assert (got_d is None) == (d is None), (key, got_d, d)
+        assert d is None or abs(got_d - d) < 1e-6
+    clean.unpersist()
+
+
+def parse_time(text):
+    import datetime as dt
+    return dt.datetime.strptime(text, "%Y-%m-%dT%H:%M:%S.%fZ")
+
+
+def test_preview_is_ten_input_rows(spark, data_root):
+    from collections import Counter
+
+    exports = ShopExports(spark, f"{data_root}/odd")
+    rows = Counter(map(tuple, exports.orders.collect()))
+    preview = Counter(map(tuple, orders.preview_orders(exports.orders).collect()))
+    assert sum(preview.values()) == 10
+    assert all(rows[r] >= n for r, n in preview.items())
