@@ -30,9 +30,9 @@ def full_refresh(exports: ShopExports, out_root: str, database: str,
                  as_of: dt.date | str | None = None, fmt: str = "parquet") -> DataFrame:
     """Rebuild every layer table and return ``(table_name, row_count)`` per table.
 
-    Each table is written once by path and read back from its files by the next layer, so
-    silver never recomputes bronze and the marts see exactly the stored order lines (whose
-    surrogate keys depend on partitioning). Every write replaces its table, so rerunning after
+    Each table is written once by path and read back by the next layer (silver from the bronze
+    files, gold from the published silver names), so no layer recomputes another and the marts
+    see exactly the stored order lines (whose surrogate keys depend on partitioning). Every write replaces its table, so rerunning after
     a failure part-way through completes with the same tables.
     """
     spark = exports.spark
@@ -45,10 +45,14 @@ def full_refresh(exports: ShopExports, out_root: str, database: str,
     bronze_product = save(exports.products, "bronze_product")
     bronze_orders = save(exports.orders, "bronze_transactions")
 
-    silver_customer = save(silver.clean_customers(bronze_customer), "silver_customer")
-    silver_product = save(silver.clean_products(bronze_product), "silver_product")
-    silver_lines = save(silver.order_lines(bronze_orders), "silver_transactions")
+    save(silver.clean_customers(bronze_customer), "silver_customer")
+    save(silver.clean_products(bronze_product), "silver_product")
+    save(silver.order_lines(bronze_orders), "silver_transactions")
 
+    # Gold reads the published silver tables by name, as SQL users of the layer would.
+    silver_customer = spark.table(f"{database}.silver_customer")
+    silver_product = spark.table(f"{database}.silver_product")
+    silver_lines = spark.table(f"{database}.silver_transactions")
     save(marts.customer_rank(silver_customer, silver_lines, as_of), "gold_customer_rank")
     save(marts.product_sales(silver_product, silver_lines), "gold_product_sales")
 
