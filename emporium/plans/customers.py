@@ -14,7 +14,9 @@ from emporium.functions.timeparts import (MICROS_PER_DAY, month_index,
 from emporium.operators.graph import connected_components
 from emporium.operators.ranking import count_below, dense_rank_by, top_k_per_group
 from emporium.operators.scan import running_by_key
-from emporium.plans.orders import DISTINCT_ORDERS_SQL, successful_orders
+from emporium.plans.marts import is_success, succeeded
+from emporium.plans.orders import (DISTINCT_ORDERS_SQL, distinct_orders,
+                                    successful_orders)
 from emporium.session import materialize
 
 
@@ -101,8 +103,6 @@ def sales_by_age_band(customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
 
 def cohort_retention(raw_orders: DataFrame) -> DataFrame:
     """Active buyers per first-purchase month cohort and months since it."""
-    from emporium.plans.marts import is_success
-
     active = raw_orders.where(is_success()).select(
         "customer_id", utc_month(parse_instant("created_at")).alias("_month")).distinct()
     cohorts = active.groupBy("customer_id").agg(F.min("_month").alias("cohort_month"))
@@ -119,8 +119,6 @@ def lapsed_customers(customers: DataFrame, raw_orders: DataFrame, as_of: dt.date
                      days: int = 180) -> DataFrame:
     """Clean customers whose latest successful purchase is before midnight UTC starting the
     day ``days`` days before ``as_of``."""
-    from emporium.plans.marts import is_success
-
     last = _int_customer(raw_orders.where(is_success()).groupBy("customer_id").agg(
         F.max(parse_instant("created_at")).alias("last_purchase_date")))
     known = last.join(customers.select("customer_id"), "customer_id", "left_semi")
@@ -223,8 +221,6 @@ def _coordinate(column: str) -> F.Column:
 
 def shipment_distance(customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Great-circle km between each order's delivery point and its buyer's home."""
-    from emporium.plans.orders import distinct_orders
-
     orders = _int_customer(distinct_orders(raw_orders).select(
         "booking_id", "created_at", "customer_id", "shipment_location_lat",
         "shipment_location_long"))
@@ -240,8 +236,6 @@ def shipment_distance(customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
 def customers_without_orders(customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Clean customers with no successful order, and whether they attempted one that
     failed. The customer ranking keeps them with zero spend; this lists them."""
-    from emporium.plans.marts import succeeded
-
     attempts = _int_customer(raw_orders.groupBy("customer_id").agg(
         F.bool_or(succeeded()).alias("_bought"), F.lit(True).alias("_tried")))
     joined = customers.join(attempts, "customer_id", "left").where(

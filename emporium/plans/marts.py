@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.ranking import dense_rank_by, top_k
+from emporium.plans.silver import CLEAN_PRODUCTS_SQL, ORDER_LINES_SQL
 
 SUCCESS = "Success"
 
@@ -136,11 +137,6 @@ def top_products(sales: DataFrame, k: int = 50) -> DataFrame:
 
 # Reference SQL (DuckDB) over the raw export tables, used to test the marts above. -------------
 
-def _reference_sources():
-    from emporium.plans.silver import CLEAN_PRODUCTS_SQL, ORDER_LINES_SQL
-    return CLEAN_PRODUCTS_SQL, ORDER_LINES_SQL
-
-
 PRODUCT_SALES_SQL = """
 SELECT p.product_id, p.product_display_name AS product,
        CAST(sum(l.quantity) AS BIGINT) AS total_quantity_sold,
@@ -150,7 +146,7 @@ FROM ({lines}) AS l JOIN ({products}) AS p ON l.product_id = p.product_id
 WHERE l.payment_status = 'Success'
 GROUP BY p.product_id, p.product_display_name, p.gender, p.master_category, p.sub_category,
          p.article_type
-""".format(products=_reference_sources()[0], lines=_reference_sources()[1])
+""".format(products=CLEAN_PRODUCTS_SQL, lines=ORDER_LINES_SQL)
 
 TOP_PRODUCTS_SQL = f"""
 SELECT CAST(row_number() OVER o AS INTEGER) AS position, product_id, product,

@@ -68,9 +68,6 @@ def full_refresh(exports: ShopExports, out_root: str, database: str,
 
 
 def _reference_sql() -> str:
-    from emporium.plans.marts import PRODUCT_SALES_SQL
-    from emporium.plans.silver import ORDER_LINES_SQL
-
     counts = {
         "bronze_customer": "SELECT count(*) FROM shop_customers",
         "bronze_product": "SELECT count(*) FROM shop_products",
@@ -78,10 +75,10 @@ def _reference_sql() -> str:
         "silver_customer": "SELECT count(DISTINCT TRY_CAST(customer_id AS INTEGER)) "
                            "FROM shop_customers",
         "silver_product": "SELECT count(*) FROM shop_products",
-        "silver_transactions": f"SELECT count(*) FROM ({ORDER_LINES_SQL}) AS l",
+        "silver_transactions": f"SELECT count(*) FROM ({silver.ORDER_LINES_SQL}) AS l",
         "gold_customer_rank": "SELECT count(DISTINCT TRY_CAST(customer_id AS INTEGER)) "
                               "FROM shop_customers",
-        "gold_product_sales": f"SELECT count(*) FROM ({PRODUCT_SALES_SQL}) AS s",
+        "gold_product_sales": f"SELECT count(*) FROM ({marts.PRODUCT_SALES_SQL}) AS s",
     }
     return "\nUNION ALL\n".join(f"SELECT '{name}' AS table_name, ({query}) AS row_count"
                                 for name, query in counts.items())
