@@ -45,7 +45,8 @@ def _order_features(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
         "f_promo": F.log1p(F.greatest(F.lit(0.0), F.coalesce(to_number("promo_amount"),
                                                               F.lit(0.0)))),
         "f_has_promo": F.col("promo_code").isNotNull().cast("double"),
-        "f_hour": F.hour("created_ts").cast("double"),
+        "f_hour": F.floor(F.pmod(F.unix_micros("created_ts"), F.lit(MICROS_PER_DAY))
+                          / F.lit(3_600_000_000)).cast("double"),
         "method": F.coalesce("payment_method", F.lit("unknown")),
         "customer_id": F.col("customer_id").try_cast("int"),
     })
