@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from emporium.functions.baskets import basket_problem, parse_basket
 from emporium.functions.casting import cast_columns
 from emporium.functions.labels import compose_recodes, recode, recode_groups, sentinel_to_null
-from emporium.operators.dedup import keep_latest_per_key, keep_one_per_key
+from emporium.operators.dedup import keep_latest_per_key
 from emporium.operators.indexing import with_consecutive_index
 
 # Silver types of the customer export; unlisted columns stay text.
@@ -86,14 +86,15 @@ def clean_customers(raw: DataFrame, strict: bool = False,
     """Typed customers, one whole row per ``customer_id``, with ``name`` appended.
 
     Casting happens before deduplication, so ids equal after the cast collapse (all NULL ids
-    form one row). Any row of an id may survive; with ``prefer`` (an expression over the
-    typed columns) the row with its greatest value does. ``name`` is first name, a space and
-    last name exactly as given, NULL if either part is NULL. Emails and other text pass
+    form one row). The surviving row of an id is the one with the greatest ``prefer`` value
+    (an expression over the typed columns); by default a hash of the whole row, so the same
+    row survives on every run however the export is split. ``name`` is first name, a space
+    and last name exactly as given, NULL if either part is NULL. Emails and other text pass
     unchanged.
     """
     typed = cast_columns(raw, CUSTOMER_TYPES, strict)
-    one = (keep_one_per_key(typed, ["customer_id"]) if prefer is None
-           else keep_latest_per_key(typed, ["customer_id"], prefer))
+    order = F.xxhash64(*[F.col(c) for c in typed.columns]) if prefer is None else prefer
+    one = keep_latest_per_key(typed, ["customer_id"], order)
     named = one.withColumn("name", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")))
     return named.drop("first_name", "last_name")
 

@@ -77,3 +77,9 @@ def test_survivor_order_and_repeatable_keys(spark, exports):
     key = ["booking_id", "created_at", "transaction_id"]
     assert Counter(map(tuple, one.select(key).collect())) == Counter(
         map(tuple, two.select(key).collect()))
+
+
+def test_customer_survivors_do_not_depend_on_input_split(exports):
+    one = Counter(map(tuple, silver.clean_customers(exports.customers).collect()))
+    two = Counter(map(tuple, silver.clean_customers(exports.customers.repartition(11)).collect()))
+    assert one == two
