@@ -1,8 +1,8 @@
 """Global ranks and top-k lists that stay distributed.
 
 An unpartitioned ranking window moves every row into one task. The ranks here are computed on
-range-partitioned, sorted rows, with per-partition offsets taken from small tables that hold
-one row per partition or per distinct value.
+range-partitioned, sorted rows, with per-partition offsets taken from small tables holding one
+row per partition, which are the only tables broadcast.
 """
 
 from __future__ import annotations
