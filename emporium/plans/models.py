@@ -111,8 +111,10 @@ def buyer_features(raw_orders: DataFrame, category_lines: DataFrame,
         F.avg(F.greatest("_lines", F.lit(0))).alias("basket_size"))
     units = category_lines.groupBy("customer_id", F.coalesce("category", F.lit("none")).alias(
         "category")).agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("_units"))
-    shares = units.withColumn("_share", F.col("_units") / F.sum("_units").over(
-        Window.partitionBy("customer_id")))
+    # try_divide: a buyer whose units sum to zero (returns cancelling purchases) gets NULL
+    # shares, filled with 0 below, instead of failing the job under ANSI mode.
+    shares = units.withColumn("_share", F.try_divide(F.col("_units"), F.sum("_units").over(
+        Window.partitionBy("customer_id"))))
     # Category names become columns; their number is bounded by the catalogue's categories.
     wide = shares.groupBy("customer_id").pivot("category").agg(F.first("_share")).fillna(0.0)
     return per_buyer.withColumn("customer_id", F.col("customer_id").try_cast("int")).join(

@@ -100,8 +100,9 @@ def shipping_window_stats(raw_orders: DataFrame) -> DataFrame:
 
 
 def _valid_coordinate(column: str) -> Column:
+    """A coordinate as a finite number of degrees, else NULL."""
     value = to_number(column)
-    return F.when(~F.isnan(value), value)
+    return F.when(~F.isnan(value) & (F.abs(value) <= 360.0), value)
 
 
 def delivery_grid_density(raw_orders: DataFrame) -> DataFrame:
@@ -111,8 +112,8 @@ def delivery_grid_density(raw_orders: DataFrame) -> DataFrame:
         "_long": _valid_coordinate("shipment_location_long"),
     }).where(F.col("_lat").isNotNull() & F.col("_long").isNotNull())
     return orders.groupBy(
-        F.floor("_lat").cast("int").alias("cell_lat"),
-        F.floor("_long").cast("int").alias("cell_long"),
+        F.floor("_lat").try_cast("int").alias("cell_lat"),
+        F.floor("_long").try_cast("int").alias("cell_long"),
     ).agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("amount").alias("revenue"),
@@ -323,6 +324,7 @@ FROM (SELECT *, TRY_CAST(shipment_location_lat AS DOUBLE) AS lat,
              TRY_CAST(shipment_location_long AS DOUBLE) AS lon
       FROM ({DISTINCT_ORDERS_SQL}) AS o WHERE ok) AS g
 WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+  AND abs(lat) <= 360 AND abs(lon) <= 360
 GROUP BY 1, 2
 """
 
