@@ -102,3 +102,37 @@ def test_validated_lines_split_all_lines(spark, odd_dir):
     assert valid + quarantined == lines.count()
     assert checks.quarantined_lines(checked).where(F.size("failed_checks") == 0).count() == 0
     checked.unpersist()
+
+
+def test_order_line_stream_failure_mid_batch_replays_without_repeats(spark, odd_dir, tmp_path,
+                                                                     monkeypatch):
+    landing, cp = str(tmp_path / "landing"), str(tmp_path / "cp")
+    lines_t, quarantine_t = str(tmp_path / "lines"), str(tmp_path / "quarantine")
+    _land(spark, odd_dir, landing, [0, 1, 2])
+    real_write = streams._write_batch
+    state = {"failed": False}
+
+    def failing_write(df, table, batch_id):
+        # Simulated crash: the lines of batch 1 are written, its quarantine is not.
+        if table == quarantine_t and batch_id == 1 and not state["failed"]:
+            state["failed"] = True
+            raise RuntimeError("simulated failure inside a micro-batch")
+        real_write(df, table, batch_id)
+
+    monkeypatch.setattr(streams, "_write_batch", failing_write)
+    query = streams.start_order_lines(spark, landing, lines_t, quarantine_t, cp,
+                                      max_files_per_trigger=1)
+    try:
+        query.awaitTermination()
+    except Exception:
+        pass
+    assert state["failed"]
+    streams.start_order_lines(spark, landing, lines_t, quarantine_t, cp,
+                              max_files_per_trigger=1).awaitTermination()
+    raw = ShopExports(spark, odd_dir).orders
+    columns = [c for c in silver.LINE_COLUMNS if c != "transaction_id"]
+    got = streams.stored_order_lines(spark, lines_t).select(columns)
+    assert Counter(map(tuple, got.collect())) == Counter(
+        map(tuple, silver.order_lines(raw).select(columns).collect()))
+    assert streams.read_batches(spark, quarantine_t).count() == silver.orders_without_lines(
+        raw).count()
