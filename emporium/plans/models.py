@@ -87,7 +87,7 @@ def payment_failure_model(raw_orders: DataFrame, customers: DataFrame,
         VectorAssembler(inputCols=numeric + ["method_vec", "device_vec", "method_value",
                                              "method_promo"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(score)
