@@ -102,3 +102,14 @@ def test_clean_products_matches_only_exact_labels(spark):
             got[1].year, got[1].usage) == ("Undefined", "skin", "tshirts", "na", None, None)
     assert (got[2].gender, got[2].sub_category, got[2].article_type, got[2].base_colour,
             got[2].year) == ("Undefined", "Skin ", "T-Shirts", None, 2019)
+
+
+def test_command_line_runs_a_job(spark, odd_dir, tmp_path):
+    from emporium.__main__ import job_names, main
+
+    assert {"daily_sales", "full_refresh", "customer_rank"} <= set(job_names())
+    out = str(tmp_path / "daily")
+    main(["daily_sales", odd_dir, "--output", out])
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        main(["daily_sales", odd_dir, "--output", out])
