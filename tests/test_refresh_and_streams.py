@@ -136,3 +136,18 @@ def test_order_line_stream_failure_mid_batch_replays_without_repeats(spark, odd_
         map(tuple, silver.order_lines(raw).select(columns).collect()))
     assert streams.read_batches(spark, quarantine_t).count() == silver.orders_without_lines(
         raw).count()
+
+
+def test_full_refresh_from_csv_exports_matches_parquet(spark, odd_dir, tmp_path):
+    parquet = ShopExports(spark, odd_dir)
+    csv_dir = tmp_path / "csv"
+    for name in ("shop_customers", "shop_products", "shop_orders"):
+        parquet._read(name).coalesce(1).write.option("header", "true").csv(
+            str(csv_dir / f"{name}.csv"))
+    from_csv = refresh.full_refresh(ShopExports(spark, str(csv_dir), fmt="csv"),
+                                    str(tmp_path / "lake_csv"), "emporium_csv_test",
+                                    "2026-02-26")
+    from_parquet = refresh.full_refresh(parquet, str(tmp_path / "lake_parquet"),
+                                        "emporium_parquet_test", "2026-02-26")
+    assert {r.table_name: r.row_count for r in from_csv.collect()} == {
+        r.table_name: r.row_count for r in from_parquet.collect()}
