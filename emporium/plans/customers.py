@@ -265,10 +265,12 @@ def customer_identity_clusters(raw_customers: DataFrame) -> DataFrame:
 
 
 def customer_versions(raw_customers: DataFrame) -> DataFrame:
-    """Customer ids exported with conflicting rows and the columns that differ."""
+    """Customer ids exported with conflicting rows and the columns that differ.
+
+    One grouping by id computes the row count, the distinct-row count (one distinct aggregate,
+    planned as two exchanges) and, per column, whether its values disagree.
+    """
     columns = [c for c in raw_customers.columns if c != "customer_id"]
-    versions = raw_customers.distinct().groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("versions"))
 
     def differs(c: str) -> F.Column:
         some_null = F.count(F.lit(1)) > F.count(c)
@@ -277,11 +279,12 @@ def customer_versions(raw_customers: DataFrame) -> DataFrame:
 
     per_id = raw_customers.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*columns)).alias("versions"),
         *[F.coalesce(differs(c), F.lit(False)).alias(f"_d_{c}") for c in columns])
     names = F.filter(F.array(*[F.when(F.col(f"_d_{c}"), F.lit(c)) for c in columns]),
                      lambda x: x.isNotNull())
-    joined = per_id.join(versions.where(F.col("versions") > 1), "customer_id")
-    return joined.select("customer_id", "rows", "versions", names.alias("differing_columns"))
+    return per_id.where(F.col("versions") > 1).select(
+        "customer_id", "rows", "versions", names.alias("differing_columns"))
 
 
 def customer_favourite_category(category_lines: DataFrame) -> DataFrame:
