@@ -102,16 +102,23 @@ def sales_by_age_band(customers: DataFrame, raw_orders: DataFrame) -> DataFrame:
 
 
 def cohort_retention(raw_orders: DataFrame) -> DataFrame:
-    """Active buyers per first-purchase month cohort and months since it."""
+    """Active buyers per first-purchase month cohort and months since it.
+
+    Successful rows shrink to distinct (buyer, month) pairs before any shuffle; a window per
+    buyer (at most one row per month) finds the cohort, and a cohort's size is its count at
+    offset 0, since every buyer is active in its first month.
+    """
     active = raw_orders.where(is_success()).select(
         "customer_id", utc_month(parse_instant("created_at")).alias("_month")).distinct()
-    cohorts = active.groupBy("customer_id").agg(F.min("_month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    offsets = active.join(cohorts, "customer_id").withColumn(
+    dated = active.withColumn(
+        "cohort_month", F.min("_month").over(Window.partitionBy("customer_id")))
+    offsets = dated.withColumn(
         "month_offset", (month_index("_month") - month_index("cohort_month")).cast("int"))
     counts = offsets.groupBy("cohort_month", "month_offset").agg(
         F.count(F.lit(1)).alias("active_customers"))
-    return counts.join(sizes, "cohort_month", "left").select(
+    sizes = counts.where(F.col("month_offset") == 0).select(
+        "cohort_month", F.col("active_customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
         "cohort_month", "month_offset", "active_customers", "cohort_size")
 
 
