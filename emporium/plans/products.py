@@ -131,14 +131,6 @@ def unsold_products(products: DataFrame, lines: DataFrame) -> DataFrame:
 
 # Baskets -------------------------------------------------------------------------------------
 
-def basket_items(raw_orders: DataFrame) -> DataFrame:
-    """Distinct ``(booking_id, created_at, product_id)`` of successful distinct orders."""
-    orders = distinct_orders(raw_orders).where(is_success())
-    items = orders.select(*ORDER_KEY, F.explode(parse_basket("product_metadata")).alias("_i"))
-    return items.select(*ORDER_KEY, F.col("_i.product_id").try_cast("int").alias(
-        "product_id")).where(F.col("product_id").isNotNull()).distinct()
-
-
 def baskets(raw_orders: DataFrame) -> DataFrame:
     """One row per successful distinct order with a non-empty set of product ids.
 
@@ -152,6 +144,15 @@ def baskets(raw_orders: DataFrame) -> DataFrame:
     return sets.where(F.size("items") > 0)
 
 
+def basket_items(raw_orders: DataFrame) -> DataFrame:
+    """Distinct ``(booking_id, created_at, product_id)`` of successful distinct orders.
+
+    Exploding each basket's own set of ids gives distinct rows without a shuffle, and the
+    rows stay partitioned by order, as the basket self-join needs them.
+    """
+    return baskets(raw_orders).select(*ORDER_KEY, F.explode("items").alias("product_id"))
+
+
 def product_pairs(raw_orders: DataFrame, min_orders: int = 3) -> DataFrame:
     """Unordered product pairs bought together in at least ``min_orders`` baskets."""
     pairs = itemsets.pair_counts(basket_items(raw_orders), ORDER_KEY, "product_id", min_orders)
