@@ -113,3 +113,24 @@ def test_command_line_runs_a_job(spark, odd_dir, tmp_path):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(Exception):
         main(["daily_sales", odd_dir, "--output", out])
+
+
+def test_landing_rerun_keeps_earlier_columns_and_rows_once(spark, odd_dir, tmp_path):
+    from emporium import jobs
+    from emporium.plans import refresh
+    from emporium.sources.exports import ShopExports
+
+    previous = spark.conf.get("spark.emporium.output.root")
+    spark.conf.set("spark.emporium.output.root", str(tmp_path / "tables"))
+    try:
+        export = ShopExports(spark, odd_dir).customers
+        target = refresh.table_path(str(tmp_path / "tables" / "land_customers"),
+                                    "bronze_customer")
+        write_table(export.limit(5).withColumn("legacy_flag", F.lit("x")), target, merge=False)
+        first = jobs.land_customers(spark, odd_dir)
+        second = jobs.land_customers(spark, odd_dir)
+        assert first.columns == export.columns + ["legacy_flag"] == second.columns
+        assert second.count() == export.count()
+        assert second.where(F.col("legacy_flag").isNotNull()).count() == 0
+    finally:
+        spark.conf.set("spark.emporium.output.root", previous)
