@@ -8,10 +8,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import copies, packing, records, sharding, warc
+from emporium.llm import (
+    copies,
+    packing,
+    quality,
+    records,
+    sharding,
+    simhash,
+    toxicity,
+    warc,
+)
 from emporium.session import scratch_path
 
 SHARDS = 40
@@ -74,3 +83,37 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select(
         F.col("page").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
         "record_type", F.col("refers_to").cast("long"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest doc_id of its near-duplicates."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"), "doc_id", "text")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias(
+        "fingerprint"), F.col("component").alias("component_id"))
+
+
+def held_out() -> Column:
+    """A fifth of the documents, by a hash of the id, whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    return table(spark, folder, "labels").where(~held_out()).select("doc_id", label)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, and the decision at 0.3."""
+    rows = table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit_quality(rows, "doc_id", "text", training_labels(spark, folder, "quality"))
+    return quality.score_quality(rows, "text", model).select(
+        "doc_id", held_out().alias("held_out"), F.col("quality").alias("score"),
+        (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, the decision at 0.5 and the passages found."""
+    rows = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(rows, "doc_id", "text", training_labels(spark, folder, "toxic"))
+    return toxicity.score_toxicity(rows, "text", model).select(
+        "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_passages")
