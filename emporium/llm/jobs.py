@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm import (
     copies,
+    leaks,
     packing,
     quality,
     records,
@@ -117,3 +118,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score_toxicity(rows, "text", model).select(
         "doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_passages")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark item found in each document, with the share of it that is there."""
+    found = leaks.find_leaks(table(spark, folder, "documents").select("doc_id", "text"), "text",
+                             table(spark, folder, "benchmark"), "item_id", "text")
+    return found.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")

@@ -2,8 +2,9 @@
 
 Two zstandard dictionaries are trained, one on texts labelled good and one on texts labelled
 bad. Text compresses better with the dictionary of what it resembles, so the difference between
-its two compressed sizes, relative to their sum, tells good from bad; a logistic fit turns it
-into a probability. Texts are compressed in blocks, as a dictionary only helps near the start
+its two compressed sizes, relative to their sum, tells good from bad. Text that shrinks to almost
+nothing with either is mere repetition, so the ratio to the full size counts too; a logistic fit
+turns both into a probability. Texts are compressed in blocks, as a dictionary only helps near the start
 of a stream, and every block of a text counts.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from emporium.llm.calibration import fit_logistic, probability, training_rows
 
-BLOCK = 4096
+BLOCK = 512
 DICTIONARY_BYTES = 112_640
 
 
@@ -31,24 +32,26 @@ class QualityModel:
     weights: np.ndarray
 
 
-def size_difference(good: bytes, bad: bytes):
-    """A function from a text to its normalised compressed-size difference, -1 to 1."""
+def compressed_sizes(good: bytes, bad: bytes):
+    """A function from a text to the normalised difference of its compressed sizes, in per cent,
+    and their mean relative to the full size. A text without content has neither."""
     import zstandard
 
     by_good, by_bad = (zstandard.ZstdCompressor(
         level=3, dict_data=zstandard.ZstdCompressionDict(data), write_content_size=False,
         write_dict_id=False) for data in (good, bad))
 
-    def difference(text: str) -> float:
+    def sizes(text: str) -> tuple[float, float]:
         body = text.encode()
         with_good = with_bad = 0
         for at in range(0, len(body), BLOCK):
             block = body[at:at + BLOCK]
             with_good += len(by_good.compress(block))
             with_bad += len(by_bad.compress(block))
-        return (with_bad - with_good) / max(with_bad + with_good, 1)
+        both = with_good + with_bad
+        return (100 * (with_bad - with_good) / both, both / 2 / len(body)) if both else (0.0, 0.0)
 
-    return difference
+    return sizes
 
 
 def fit_quality(rows: DataFrame, key: str, text: str, labels: DataFrame, limit: int = 6_000,
@@ -76,14 +79,14 @@ def fit_quality(rows: DataFrame, key: str, text: str, labels: DataFrame, limit:
 
     good, bad = dictionary(1), dictionary(0)
     if not good or not bad:
-        return QualityModel(good, bad, np.array([0.0, 0.0]))
-    found = np.array([*map(size_difference(good, bad), second["text"])])
-    return QualityModel(good, bad, fit_logistic(100 * found[:, None], second["label"].to_numpy()))
+        return QualityModel(good, bad, np.zeros(3))
+    found = np.array([*map(compressed_sizes(good, bad), second["text"])])
+    return QualityModel(good, bad, fit_logistic(found, second["label"].to_numpy()))
 
 
 def score_quality(rows: DataFrame, text: str, model: QualityModel) -> DataFrame:
     """Add ``quality`` (0 to 1, higher for text like the good examples) to every row, replacing
-    such a column. NULL and empty texts get the score of equal compressed sizes."""
+    such a column. NULL and empty texts get the score of text that shrinks to nothing."""
     rows = rows.drop("quality")
     place = rows.columns.index(text)
     shared = rows.sparkSession.sparkContext.broadcast(vars(model))
@@ -91,11 +94,11 @@ def score_quality(rows: DataFrame, text: str, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = QualityModel(**shared.value)
-        difference = size_difference(model.good, model.bad)
+        sizes = compressed_sizes(model.good, model.bad)
         for batch in batches:
-            found = np.array([difference(value.as_py() or "") for value in batch.column(place)])
+            found = np.array([sizes(value.as_py() or "") for value in batch.column(place)])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(probability(100 * found.reshape(-1, 1), model.weights))],
+                [*batch.columns, pa.array(probability(found.reshape(-1, 2), model.weights))],
                 names=[*batch.schema.names, "quality"])
 
     return rows.mapInArrow(score, schema)

@@ -118,13 +118,15 @@ def word_counts(rows: DataFrame, wanted: set[str] | None = None) -> DataFrame:
 
 
 def fit_toxicity(rows: DataFrame, key: str, text: str, labels: DataFrame, limit: int = 40_000,
-                 lexicon: int = 50_000, prior: float = 20.0, least_z: float = 2.5,
-                 drift: float = 0.3) -> ToxicityModel:
+                 lexicon: int = 50_000, prior: float = 20.0,
+                 errors: float = 2.0, least_score: float = 1.5) -> ToxicityModel:
     """Learn from at most ``limit`` labelled rows; ``labels`` holds the key and 1 for toxic.
 
     Word shares for the prior come from all ``rows``, for the ``lexicon`` units that most toxic
-    texts hold. ``prior`` is the prior's weight in texts and ``least_z`` how many standard errors
-    above zero a log-odds must be to count.
+    texts hold; ``prior`` is its weight in texts. A word scores its log-odds less ``errors``
+    standard errors and counts from ``least_score`` on. Words without a score cost
+    twice what clean text gains per word, so that clean text loses on the whole, as the theory
+    asks.
     """
     train = training_rows(rows, key, text, labels, limit).cache()
     try:
@@ -138,12 +140,16 @@ def fit_toxicity(rows: DataFrame, key: str, text: str, labels: DataFrame, limit:
 
         scores = {}
         for unit, row in seen.items():
-            expected = prior * (shares.get(unit, 0) + 0.5) / (total + 1)
+            expected = 0.5 + prior * shares.get(unit, 0) / total
             a, b = row["toxic"] + expected, row["clean"] + expected
-            odds = math.log(a / (toxic + prior - a)) - math.log(b / (clean + prior - b)) \
-                if a < toxic + prior and b < clean + prior else 0.0
-            if odds > least_z * math.sqrt(1 / a + 1 / b):
-                scores[unit] = odds
+            odds = math.log(a / (toxic + prior + 1 - a)) - math.log(b / (clean + prior + 1 - b))
+            score = odds - errors * math.sqrt(1 / a + 1 / b)
+            if score >= least_score:
+                scores[unit] = score
+        words = max(train.where("label = 0").select(F.sum(F.size(F.split("text", " ")))).first()[0]
+                    or 0, 1)
+        uses = [(seen[unit]["uses"] / words, score) for unit, score in scores.items()]
+        drift = max(2 * sum(share * score for share, score in uses), 0.01)
         model = ToxicityModel(scores, drift, 1.0, 0.0, np.array([0.0, -5.0]))
         texts = train.mapInArrow(_scan(model), "label int, words int, best double, "
                                                "segments array<double>").toPandas()
@@ -154,8 +160,6 @@ def fit_toxicity(rows: DataFrame, key: str, text: str, labels: DataFrame, limit:
 
     # The scale solves sum p(s) exp(scale s) = 1 over the scores of words in clean text.
     normal = texts[texts["label"] == 0]
-    words = max(int(normal["words"].sum()), 1)
-    uses = [(seen[unit]["uses"] / words, score) for unit, score in scores.items()]
     rest = max(1 - sum(share for share, _ in uses), 0.0)
     low, high = 1e-3, 5.0
     for _ in range(50):
