@@ -15,6 +15,7 @@ from emporium.llm import (
     copies,
     leaks,
     packing,
+    paragraphs,
     quality,
     records,
     sharding,
@@ -125,3 +126,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     found = leaks.find_leaks(table(spark, folder, "documents").select("doc_id", "text"), "text",
                              table(spark, folder, "benchmark"), "item_id", "text")
     return found.select("doc_id", F.inline("leaks")).withColumnRenamed("item", "item_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each paragraph that several documents hold, and the one document that keeps it."""
+    return paragraphs.repeated_paragraphs(table(spark, folder, "documents"), "doc_id", "text")

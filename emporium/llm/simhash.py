@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.linking import Links
 from emporium.llm.storage import stored
 from emporium.operators.graph import connected_components
 
@@ -113,16 +114,7 @@ def leaf_links(values: np.ndarray, shift: int, max_bits: int) -> list[tuple[int,
     A pair that earlier links have joined adds none, so a dense group yields one link per member
     and not one per pair.
     """
-    group = np.arange(len(values))
-    links = []
-
-    def join(i: int, others: np.ndarray) -> None:
-        """Link i's group with those of its neighbours, once each."""
-        found, first = np.unique(group[others], return_index=True)
-        for other, at in zip(found, first):
-            if other != group[i]:
-                links.append((int(values[i]), int(values[others[at]])))
-                group[group == other] = group[i]
+    links = Links(len(values))
 
     def compare(rows: np.ndarray) -> None:
         for at in range(0, len(rows), COMPARE_ROWS):
@@ -131,14 +123,14 @@ def leaf_links(values: np.ndarray, shift: int, max_bits: int) -> list[tuple[int,
                 others = rows[to:to + COMPARE_ROWS]
                 close = np.bitwise_count(values[block][:, None] ^ values[others]) <= max_bits
                 for i in np.flatnonzero(close.sum(axis=1) > (to == at)):
-                    join(block[i], others[close[i]])
+                    links.join(block[i], others[close[i]])
 
     points = (values >> np.uint64(shift)).astype(np.uint32)
     radius = max_bits // 2
     tree = grow_tree(points, radius, COMPARE_ROWS, np.random.default_rng(shift))
     for _, rows in leaves(tree, points, np.arange(len(values)), radius):
         compare(rows)
-    return links
+    return [(int(values[a]), int(values[b])) for a, b in links.found]
 
 
 def neighbour_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
