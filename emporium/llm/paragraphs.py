@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,7 +89,7 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
             for at, value in enumerate(batch.column(1)):
                 hashes, starts, ends = cut_paragraphs(value.as_py())
                 if len(starts):
-                    minima = [over_paragraphs(np.minimum, mixed(hashes ^ odd), starts, ends)
+                    minima = [over_paragraphs(np.minimum, hashes * odd, starts, ends)
                               for odd in ODD[8:8 + BAND_ROWS * bands]]
                     keys = [mixed(sum(minima[BAND_ROWS * b + r] * ODD[r + 1]
                                       for r in range(BAND_ROWS)) + np.uint64(b))
@@ -114,8 +115,7 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids), pa.array(own, pa.list_(pa.int64()))], names=["id", "own"])
 
-    def verify(band: pa.Table) -> pa.Table:
-        ids, sets = band["id"].to_numpy(), [frozenset(own) for own in band["own"].to_pylist()]
+    def verify(ids: np.ndarray, sets: list[frozenset]) -> list[tuple[int, int]]:
         links = Links(len(ids))
         for row, own in enumerate(sets):
             later = row + 1 + np.flatnonzero(links.group[row + 1:] != links.group[row])
@@ -123,8 +123,24 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
                      if len(own & sets[at]) >= similarity * len(own | sets[at])]
             if alike:
                 links.join(row, np.array(alike))
-        ends = ids[np.array(links.found, np.int64).reshape(-1, 2)]
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        return [(ids[a], ids[b]) for a, b in links.found]
+
+    def verify_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Bands arrive in order; the last one of a batch may go on in the next."""
+        open_band, ids, sets = None, [], []
+        ordered = (zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        for rows in chain(ordered, [[(None, None, ())]]):
+            links = []
+            for band, paragraph, own in rows:
+                if band != open_band:
+                    links += verify(np.array(ids), sets) if len(ids) > 1 else []
+                    open_band, ids, sets = band, [], []
+                ids.append(paragraph)
+                sets.append(frozenset(own))
+            if links:
+                low, high = zip(*links)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
 
     spans = stored(texts.mapInArrow(
         cut, f"key {kind}, start int, words int, id long, bands array<long>"), "paragraphs")
@@ -139,8 +155,9 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
     sets = flag_possible(texts.select("text").mapInArrow(shingle_sets, "id long, own array<long>"),
                          key_bits(members, F.col("id")), "_open", F.col("id")).where("_open")
     sets = sets.groupBy("id").agg(F.first("own").alias("own"))
-    links = stored(members.join(sets, "id").select("band", "id", "own").groupBy(
-        "band").applyInArrow(verify, "a long, b long"), "paragraph-links")
+    links = stored(members.join(sets, "id").select("band", "id", "own").repartition(
+        "band").sortWithinPartitions("band").mapInArrow(verify_bands, "a long, b long"),
+        "paragraph-links")
     edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias(
         "token"))
     groups = connected_components(edges.select("node").distinct(), edges, "node", "token")
