@@ -34,11 +34,6 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_HOUR))
 
 
-def days_between_instants(start: str | Column, end: str | Column) -> Column:
-    """Fractional days (86,400 seconds) from ``start`` to ``end``."""
-    return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(float(MICROS_PER_DAY))
-
-
 def month_index(date: str | Column) -> Column:
     """Months since year 0 of a date, for whole-month differences."""
     d = _col(date)

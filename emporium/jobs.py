@@ -213,9 +213,8 @@ def customer_rank_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, buyers and ranked spend per country and province."""
     exports = ShopExports(spark, source_dir)
-    ranking = marts.customer_rank(_clean_customers(exports), silver.line_items(exports.orders),
-                                  RANK_AS_OF)
-    return customers.sales_by_province(ranking)
+    return customers.sales_by_province(marts.customer_measures(
+        _clean_customers(exports), silver.line_items(exports.orders), RANK_AS_OF))
 
 
 def sales_by_device(spark: SparkSession, source_dir: str) -> DataFrame:

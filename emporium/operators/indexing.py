@@ -54,10 +54,9 @@ def with_row_index(df: DataFrame, name: str = "row_index", start: int = 0) -> Da
 
 
 def range_partitions(df: DataFrame) -> int:
-    """Partitions for range-partitioning ``df``: at least the shuffle setting, and at least as
-    many as the input already has, so a large input keeps its per-task size when sorted."""
-    configured = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, df.rdd.getNumPartitions())
+    """Partitions for range-partitioning ``df``: the session's shuffle setting. Asking the plan
+    for its own count would run all the shuffles below it."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_consecutive_index(df: DataFrame, order: Sequence[Column], name: str = "row_index",

@@ -14,8 +14,9 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
@@ -55,8 +56,8 @@ def _local_scan(key: str, value: str, mark: str):
                 positions = np.arange(n)
                 start = np.maximum.accumulate(np.where(new, positions, 0))
                 seq = positions - start + 1
-                total = np.cumsum(vals)
-                csum = total - (total[start] - vals[start])
+                # Summed key by key: another key's amounts never enter, not even as rounding.
+                csum = pd.Series(vals).groupby(start).cumsum(skipna=False).to_numpy(copy=True)
                 prev = np.empty(n)
                 prev[0] = np.nan
                 prev[1:] = marks[:-1]
@@ -64,7 +65,7 @@ def _local_scan(key: str, value: str, mark: str):
                 if continues:
                     first = np.cumsum(new) == 0
                     seq[first] = positions[first] + 1 + carry[1]
-                    csum[first] = total[first] + carry[2]
+                    csum[first] += carry[2]
                     prev[0] = carry[3]
                 carry = (keys[-1], int(seq[-1]), float(csum[-1]), marks[-1])
             yield pa.RecordBatch.from_arrays(
@@ -101,13 +102,17 @@ def running_by_key(df: DataFrame, key: str, order: Sequence[str], value: str, ma
                              F.col("_emp_sum").alias("s"), F.col(mark).cast("double").alias("m")),
                     F.struct(F.col(key), F.col("_emp_seq")))
     stats = local.groupBy("_emp_part").agg(F.min(key).alias("_emp_first"), last.alias("_emp_last"))
-    later = stats.select("_emp_part", "_emp_first")
-    earlier = stats.select(F.col("_emp_part").alias("_emp_q"), "_emp_last")
-    carry = (later.join(earlier, (F.col("_emp_last.k") == F.col("_emp_first"))
-                        & (F.col("_emp_q") < F.col("_emp_part")))
-             .groupBy("_emp_part", "_emp_first").agg(
-                 F.sum("_emp_last.n").alias("_emp_cn"), F.sum("_emp_last.s").alias("_emp_cs"),
-                 F.max_by("_emp_last.m", "_emp_q").alias("_emp_cm")))
+    # Partitions that end with the same key follow each other, so running totals over them give
+    # what the next partition carries on with.
+    same_key = Window.partitionBy("_emp_last.k").orderBy("_emp_part")
+    before = stats.select("_emp_part", "_emp_first", F.struct(
+        F.col("_emp_last.k").alias("k"), F.sum("_emp_last.n").over(same_key).alias("n"),
+        F.sum("_emp_last.s").over(same_key).alias("s"), F.col("_emp_last.m").alias("m")).alias(
+        "_emp_total")).withColumn("_emp_before", F.lag("_emp_total").over(
+            Window.orderBy("_emp_part")))
+    carry = before.where(F.col("_emp_before.k") == F.col("_emp_first")).select(
+        "_emp_part", "_emp_first", F.col("_emp_before.n").alias("_emp_cn"),
+        F.col("_emp_before.s").alias("_emp_cs"), F.col("_emp_before.m").alias("_emp_cm"))
 
     joined = local.join(F.broadcast(carry), "_emp_part", "left")
     carried = F.col("_emp_first").isNotNull() & (F.col(key) == F.col("_emp_first"))

@@ -71,23 +71,30 @@ def customer_line_measures(lines: DataFrame) -> DataFrame:
     )
 
 
-def customer_rank(customers: DataFrame, lines: DataFrame,
-                  as_of: dt.date | str | None = None) -> DataFrame:
-    """Every clean customer with line-weighted success measures and a dense spend rank.
+def customer_measures(customers: DataFrame, lines: DataFrame,
+                      as_of: dt.date | str | None = None) -> DataFrame:
+    """Every clean customer with line-weighted success measures.
 
     ``customers`` must hold one row per ``customer_id`` (as :func:`clean_customers` gives).
     Customers without any line get 0 orders and 0.0 spend; lifetime runs from the join date to
-    ``as_of`` (today when None). Ranks are dense, highest spend first, NULL last.
+    ``as_of`` (today when None).
     """
     measures = customer_line_measures(lines)
-    joined = customers.join(measures, "customer_id", "left").withColumns({
+    return customers.join(measures, "customer_id", "left").withColumns({
         "total_orders": F.coalesce(F.col("total_orders"), F.lit(0).cast("bigint")),
         "total_spent": F.when(F.col("_has_lines").isNull(), F.lit(0.0)).otherwise(
             F.col("total_spent")),
         "customer_lifetime_days": F.datediff(_as_of(as_of), F.col("first_join_date")),
     })
-    ranked = dense_rank_by(joined, "total_spent", "customer_rank_by_revenue")
-    return ranked.select(*CUSTOMER_RANK_COLUMNS)
+
+
+def customer_rank(customers: DataFrame, lines: DataFrame,
+                  as_of: dt.date | str | None = None) -> DataFrame:
+    """:func:`customer_measures` with a dense spend rank, highest first, NULL last."""
+    measures = customer_measures(customers, lines, as_of).select(
+        *(name for name in CUSTOMER_RANK_COLUMNS if name != "customer_rank_by_revenue"))
+    return dense_rank_by(measures, "total_spent", "customer_rank_by_revenue").select(
+        *CUSTOMER_RANK_COLUMNS)
 
 
 def product_sales(products: DataFrame, lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ estimators aggregate gradients and statistics across partitions."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -98,7 +99,7 @@ def payment_failure_model(raw_orders: DataFrame, customers: DataFrame,
 def buyer_features(raw_orders: DataFrame, category_lines: DataFrame,
                    as_of: dt.date | str) -> DataFrame:
     """Per buyer: spend, orders, recency, mean basket size and category shares of units."""
-    orders = distinct_orders(raw_orders).where(is_success()).withColumns({
+    orders = distinct_orders(raw_orders.where(is_success())).withColumns({
         "created_ts": parse_instant("created_at"),
         "_lines": F.size(parse_basket("product_metadata")),
         "_amount": to_number("total_amount"),
@@ -136,8 +137,11 @@ def customer_kmeans_segments(features: DataFrame, k: int = 5, seed: int = 7) ->
 
 def product_recommendations(lines: DataFrame, k: int = 10, rank: int = 16,
                             seed: int = 7) -> DataFrame:
-    """``k`` products per buyer from implicit feedback (units bought), by alternating least
-    squares; position 1 is the highest predicted preference."""
+    """``k`` products per buyer that it has not bought, from implicit feedback (units bought), by
+    alternating least squares; position 1 is the highest predicted preference.
+
+    Buyers are scored in groups by how many products they have bought, each with as many
+    candidates as leave ``k`` after those are taken out."""
     feedback = lines.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()
                            ).groupBy("customer_id", "product_id").agg(
         F.sum(F.greatest(F.coalesce("quantity", F.lit(1)), F.lit(1))).cast("float").alias(
@@ -146,11 +150,20 @@ def product_recommendations(lines: DataFrame, k: int = 10, rank: int = 16,
               rank=rank, maxIter=10, regParam=0.05, alpha=10.0, seed=seed,
               coldStartStrategy="drop")
     model = als.fit(feedback)
-    recs = model.recommendForAllUsers(k).select(
-        "customer_id", F.posexplode("recommendations").alias("_pos", "r"))
-    return recs.select("customer_id", (F.col("_pos") + 1).cast("int").alias("position"),
-                       F.col("r.product_id").alias("product_id"),
-                       F.col("r.rating").cast("double").alias("score"))
+    bought = materialize(feedback.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n")))
+    most, low, parts = bought.agg(F.max("n")).first()[0] or 0, 0, []
+    while low < most or not parts:
+        high = max(16, 8 * low)
+        buyers = bought.where((F.col("n") > low) & (F.col("n") <= high)).select("customer_id")
+        parts.append(model.recommendForUserSubset(buyers, k + min(high, most)))
+        low = high
+    candidates = reduce(DataFrame.unionByName, parts).select(
+        "customer_id", F.inline("recommendations"))
+    new = candidates.join(feedback, ["customer_id", "product_id"], "left_anti")
+    best = Window.partitionBy("customer_id").orderBy(F.desc("rating"), "product_id")
+    return new.withColumn("position", F.row_number().over(best)).where(
+        F.col("position") <= k).select("customer_id", "position", "product_id",
+                                       F.col("rating").cast("double").alias("score"))
 
 
 WEEK_MICROS = 7 * MICROS_PER_DAY
@@ -158,38 +171,41 @@ WEEK_MICROS = 7 * MICROS_PER_DAY
 _MONDAY_OFFSET_DAYS = 4
 
 
-def weekly_demand_forecast(lines: DataFrame, history_weeks: int = 26,
+def weekly_demand_forecast(lines: DataFrame, half_life_weeks: float = 13.0,
                            horizon: int = 4) -> DataFrame:
-    """Units per product for the ``horizon`` weeks after the last week with sales.
+    """Units of every product ever sold for the ``horizon`` weeks after the last week with sales.
 
-    A least-squares line is fitted to each product's last ``history_weeks`` weekly units,
-    weeks without sales counting as 0. The sums the fit needs come from one aggregate over
-    the sale weeks only; the zero weeks enter through closed-form sums over the window, so no
-    product's series is ever densified or gathered.
+    A least-squares line is fitted to each product's whole weekly history, weeks without sales
+    counting as 0; a week's weight halves every ``half_life_weeks``, so recent weeks lead. The
+    sums the fit needs come from one aggregate over the sale weeks only; the zero weeks enter
+    through sums over the calendar, so no product's series is ever densified or gathered.
     """
     week = F.floor((F.unix_date(utc_date("created_at")) - F.lit(_MONDAY_OFFSET_DAYS)) / 7)
     weekly = lines.where(F.col("product_id").isNotNull()).groupBy(
         "product_id", week.cast("long").alias("week")).agg(
         F.sum(F.coalesce("quantity", F.lit(0))).cast("double").alias("units"))
-    last_week = weekly.agg(F.max("week")).first()[0]
+    first_week, last_week = weekly.agg(F.min("week"), F.max("week")).first()
     if last_week is None:
         return weekly.sparkSession.createDataFrame(
             [], "product_id int, week_start date, forecast_units double")
-    first_week = last_week - history_weeks + 1
-    recent = weekly.where(F.col("week") >= first_week).withColumn(
-        "x", (F.col("week") - F.lit(first_week)).cast("double"))
-    n = float(history_weeks)
-    sum_x = n * (n - 1) / 2
-    sum_xx = (n - 1) * n * (2 * n - 1) / 6
-    fit = recent.groupBy("product_id").agg(
-        F.sum("units").alias("sy"), F.sum(F.col("x") * F.col("units")).alias("sxy"))
-    fit = fit.withColumn("slope", (F.lit(n) * F.col("sxy") - F.lit(sum_x) * F.col("sy"))
-                         / F.lit(n * sum_xx - sum_x * sum_x))
-    fit = fit.withColumn("intercept", (F.col("sy") - F.col("slope") * F.lit(sum_x)) / F.lit(n))
+    decay = 0.5 ** (1 / half_life_weeks)
+    weights = [(age, decay ** age) for age in range(last_week - first_week + 1)]
+    w, wa, waa = (sum(weight * age ** k for age, weight in weights) for k in (0, 1, 2))
+    spread = w * waa - wa * wa
+    # A line without a valid time belongs to no week but its product still gets a forecast.
+    age = F.coalesce(F.lit(last_week) - F.col("week"), F.lit(len(weights)))
+    weight = F.pow(F.lit(decay), age)
+    fit = weekly.groupBy("product_id").agg(
+        F.sum(weight * F.col("units")).alias("wy"),
+        F.sum(weight * age * F.col("units")).alias("way"))
+    slope = (F.lit(w) * F.col("way") - F.lit(wa) * F.col("wy")) / F.lit(
+        spread) if spread > 0 else F.lit(0.0)
+    fit = fit.withColumn("slope", slope).withColumn(
+        "level", (F.col("wy") - F.col("slope") * F.lit(wa)) / F.lit(w))
     ahead = fit.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     return ahead.select(
         "product_id",
         F.date_from_unix_date(((F.lit(last_week) + F.col("h")) * 7 + _MONDAY_OFFSET_DAYS).cast(
             "int")).alias("week_start"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (
-            F.lit(n - 1) + F.col("h"))).alias("forecast_units"))
+        F.greatest(F.lit(0.0), F.col("level") - F.col("slope") * F.col("h")).alias(
+            "forecast_units"))

@@ -41,8 +41,9 @@ def typed_orders(raw_orders: DataFrame) -> DataFrame:
 
 
 def successful_orders(raw_orders: DataFrame) -> DataFrame:
-    """Distinct orders whose payment status is exactly 'Success'."""
-    return typed_orders(raw_orders).where(F.col("ok"))
+    """Distinct orders whose payment status is exactly 'Success'. Copies share their status, so
+    the filter comes first, where it reaches the scan."""
+    return typed_orders(raw_orders.where(is_success()))
 
 
 def daily_sales(raw_orders: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def shipping_window_stats(raw_orders: DataFrame) -> DataFrame:
 def _valid_coordinate(column: str) -> Column:
     """A coordinate as a finite number of degrees, else NULL."""
     value = to_number(column)
-    return F.when(~F.isnan(value) & (F.abs(value) <= 360.0), value)
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def delivery_grid_density(raw_orders: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def catalogue_lines(raw_orders: DataFrame, raw_products: DataFrame) -> DataFrame
     """Lines of successful distinct orders whose product id is in the catalogue."""
     ids = raw_products.select(F.col("id").alias("product_id")).where(
         F.col("product_id").isNotNull())
-    lines = distinct_order_lines(raw_orders).where(is_success())
+    lines = distinct_order_lines(raw_orders.where(is_success()))
     return lines.join(ids, lines["product_id"] == ids["product_id"], "left_semi")
 
 
@@ -136,7 +136,7 @@ def baskets(raw_orders: DataFrame) -> DataFrame:
 
     The set is built from the order's own basket text, so no rows are gathered by a shuffle.
     """
-    orders = distinct_orders(raw_orders).where(is_success())
+    orders = distinct_orders(raw_orders.where(is_success()))
     ids = F.array_distinct(F.filter(
         F.transform(parse_basket("product_metadata"), lambda x: x.product_id.try_cast("int")),
         lambda x: x.isNotNull()))

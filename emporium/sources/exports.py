@@ -8,6 +8,7 @@ Spark prune columns and push filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
@@ -51,16 +52,19 @@ def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "
                 options: dict[str, str] | None = None) -> DataFrame:
     """Read one export with its declared columns.
 
-    ``fmt="csv"`` reads comma-separated text with a header row and Spark's default CSV rules
-    (empty fields become NULL, the text ``NA`` stays text); ``options`` pass straight to the
-    reader, for example ``{"escape": '"'}`` for doubled quotes.
+    ``fmt="csv"`` reads comma-separated text by the names in its header row, whatever the column
+    order, with Spark's default CSV rules (empty fields become NULL, the text ``NA`` stays text);
+    a missing column raises ValueError. ``options`` pass straight to the reader, for example
+    ``{"escape": '"'}`` for doubled quotes.
     """
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("sep", ",")
-    if options:
-        reader = reader.options(**options)
-    return reader.format(fmt).load(path).select(*schema.fieldNames())
+    options = options or {}
+    if fmt != "csv":
+        return spark.read.schema(schema).options(**options).format(fmt).load(path).select(
+            *schema.fieldNames())
+    rows = spark.read.options(header=True, sep=",", inferSchema=False).options(**options).csv(path)
+    if missing := set(schema.fieldNames()) - set(rows.columns):
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields))
 
 
 class ShopExports:

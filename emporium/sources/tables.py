@@ -20,11 +20,14 @@ class SchemaConflictError(ValueError):
 
 
 def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
-    """Schema of the table stored at ``path``, or None when there is none yet."""
+    """Schema of the table stored at ``path``, or None when the path does not exist. A path that
+    exists but holds no readable table raises the error, so its loss is not taken for a start."""
     try:
         return spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def merge_schema(df: DataFrame, target: StructType | None) -> DataFrame:
@@ -54,13 +57,15 @@ def merge_schema(df: DataFrame, target: StructType | None) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", merge: bool = True,
-                partition_by: list[str] | None = None) -> DataFrame:
+                partition_by: list[str] | None = None,
+                options: dict[str, str] | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df``; with ``merge`` keep its earlier columns.
 
+    ``options`` pass straight to the writer.
     Returns the shaped DataFrame that was written.
     """
     shaped = merge_schema(df, existing_schema(df.sparkSession, path, fmt) if merge else None)
-    writer = shaped.write.mode("overwrite").format(fmt)
+    writer = shaped.write.mode("overwrite").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

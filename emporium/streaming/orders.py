@@ -63,11 +63,6 @@ def read_batches(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def stream_lines(orders: DataFrame) -> DataFrame:
-    """Order lines of a stream of order rows, without surrogate keys."""
-    return line_items(orders)
-
-
 def start_order_lines(spark: SparkSession, landing: str, lines_table: str,
                       quarantine_table: str, checkpoint: str, fmt: str = "parquet",
                       max_files_per_trigger: int | None = None,
@@ -115,7 +110,7 @@ def start_customer_spend(spark: SparkSession, landing: str, table: str, checkpoi
                          fmt: str = "parquet", max_files_per_trigger: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Running successful line count and line-weighted spend per customer id."""
-    lines = stream_lines(order_stream(spark, landing, fmt, max_files_per_trigger))
+    lines = line_items(order_stream(spark, landing, fmt, max_files_per_trigger))
     totals = lines.where(is_success()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").alias("total_spent"))
     return _start_totals(totals, table, checkpoint, available_now)
@@ -125,7 +120,7 @@ def start_product_sales(spark: SparkSession, landing: str, table: str, checkpoin
                         fmt: str = "parquet", max_files_per_trigger: int | None = None,
                         available_now: bool = True) -> StreamingQuery:
     """Running units, line-weighted revenue and line count per product id."""
-    lines = stream_lines(order_stream(spark, landing, fmt, max_files_per_trigger))
+    lines = line_items(order_stream(spark, landing, fmt, max_files_per_trigger))
     totals = lines.where(is_success() & F.col("product_id").isNotNull()).groupBy(
         "product_id").agg(
         F.sum("quantity").alias("total_quantity_sold"),
@@ -162,17 +157,12 @@ def passed_events(spark: SparkSession, table: str) -> DataFrame:
 
 def start_daily_revenue(spark: SparkSession, landing: str, table: str, checkpoint: str,
                         fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                        available_now: bool = True,
-                        max_lateness: str | None = None) -> StreamingQuery:
+                        available_now: bool = True) -> StreamingQuery:
     """Per UTC day of the event: successful orders and revenue, revised as late rows land.
 
-    Re-sent copies are dropped first. ``max_lateness`` (for example ``"30 days"``) bounds the
-    state with a watermark; rows later than that would be dropped, so the default keeps all
-    state.
+    Re-sent copies are dropped first, however late they come, so the state keeps every event.
     """
     events = _event_key(order_stream(spark, landing, fmt, max_files_per_trigger))
-    if max_lateness:
-        events = events.withWatermark("_event_ts", max_lateness)
     fresh = events.dropDuplicates(["booking_id", "_event_ts"])
     ok: Column = is_success()
     daily = fresh.groupBy(utc_date("_event_ts").alias("order_date")).agg(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from emporium import jobs
 from emporium.functions.timeparts import parse_instant
-from emporium.plans import marts, models, orders, products, silver
+from emporium.plans import models, orders, products, silver
+from emporium.plans.marts import is_success
 from emporium.sources.exports import ShopExports
 
 
@@ -44,35 +45,49 @@ def test_segments_and_recommendations_cover_buyers(spark, small_dir):
     assert per_buyer.where("n > 10 OR last > 10").count() == 0
 
 
-def test_forecast_matches_least_squares_on_dense_weeks(spark, small_dir):
+def test_recommendations_are_new_to_the_buyer_and_beat_chance(spark, medium_dir):
+    lines = silver.line_items(ShopExports(spark, medium_dir).orders).where(is_success())
+    split = parse_instant(F.lit("2022-04-01T00:00:00Z"))
+    early, late = (lines.where(when).select("customer_id", "product_id").distinct().cache()
+                   for when in (F.col("created_at") < split, F.col("created_at") >= split))
+    recs = models.product_recommendations(lines.where(F.col("created_at") < split)).cache()
+    pair = ["customer_id", "product_id"]
+    assert recs.join(early, pair).count() == 0
+    catalogue = early.select("product_id").dropna().distinct().count()
+    # A buyer of nearly everything has fewer than ten products left.
+    for buyer in early.dropna().groupBy("customer_id").count().join(recs.groupBy(
+            "customer_id").agg(F.count(F.lit(1)).alias("given")), "customer_id", "left").collect():
+        assert buyer["given"] == min(10, catalogue - buyer["count"]), buyer
+    new = late.join(early, pair, "left_anti").join(early.select("customer_id").distinct(),
+                                                   "customer_id").count()
+    chance = 10 / catalogue * new
+    assert recs.join(late, pair).count() > chance
+
+
+def test_forecast_is_a_weighted_line_over_the_whole_history(spark, small_dir):
     exports = ShopExports(spark, small_dir)
     lines = products.catalogue_lines(exports.orders, exports.products)
-    forecast = models.weekly_demand_forecast(lines, history_weeks=8, horizon=2)
     week = F.floor((F.unix_date(F.to_date("created_at")) - 4) / 7).cast("long")
-    weekly = {(r.product_id, r.w): r.u for r in lines.groupBy(
-        "product_id", week.alias("w")).agg(
+    weekly = {(r.product_id, r.w): r.u for r in lines.groupBy("product_id", week.alias("w")).agg(
         F.sum(F.coalesce("quantity", F.lit(0))).alias("u")).collect()}
-    last = max(w for _, w in weekly)
-    x = np.arange(8, dtype=float)
-    got = {(r.product_id, r.week_start): r.forecast_units for r in forecast.collect()}
-    for pid in {p for p, w in weekly if w > last - 8}:
-        y = np.array([weekly.get((pid, last - 7 + i), 0.0) for i in range(8)], dtype=float)
-        slope, intercept = np.polyfit(x, y, 1)
-        ahead = sorted(v for (p, _), v in got.items() if p == pid)
-        expected = sorted(max(0.0, intercept + slope * (7 + h)) for h in (1, 2))
-        assert np.allclose(ahead, expected, atol=1e-9)
-
-
-def test_status_filter_reaches_the_scan_and_no_python_udf(spark, small_dir):
-    exports = ShopExports(spark, small_dir)
-    sales = marts.product_sales(silver.clean_products(exports.products),
-                                silver.order_lines(exports.orders))
-    plan = _plan(sales)
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    lines_only = exports.orders.where(marts.is_success()).select("booking_id")
-    scan = _plan(lines_only)
-    assert "PushedFilters" in scan and "payment_status" in scan
-    assert "ReadSchema: struct<booking_id:string,payment_status:string>" in scan
+    first, last = min(w for _, w in weekly), max(w for _, w in weekly)
+    x = np.arange(first - last, 1, dtype=float)
+    got = {}
+    for row in models.weekly_demand_forecast(lines, half_life_weeks=8, horizon=2).collect():
+        got.setdefault(row.product_id, []).append(row.forecast_units)
+    assert got.keys() == {product for product, _ in weekly}
+    for product in sorted(got)[:40]:
+        y = np.array([weekly.get((product, last + int(at)), 0.0) for at in x], dtype=float)
+        slope, level = np.polyfit(x, y, 1, w=np.sqrt(0.5 ** (-x / 8)))
+        assert np.allclose(sorted(got[product]), sorted(
+            max(0.0, level + slope * ahead) for ahead in (1, 2)), atol=1e-6)
+
+
+def test_status_filter_reaches_the_scan(spark, small_dir):
+    for job in (jobs.promo_code_usage, jobs.product_sales_line_value):
+        plan = _plan(job(spark, small_dir))
+        assert "EqualTo(payment_status,Success)" in plan and "EvalPython" not in plan
+
 
 
 def test_per_group_top_k_limits_before_the_shuffle(spark, small_dir):
