@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 # Words remembered per worker; beyond it the memory starts afresh.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 500_000
 LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
 # A Latin word up to any ASCII character but a letter or an apostrophe, any other word, or white
 # space as byte-level tokenizers group it; each with its leading space. Tokenizers always split
