@@ -14,7 +14,7 @@ from emporium.plans import (bronze, checks, customers, marts, models, orders, pr
                             silver)
 from emporium.session import database_name, output_root
 from emporium.sources.exports import ShopExports
-from emporium.sources.tables import save_layer
+from emporium.sources.tables import save_layer, write_table
 
 # Dates the reports are pinned to, so that their results do not move with the clock.
 RANK_AS_OF = "2026-02-26"
@@ -74,12 +74,6 @@ def order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Gold ---------------------------------------------------------------------------------------
 
-def _stored_lines(spark: SparkSession, exports: ShopExports, job: str) -> DataFrame:
-    """Order lines written once for a job, so their keys are fixed for every later read."""
-    path = refresh.table_path(_job_root(spark, job), "silver_transactions")
-    return save_layer(silver.order_lines(exports.orders), path, merge=False)
-
-
 def customer_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and publish the gold customer ranking (as of the pinned rank date)."""
     exports = ShopExports(spark, source_dir)
@@ -429,15 +423,19 @@ def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split order lines into valid lines and a quarantine table of failing lines."""
+    """Split order lines into valid lines and a quarantine table of failing lines.
+
+    All lines are written once, in one folder per outcome; the quarantine is copied from its folder.
+    """
     exports = ShopExports(spark, source_dir)
     root = _job_root(spark, "validated_order_lines")
-    lines = _stored_lines(spark, exports, "validated_order_lines")
-    checked = save_layer(checks.checked_lines(lines, exports.customers, exports.products),
-                         f"{root}/checked/order_lines", merge=False)
-    save_layer(checks.quarantined_lines(checked), f"{root}/quarantine/order_lines", merge=False)
-    return save_layer(checks.valid_lines(checked), f"{root}/silver/valid_order_lines",
-                      merge=False)
+    checked = checks.checked_lines(silver.order_lines(exports.orders), exports.customers,
+                                   exports.products)
+    path = f"{root}/silver/checked_order_lines"
+    write_table(checked, path, merge=False, partition_by=["outcome"])
+    stored = spark.read.schema(checked.schema).parquet(path)
+    save_layer(checks.quarantined_lines(stored), f"{root}/quarantine/order_lines", merge=False)
+    return checks.valid_lines(stored)
 
 
 # Learned reports ----------------------------------------------------------------------------

@@ -10,6 +10,8 @@ from emporium.plans.silver import (CLEAN_PRODUCTS_SQL, LINE_COLUMNS, ORDER_LINES
                                     orders_without_lines)
 from emporium.sources.exports import CUSTOMER_COLUMNS, ORDER_COLUMNS, PRODUCT_COLUMNS
 
+VALID, FAILED = "valid", "failed"
+
 # Order-line fields that must be present after cleaning (all but the key, the status and
 # the promo code, which may legitimately be missing).
 REQUIRED_LINE_FIELDS = [
@@ -120,21 +122,24 @@ def _line_failures() -> list[tuple[str, F.Column]]:
 
 def checked_lines(lines: DataFrame, raw_customers: DataFrame,
                   raw_products: DataFrame) -> DataFrame:
-    """Every line with ``failed_checks``: the names of the checks it fails (empty if none)."""
+    """Every line with ``failed_checks``, the names of the checks it fails (empty if none), and
+    ``outcome``, ``valid`` or ``failed``, to store the lines by."""
     flagged = _known(lines, raw_customers, raw_products)
     names = F.filter(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
                                for name, cond in _line_failures()]), lambda x: x.isNotNull())
-    return flagged.withColumn("failed_checks", names).select(*LINE_COLUMNS, "failed_checks")
+    return flagged.withColumn("failed_checks", names).select(
+        *LINE_COLUMNS, "failed_checks",
+        F.when(F.size("failed_checks") == 0, VALID).otherwise(FAILED).alias("outcome"))
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:
     """Lines passing every check, with the order-line columns."""
-    return checked.where(F.size("failed_checks") == 0).select(*LINE_COLUMNS)
+    return checked.where(F.col("outcome") == VALID).select(*LINE_COLUMNS)
 
 
 def quarantined_lines(checked: DataFrame) -> DataFrame:
     """Lines failing at least one check, with the failed check names."""
-    return checked.where(F.size("failed_checks") > 0)
+    return checked.where(F.col("outcome") == FAILED).drop("outcome")
 
 
 def quality_summary(raw_customers: DataFrame, raw_products: DataFrame, raw_orders: DataFrame,

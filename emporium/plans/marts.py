@@ -71,6 +71,15 @@ def customer_line_measures(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_line_measures(customers: DataFrame, measures: DataFrame) -> DataFrame:
+    """Customers with their :func:`customer_line_measures`, 0 orders and 0.0 spend without any."""
+    return customers.join(measures, "customer_id", "left").withColumns({
+        "total_orders": F.coalesce(F.col("total_orders"), F.lit(0).cast("bigint")),
+        "total_spent": F.when(F.col("_has_lines").isNull(), F.lit(0.0)).otherwise(
+            F.col("total_spent")),
+    }).drop("_has_lines")
+
+
 def customer_measures(customers: DataFrame, lines: DataFrame,
                       as_of: dt.date | str | None = None) -> DataFrame:
     """Every clean customer with line-weighted success measures.
@@ -79,13 +88,8 @@ def customer_measures(customers: DataFrame, lines: DataFrame,
     Customers without any line get 0 orders and 0.0 spend; lifetime runs from the join date to
     ``as_of`` (today when None).
     """
-    measures = customer_line_measures(lines)
-    return customers.join(measures, "customer_id", "left").withColumns({
-        "total_orders": F.coalesce(F.col("total_orders"), F.lit(0).cast("bigint")),
-        "total_spent": F.when(F.col("_has_lines").isNull(), F.lit(0.0)).otherwise(
-            F.col("total_spent")),
-        "customer_lifetime_days": F.datediff(_as_of(as_of), F.col("first_join_date")),
-    })
+    return with_line_measures(customers, customer_line_measures(lines)).withColumn(
+        "customer_lifetime_days", F.datediff(_as_of(as_of), F.col("first_join_date")))
 
 
 def customer_rank(customers: DataFrame, lines: DataFrame,

@@ -54,14 +54,16 @@ def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "
 
     ``fmt="csv"`` reads comma-separated text by the names in its header row, whatever the column
     order, with Spark's default CSV rules (empty fields become NULL, the text ``NA`` stays text);
-    a missing column raises ValueError. ``options`` pass straight to the reader, for example
+    a missing column raises ValueError, and so does Spark for a file whose header differs from that
+    of the others. ``options`` pass straight to the reader, for example
     ``{"escape": '"'}`` for doubled quotes.
     """
     options = options or {}
     if fmt != "csv":
         return spark.read.schema(schema).options(**options).format(fmt).load(path).select(
             *schema.fieldNames())
-    rows = spark.read.options(header=True, sep=",", inferSchema=False).options(**options).csv(path)
+    rows = spark.read.options(header=True, sep=",", inferSchema=False, enforceSchema=False).options(
+        **options).csv(path)
     if missing := set(schema.fieldNames()) - set(rows.columns):
         raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
     return rows.select(*(F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields))

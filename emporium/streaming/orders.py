@@ -4,7 +4,7 @@ Every job reads the landing folder as a file stream with the declared export sch
 its progress in a checkpoint folder, so a restart resumes where the last committed batch ended.
 Sinks are written per micro-batch into ``<table>/batch_id=<n>``, replacing that folder: a batch
 replayed after a failure overwrites its own output instead of adding to it, so rows are
-neither lost nor repeated.
+neither lost nor repeated. Running totals are merged as they grow (see :func:`write_totals`).
 
 Stateful jobs (running totals, deduplication, daily revenue) keep their state in Spark's state
 store, which lives in the checkpoint folder; on a cluster set
@@ -25,7 +25,9 @@ from emporium.functions.casting import to_number
 from emporium.functions.timeparts import parse_instant, utc_date
 from emporium.operators.dedup import keep_latest_per_key
 from emporium.operators.indexing import with_row_index
-from emporium.plans.marts import is_success
+from emporium.operators.ranking import dense_rank_by
+from emporium.plans.bookings import newest_copy
+from emporium.plans.marts import customer_line_measures, is_success, with_line_measures
 from emporium.plans.silver import LINE_COLUMNS, expand_baskets, line_items, orders_without_lines
 from emporium.sources.exports import ORDER_SCHEMA
 
@@ -33,6 +35,9 @@ from emporium.sources.exports import ORDER_SCHEMA
 # across batches for up to 2^40 order rows per batch and 2^23 batches.
 BATCH_KEY_SHIFT = 40
 
+# Batches of running totals stored one by one before they are merged into one table.
+MERGE_EVERY = 16
+
 
 def order_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -41,7 +46,9 @@ def order_stream(spark: SparkSession, landing: str, fmt: str = "parquet",
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        # A file whose header differs from the declared columns is an error; without this its
+        # values would be taken by position.
+        reader = reader.option("header", "true").option("enforceSchema", "false")
     return reader.load(landing)
 
 
@@ -92,18 +99,63 @@ def stored_order_lines(spark: SparkSession, lines_table: str) -> DataFrame:
     return read_batches(spark, lines_table).select(*LINE_COLUMNS)
 
 
-def _start_totals(stream: DataFrame, table: str, checkpoint: str,
+def write_totals(batch: DataFrame, table: str, batch_id: int, keys: list[str],
+                 merge_every: int = MERGE_EVERY) -> None:
+    """Store one batch of changed totals; the table never holds more than ``merge_every + 2`` parts.
+
+    Batches take turns in a fixed set of parts. Before the first of them is used again, the
+    latest row of every key goes into one of two merged parts, so a part is only replaced once
+    its rows are held elsewhere, and a batch replayed after a stop finds all it needs.
+    """
+    rows = batch.withColumn("written_by", F.lit(batch_id).cast("long"))
+    turn, place = divmod(batch_id, merge_every)
+    part = f"recent-{place}"
+    if turn and not place:
+        part = f"merged-{turn % 2}"
+        earlier = batch.sparkSession.read.parquet(table).where(F.col("part") != part)
+        rows = keep_latest_per_key(earlier.select(*rows.columns).unionByName(rows), keys,
+                                   "written_by")
+    rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/part={part}")
+
+
+def _start_totals(stream: DataFrame, table: str, checkpoint: str, keys: list[str],
                   available_now: bool) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, table, batch_id)
+        write_totals(batch, table, batch_id, keys)
 
     return _start(stream, checkpoint, handle, mode="update", available_now=available_now)
 
 
 def current_totals(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """Latest totals per key from an update-mode sink (the row of the highest batch)."""
-    rows = read_batches(spark, table)
-    return keep_latest_per_key(rows, keys, "batch_id").drop("batch_id")
+    rows = spark.read.parquet(table).drop("part")
+    return keep_latest_per_key(rows, keys, "written_by").drop("written_by")
+
+
+def start_customer_rank(spark: SparkSession, landing: str, customers: DataFrame, table: str,
+                        ranking: str, checkpoint: str, fmt: str = "parquet",
+                        max_files_per_trigger: int | None = None,
+                        available_now: bool = True) -> StreamingQuery:
+    """Keep the line-weighted ranking of ``customers`` (clean, one row per id) up to date.
+
+    Each batch adds its changed customers to the running measures in ``table`` and writes the
+    new ranking to one of two folders under ``ranking``, leaving the one before readable.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_totals(batch, table, batch_id, ["customer_id"])
+        measures = current_totals(spark, table, ["customer_id"])
+        ranked = dense_rank_by(with_line_measures(customers.select("customer_id"), measures),
+                               "total_spent", "customer_rank_by_revenue")
+        ranked.write.mode("overwrite").parquet(f"{ranking}/{'ab'[batch_id % 2]}")
+
+    lines = line_items(order_stream(spark, landing, fmt, max_files_per_trigger))
+    return _start(customer_line_measures(lines), checkpoint, handle, mode="update",
+                  available_now=available_now)
+
+
+def current_ranking(spark: SparkSession, ranking: str) -> DataFrame:
+    """The ranking as of the last finished batch."""
+    return spark.read.parquet(f"{ranking}/{newest_copy(spark, ranking)}")
 
 
 def start_customer_spend(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -113,7 +165,7 @@ def start_customer_spend(spark: SparkSession, landing: str, table: str, checkpoi
     lines = line_items(order_stream(spark, landing, fmt, max_files_per_trigger))
     totals = lines.where(is_success()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_orders"), F.sum("total_amount").alias("total_spent"))
-    return _start_totals(totals, table, checkpoint, available_now)
+    return _start_totals(totals, table, checkpoint, ["customer_id"], available_now)
 
 
 def start_product_sales(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -126,7 +178,7 @@ def start_product_sales(spark: SparkSession, landing: str, table: str, checkpoin
         F.sum("quantity").alias("total_quantity_sold"),
         F.sum("total_amount").alias("total_revenue"),
         F.count(F.lit(1)).alias("total_orders"))
-    return _start_totals(totals, table, checkpoint, available_now)
+    return _start_totals(totals, table, checkpoint, ["product_id"], available_now)
 
 
 def _event_key(orders: DataFrame) -> DataFrame:
@@ -168,4 +220,4 @@ def start_daily_revenue(spark: SparkSession, landing: str, table: str, checkpoin
     daily = fresh.groupBy(utc_date("_event_ts").alias("order_date")).agg(
         F.count(F.when(ok, F.lit(1))).alias("orders"),
         F.coalesce(F.sum(F.when(ok, to_number("total_amount"))), F.lit(0.0)).alias("revenue"))
-    return _start_totals(daily, table, checkpoint, available_now)
+    return _start_totals(daily, table, checkpoint, ["order_date"], available_now)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from emporium.plans import checks, marts, orders, refresh, silver
 from emporium.sources.exports import ShopExports
 from emporium.sources.tables import read_table
 from emporium.streaming import orders as streams
+from tests.compare import differences
 
 
 def test_full_refresh_twice_gives_same_tables(spark, odd_dir, tmp_path):
@@ -151,3 +154,41 @@ def test_full_refresh_from_csv_exports_matches_parquet(spark, odd_dir, tmp_path)
                                         "emporium_parquet_test", "2026-02-26")
     assert {r.table_name: r.row_count for r in from_csv.collect()} == {
         r.table_name: r.row_count for r in from_parquet.collect()}
+
+
+def test_running_totals_stay_whole_in_a_bounded_number_of_parts(spark, tmp_path):
+    table, latest = str(tmp_path / "totals"), {}
+    for batch_id in range(9):
+        changed = {key: 10 * batch_id + key for key in (batch_id, batch_id + 1, 0)}
+        latest |= changed
+        batch = spark.createDataFrame(list(changed.items()), "k int, total int")
+        # A batch that stopped after its write is written again.
+        for _ in range(2 if batch_id % 3 == 0 else 1):
+            streams.write_totals(batch, table, batch_id, ["k"], merge_every=3)
+        got = streams.current_totals(spark, table, ["k"]).collect()
+        assert len(got) == len(latest) and dict(map(tuple, got)) == latest
+    assert len(list((tmp_path / "totals").glob("part=*"))) <= 5
+
+
+def test_ranking_stream_equals_the_batch_ranking(spark, odd_dir, tmp_path):
+    exports = ShopExports(spark, odd_dir)
+    customers = silver.clean_customers(exports.customers)
+    for parts in ([0], [1, 2]):
+        _land(spark, odd_dir, str(tmp_path / "landing"), parts)
+        streams.start_customer_rank(
+            spark, str(tmp_path / "landing"), customers, str(tmp_path / "measures"),
+            str(tmp_path / "ranking"), str(tmp_path / "cp"),
+            max_files_per_trigger=1).awaitTermination()
+    got = streams.current_ranking(spark, str(tmp_path / "ranking"))
+    expected = marts.customer_rank(customers, silver.line_items(exports.orders)).select(got.columns)
+    assert "customer_rank_by_revenue" in got.columns
+    assert not differences(got.collect(), expected.collect())
+
+
+def test_csv_stream_refuses_a_file_with_its_columns_in_another_order(spark, odd_dir, tmp_path):
+    orders = ShopExports(spark, odd_dir).orders
+    orders.select(*reversed(orders.columns)).write.option("header", True).csv(
+        str(tmp_path / "landing"))
+    with pytest.raises(StreamingQueryException):
+        streams.start_order_dedup(spark, str(tmp_path / "landing"), str(tmp_path / "out"),
+                                  str(tmp_path / "cp"), fmt="csv").awaitTermination()
