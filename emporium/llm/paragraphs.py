@@ -54,8 +54,10 @@ def cut_paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return codes[:0], np.zeros(0, np.int64), np.zeros(0, np.int64)
     hashes = mixed(sum(codes[k:k + n] * ODD[k + 1] for k in range(SHINGLE)))
     edge = np.full(REACH, ~np.uint64(0))
-    around = np.lib.stride_tricks.sliding_window_view(np.concatenate((edge, hashes, edge)), REACH)
-    lowest = (hashes < around[:n].min(axis=1)) & (hashes <= around[REACH + 1:].min(axis=1))
+    around = np.concatenate((edge, hashes, edge))
+    for step in (1, 2, 4):  # lowest of 2, 4 and then REACH values from each place on
+        around = np.minimum(around[:-step], around[step:])
+    lowest = (hashes < around[:n]) & (hashes <= around[REACH + 1:])
     starts = np.concatenate(([0], np.flatnonzero(lowest[1:]) + 1))
     ends = np.concatenate((starts[1:], [len(words)]))
     whole = ends - starts >= SHINGLE
