@@ -1,8 +1,10 @@
 """Paragraphs that repeat across documents, found by MinHash banding.
 
-Copied passages rarely keep their line breaks, so paragraphs are cut by content: one starts
-wherever a word shingle's hash is the lowest among its neighbours, which happens at the same
-places in every copy of a passage. Paragraphs that agree in the minimum hashes of a band collide;
+Copied passages rarely keep their line breaks, so paragraphs are chosen by content. All have the
+same number of words and may overlap: of as many neighbouring places as a paragraph has words, one
+starts at the place whose following words have the lowest hash. Those are the same in every copy
+of a passage, so one that is nearly twice as long as a paragraph always holds a common one,
+whatever surrounds it. Paragraphs that agree in the minimum hashes of a band collide;
 the number of bands is tuned to the wanted recall. Colliding paragraphs are verified by the exact
 Jaccard similarity of their shingle sets, and connected components of the verified links form the
 groups of which one document keeps its paragraph.
@@ -17,7 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.bitfilter import flag_possible, key_bits
@@ -26,8 +28,8 @@ from emporium.llm.storage import stored
 from emporium.operators.graph import connected_components
 
 SHINGLE = 5
-REACH = 8
 BAND_ROWS = 2
+TEXT_BLOCK = 64
 ODD = np.random.default_rng(3).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -41,40 +43,66 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def cut_paragraphs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingle hashes of a text, and first and last (exclusive) word of each paragraph.
+def shingle_hashes(codes: np.ndarray) -> np.ndarray:
+    """From the codes of words, along the last axis, to those of their shingles."""
+    n = codes.shape[-1] - SHINGLE + 1
+    return mixed(sum(codes[..., k:k + n] * ODD[k + 1] for k in range(SHINGLE)))
 
-    Words are separated by ASCII white space and compared in lower case. Paragraphs shorter
-    than a shingle are left out.
+
+def slide(reduce: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest or highest of every ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = reduce(values[:-step], values[step:])
+        done += step
+    return values
+
+
+def cut_paragraphs(text: str, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of the words and shingles of a text, and the first word of each paragraph of ``size`` words.
+
+    Words are separated by ASCII white space and compared in lower case. The first and the last
+    words of a text are paragraphs too. A text shorter than a paragraph has none.
     """
     words = text.lower().encode().split()
     codes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
-    n = len(words) - SHINGLE + 1
-    if n < 1:
-        return codes[:0], np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = mixed(sum(codes[k:k + n] * ODD[k + 1] for k in range(SHINGLE)))
-    edge = np.full(REACH, ~np.uint64(0))
-    around = np.concatenate((edge, hashes, edge))
-    for step in (1, 2, 4):  # lowest of 2, 4 and then REACH values from each place on
-        around = np.minimum(around[:-step], around[step:])
-    lowest = (hashes < around[:n]) & (hashes <= around[REACH + 1:])
-    starts = np.concatenate(([0], np.flatnonzero(lowest[1:]) + 1))
-    ends = np.concatenate((starts[1:], [len(words)]))
-    whole = ends - starts >= SHINGLE
-    return hashes, starts[whole], ends[whole]
+    if len(words) < size:
+        return codes, codes[:0], np.zeros(0, np.int64)
+    hashes = shingle_hashes(codes)
+    n = len(words) - size + 1
+    parts = [*range(0, size - SHINGLE, SHINGLE), size - SHINGLE]
+    whole = np.zeros(n, np.uint64)
+    for part in parts:
+        whole = mixed(whole + hashes[part:part + n])
+    width = min(size, n)
+    edge = np.zeros(width - 1, np.uint64)
+    lowest = slide(np.maximum, np.concatenate(
+        (edge, slide(np.minimum, whole, width), edge)), width) == whole
+    lowest[[0, -1]] = True
+    starts = np.flatnonzero(lowest)
+    # A line repeated over and over gives equal paragraphs; some of them cover it.
+    own, place = whole[starts], starts // (size // 2)
+    fresh = (own[1:] != own[:-1]) | (place[1:] != place[:-1])
+    return codes, hashes, starts[np.concatenate(([True], fresh))]
 
 
 def over_paragraphs(reduce: np.ufunc, values: np.ndarray, starts: np.ndarray,
-                    ends: np.ndarray) -> np.ndarray:
+                    size: int) -> np.ndarray:
     """Reduce the hashes of the shingles that lie wholly inside each paragraph."""
-    places = np.column_stack((starts, ends - SHINGLE + 1)).ravel()
+    places = np.column_stack((starts, starts + size - SHINGLE + 1)).ravel()
     return reduce.reduceat(np.append(values, values[-1]), places)[::2]
 
 
 def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float = 0.8,
                         recall: float = 0.99, least_words: int = 25) -> DataFrame:
-    """Every paragraph that another row holds too, alike in at least ``similarity`` of shingles,
-    where it and the repeated ones next to it come to ``least_words`` or more.
+    """Every paragraph of ``least_words`` that another row holds too, alike in at least
+    ``similarity`` of shingles.
+
+    A passage of ``2 * least_words - 1`` words or more that rows share word for word is always
+    found, a shorter one only if the same paragraph is chosen in both. Up to ``least_words - 1``
+    words at either end of a passage may lie outside its paragraphs. Paragraphs of a text may
+    overlap. ``least_words`` is at least 5.
 
     Columns: ``key``, ``start`` (its first word), ``words``, ``paragraph_id`` (its group),
     ``keep_id`` (the smallest key that holds it) and ``removed``, true in all other rows. NULL
@@ -89,33 +117,40 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
         for batch in batches:
             found = []
             for at, value in enumerate(batch.column(1)):
-                hashes, starts, ends = cut_paragraphs(value.as_py())
+                _, hashes, starts = cut_paragraphs(value.as_py(), least_words)
                 if len(starts):
-                    minima = [over_paragraphs(np.minimum, hashes * odd, starts, ends)
+                    minima = [over_paragraphs(np.minimum, hashes * odd, starts, least_words)
                               for odd in ODD[8:8 + BAND_ROWS * bands]]
                     keys = [mixed(sum(minima[BAND_ROWS * b + r] * ODD[r + 1]
                                       for r in range(BAND_ROWS)) + np.uint64(b))
                             for b in range(bands)]
-                    found.append((np.full(len(starts), at), starts, ends - starts, over_paragraphs(
-                        np.add, hashes, starts, ends), np.column_stack(keys)))
+                    found.append((np.full(len(starts), at), starts, over_paragraphs(
+                        np.add, hashes, starts, least_words), np.column_stack(keys)))
             if found:
-                at, starts, words, ids, keys = map(np.concatenate, zip(*found))
+                at, starts, ids, keys = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(at)), pa.array(starts, pa.int32()),
-                     pa.array(words, pa.int32()), pa.array(ids.view(np.int64)),
+                     pa.array(ids.view(np.int64)),
                      pa.FixedSizeListArray.from_arrays(keys.ravel().view(np.int64), bands).cast(
                          pa.list_(pa.int64()))],
-                    names=["key", "start", "words", "id", "bands"])
+                    names=["key", "start", "id", "bands"])
 
-    def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        inside = np.arange(least_words)
         for batch in batches:
-            for value in batch.column(0):
-                hashes, starts, ends = cut_paragraphs(value.as_py())
-                if len(starts):
-                    ids = over_paragraphs(np.add, hashes, starts, ends).view(np.int64)
-                    own = [hashes[a:b - SHINGLE + 1].view(np.int64) for a, b in zip(starts, ends)]
+            for at in range(0, batch.num_rows, TEXT_BLOCK):
+                ids, own = [], []
+                for value in batch.column(0)[at:at + TEXT_BLOCK]:
+                    codes, hashes, starts = cut_paragraphs(value.as_py(), least_words)
+                    if len(starts):
+                        ids.append(over_paragraphs(np.add, hashes, starts, least_words))
+                        own.append(codes[starts[:, None] + inside].astype(np.uint32))
+                if ids:
+                    ids, own = np.concatenate(ids), np.concatenate(own)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids), pa.array(own, pa.list_(pa.int64()))], names=["id", "own"])
+                        [pa.array(ids.view(np.int64)), pa.Array.from_buffers(
+                            pa.binary(4 * least_words), len(ids), [None, pa.py_buffer(own)]).cast(
+                            pa.binary())], names=["id", "own"])
 
     def verify(ids: np.ndarray, sets: list[frozenset]) -> list[tuple[int, int]]:
         links = Links(len(ids))
@@ -127,11 +162,15 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
                 links.join(row, np.array(alike))
         return [(ids[a], ids[b]) for a, b in links.found]
 
+    def members_of(batch: pa.RecordBatch) -> Iterator[tuple]:
+        bands, ids, own = (column.to_pylist() for column in batch.columns)
+        codes = np.frombuffer(b"".join(own), np.uint32).reshape(-1, least_words)
+        return zip(bands, ids, shingle_hashes(codes.astype(np.uint64)).tolist())
+
     def verify_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Bands arrive in order; the last one of a batch may go on in the next."""
         open_band, ids, sets = None, [], []
-        ordered = (zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
-        for rows in chain(ordered, [[(None, None, ())]]):
+        for rows in chain(map(members_of, batches), [[(None, None, ())]]):
             links = []
             for band, paragraph, own in rows:
                 if band != open_band:
@@ -145,16 +184,18 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
                     [pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
 
     spans = stored(texts.mapInArrow(
-        cut, f"key {kind}, start int, words int, id long, bands array<long>"), "paragraphs")
-    banded = spans.select("id", F.explode("bands").alias("band"))
+        cut, f"key {kind}, start int, id long, bands array<long>"), "paragraphs")
+    banded = spans.select("key", "id", F.explode("bands").alias("band"))
+    # Overlapping paragraphs of one text often collide; only a band of several texts can tell.
     colliding = stored(banded.groupBy("band").agg(
-        F.min("id").alias("low"), F.max("id").alias("high")).where("low != high").select(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.min("key").alias("first"),
+        F.max("key").alias("last")).where("low != high and first != last").select(
         F.col("band").alias("_band")), "colliding-bands")
     members = stored(flag_possible(banded, key_bits(colliding, F.col("_band")), "_open",
                                    F.col("band")).where("_open").join(
         colliding, F.col("band") == F.col("_band"), "left_semi").select("band", "id").distinct(),
         "band-members")
-    sets = flag_possible(texts.select("text").mapInArrow(shingle_sets, "id long, own array<long>"),
+    sets = flag_possible(texts.select("text").mapInArrow(word_codes, "id long, own binary"),
                          key_bits(members, F.col("id")), "_open", F.col("id")).where("_open")
     sets = sets.groupBy("id").agg(F.first("own").alias("own"))
     links = stored(members.join(sets, "id").select("band", "id", "own").repartition(
@@ -176,13 +217,6 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
     found = flag_possible(grouped, key_bits(repeats, F.col("_group")), "_open",
                           F.col("paragraph_id")).where("_open").join(
         repeats, F.col("paragraph_id") == F.col("_group"))
-
-    # A passage is a run of repeated paragraphs without a gap.
-    in_text = Window.partitionBy("key").orderBy("start")
-    gap = F.col("start") != F.lag(F.col("start") + F.col("words"), 1, -1).over(in_text)
-    runs = found.withColumn("_gap", gap.cast("int")).withColumn(
-        "_run", F.sum("_gap").over(in_text)).withColumn(
-        "_length", F.sum("words").over(Window.partitionBy("key", "_run")))
-    return runs.where(F.col("_length") >= least_words).select(
-        F.col("key").alias(key), "start", "words", "paragraph_id", "keep_id",
-        (F.col("key") != F.col("keep_id")).alias("removed"))
+    return found.select(
+        F.col("key").alias(key), "start", F.lit(least_words).alias("words"), "paragraph_id",
+        "keep_id", (F.col("key") != F.col("keep_id")).alias("removed"))

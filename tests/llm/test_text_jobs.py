@@ -197,6 +197,20 @@ def test_shared_passages_are_found_inside_other_text(spark, no_docs):
     assert paragraphs.repeated_paragraphs(no_docs, "doc_id", "text").count() == 0
 
 
+def test_two_texts_sharing_a_short_passage_are_always_found(spark):
+    line = "the same line again and again "
+    passages = [*(prose(1000 + 61 * turn + words, words) for words in range(49, 61)
+                  for turn in range(10)), *(" ".join((line * 10).split()[at:at + 51]) for at in (0, 3))]
+    texts = [f"{prose(3000 + 2 * at + side, 150)} {passage} {prose(6000 + 2 * at + side, 150)}"
+             for at, passage in enumerate(passages[:-2]) for side in (0, 1)]
+    texts += [f"{prose(9000 + at, 150)} {passage} {prose(9100 + at, 150)}"
+              for at, passage in enumerate(passages[-2:])]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = paragraphs.repeated_paragraphs(rows, "doc_id", "text").collect()
+    assert {r["doc_id"] for r in got} == set(range(len(texts)))
+    assert {r["doc_id"] for r in got if r["removed"]} == set(range(1, len(texts), 2))
+
+
 def test_archives_round_trip_in_segments(spark, tmp_path):
     long = "<p>é</p>" * 9000
     pages = [(1, "http://a.example/", long), (2, None, long), (3, "b\r\nc", None), (4, "d", ""),
