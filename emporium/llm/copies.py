@@ -9,7 +9,7 @@ settled where they are read and only likely copies are ever shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.llm.bitfilter import flag_possible, key_bits
@@ -21,8 +21,9 @@ def mark_copies(rows: DataFrame, key: str, text: str, prefix_chars: int = 256,
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row.
 
     Of rows with equal text the one with the largest ``key`` stays (or the smallest); a text
-    that occurs once keeps itself. NULL counts as the empty text. Rows that share both key and text stay or go
-    together; rows without a key stay only where no copy has one. Columns of the three names
+    that occurs once keeps itself. NULL counts as the empty text. Of rows that share both key and
+    text any one stays; rows without a key stay only where no copy has one, and then one of them
+    does. Columns of the three names
     are replaced. ``rows`` is read several times and must be the same each time.
     """
     rows = rows.drop("keep_id", "group_size", "kept")
@@ -45,8 +46,17 @@ def mark_copies(rows: DataFrame, key: str, text: str, prefix_chars: int = 256,
         "keep_id": F.col(key), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)})
     likely = flagged.where("_open").withColumn("_digest", F.sha2(body.cast("binary"), 256))
     # Written first, so that the join below can split a group holding a large share of all rows.
-    groups = stored(likely.groupBy(F.col("_digest").alias("_group")).agg(
-        (F.max if keep_largest else F.min)(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
+    best, rows_of_best = (F.max, F.max_by) if keep_largest else (F.min, F.min_by)
+    same_key = likely.groupBy(F.col("_digest").alias("_group"), F.col(key).alias("_key")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    groups = stored(same_key.groupBy("_group").agg(
+        best("_key").alias("keep_id"), F.sum("_n").alias("group_size"),
+        F.coalesce(rows_of_best("_n", "_key"), F.sum("_n")).alias("_tied")), "copy-groups")
     grouped = likely.join(groups, F.col("_digest") == F.col("_group")).withColumn(
-        "kept", F.col(key).eqNullSafe(F.col("keep_id"))).drop("_digest", "_group")
-    return alone.unionByName(grouped).drop("_open")
+        "kept", F.col(key).eqNullSafe(F.col("keep_id")))
+    if not groups.where("_tied > 1").isEmpty():
+        tied = F.col("kept") & (F.col("_tied") > 1)
+        turn = F.row_number().over(Window.partitionBy("_digest").orderBy("_digest"))
+        grouped = grouped.where(~tied).unionByName(
+            grouped.where(tied).withColumn("kept", turn == 1))
+    return alone.unionByName(grouped.drop("_digest", "_group", "_tied")).drop("_open")

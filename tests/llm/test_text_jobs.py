@@ -69,6 +69,20 @@ def test_copies_match_grouping_by_text(docs, texts, no_docs, largest):
     assert copies.mark_copies(no_docs, "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize("largest", [True, False])
+def test_one_of_several_rows_with_the_same_key_and_text_stays(spark, largest):
+    rows = [(1, "twice"), (1, "twice"), (2, "more"), (2, "more"), (3, "more"), (3, "more"),
+            (None, "no key"), (None, "no key"), (None, "one key"), (4, "one key"), (5, "alone")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = copies.mark_copies(table, "doc_id", "text", keep_largest=largest).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got if r["doc_id"]) == sorted(
+        row for row in rows if row[0])
+    assert len(got) == len(rows)
+    assert {(r["text"], r["doc_id"]) for r in got if r["kept"]} == {
+        ("twice", 1), ("more", 3 if largest else 2), ("no key", None), ("one key", 4), ("alone", 5)}
+    assert sum(r["kept"] for r in got) == 5
+
+
 def test_listed_keys_go_and_rows_without_a_key_stay(docs, spark):
     listed = spark.createDataFrame([(3,), (None,), (99,)], "id long")
     rows = docs.withColumn("doc_id", F.when(F.col("doc_id") != 5, F.col("doc_id")))
