@@ -53,9 +53,9 @@ def find_leaks(rows: DataFrame, text: str, items: DataFrame, item: str, item_tex
                containment: float = 0.8, shingle_words: int = 5, into: str = "leaks") -> DataFrame:
     """Add ``into`` to every row: the items it contains, as ``item`` and ``containment``.
 
-    Words are runs of letters and digits in lower case. Items with fewer words than a shingle
-    are too short to tell a leak and are never found, nor are NULL items; repeated items are each
-    reported. Rows are not shuffled. Items are held in memory in blocks of bounded size, so a
+    Words are runs of letters and digits in lower case. An item with fewer words than a shingle
+    is found where a document holds exactly these words in a row. NULL items and items without
+    words are never found; repeated items are each reported. Rows are not shuffled. Items are held in memory in blocks of bounded size, so a
     large benchmark only adds passes over the rows' batches.
     """
     rows = rows.drop(into)
@@ -74,25 +74,27 @@ def find_leaks(rows: DataFrame, text: str, items: DataFrame, item: str, item_tex
 def _add_leaks(rows: DataFrame, text: str, items: list, containment: float, size: int, into: str,
                kind: str) -> DataFrame:
     numbers: dict[str, int] = {}
-    own = {}
+    own, lengths = {}, set()
     for at, (_, item_text) in enumerate(items):
         words = WORD.findall(item_text.lower())
         for word in words:
             numbers.setdefault(word, len(numbers))
-        if len(words) >= size:
-            own[at] = shingles(words, numbers, size)
+        if words:
+            lengths.add(min(len(words), size))
+            own[at] = shingles(words, numbers, min(len(words), size))
     shared = rows.sparkSession.sparkContext.broadcast(
-        (numbers, own, sketch(own, containment), [row[0] for row in items]))
+        (numbers, own, lengths, sketch(own, containment), [row[0] for row in items]))
     place = rows.columns.index(text)
     schema = StructType([*rows.schema.fields[:-1], StructField(into, _parse_datatype_string(
         f"array<struct<item: {kind}, containment: double>>"))])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, own, sketches, names = shared.value
+        numbers, own, lengths, sketches, names = shared.value
         for batch in batches:
             leaks = []
             for value, earlier in zip(batch.column(place), batch.column(batch.num_columns - 1)):
-                held = shingles(WORD.findall((value.as_py() or "").lower()), numbers, size)
+                words = WORD.findall((value.as_py() or "").lower())
+                held = set().union(*(shingles(words, numbers, length) for length in lengths))
                 candidates = {at for shingle in sketches.keys() & held for at in sketches[shingle]}
                 shares = {at: len(own[at] & held) / len(own[at]) for at in sorted(candidates)}
                 leaks.append((earlier.as_py() or []) + [

@@ -173,14 +173,18 @@ def test_closest_fill_matches_trying_all_sets():
 def test_leaks_match_brute_force(docs, texts, no_docs, spark):
     items = [(1, " ".join(prose(5, 60).split()[10:40]).upper()), (2, prose(77, 30)), (3, None),
              (4, "word"), (5, " ".join(prose(6, 60).split()[:30]) + " two others"), (1, prose(7, 20)),
-             (6, " ".join(prose(8, 60).split()[:15]) + prose(78, 15))]
+             (6, " ".join(prose(8, 60).split()[:15]) + prose(78, 15)), (7, "IT's a"), (8, "a it"),
+             (9, "漢字"), (10, " ?")]
 
-    def shingles(text: str | None) -> set:
+    def shingles(text: str | None, size: int) -> set:
         words = re.findall(r"\w+", (text or "").lower())
-        return {tuple(words[at:at + 5]) for at in range(len(words) - 4)}
+        return {tuple(words[at:at + size]) for at in range(len(words) - size + 1)}
 
-    expected = {(at, item) for at, text in enumerate(texts) for item, body in items
-                if (own := shingles(body)) and len(own & shingles(text)) >= 0.8 * len(own)}
+    sizes = [min(5, len(re.findall(r"\w+", body or ""))) for _, body in items]
+    expected = {(at, item) for at, text in enumerate(texts)
+                for (item, body), size in zip(items, sizes) if size
+                and len((own := shingles(body, size)) & shingles(text, size)) >= 0.8 * len(own)}
+    assert {(3, 4), (4, 7), (8, 9)} <= expected
     table = spark.createDataFrame(items, "item_id long, text string")
     for blocks in (1 << 20, 100):
         leaks.BLOCK_BYTES, before = blocks, leaks.BLOCK_BYTES
