@@ -23,6 +23,7 @@ from emporium.llm.storage import stored
 from emporium.operators.graph import connected_components
 
 SAMPLE_ROWS = 1 << 17
+SAMPLE_SHARE = 1 / 16
 LEAF_ROWS = 4096
 COMPARE_ROWS = 512
 SHINGLE_BLOCK = 1 << 16
@@ -137,7 +138,7 @@ def neighbour_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Pairs ``(a, b)`` of the distinct, non-null ``fingerprint`` values that join all neighbours
     at most ``max_bits`` bits apart into the same components as all their pairs would."""
     radius, total = max_bits // 2, prints.count()
-    share = min(1.0, SAMPLE_ROWS / max(total, 1))
+    share = min(SAMPLE_SHARE, SAMPLE_ROWS / max(total, 1))
     sample = np.array([row[0] for row in prints.sample(share, 7).limit(2 * SAMPLE_ROWS).collect()],
                       np.int64).view(np.uint64)
     trees = [grow_tree((sample >> np.uint64(shift)).astype(np.uint32), radius, LEAF_ROWS * share,

@@ -121,6 +121,14 @@ def test_vantage_trees_miss_no_neighbours():
     assert found == {frozenset((int(values[a]), int(values[b]))) for a, b in close}
 
 
+def test_tree_tops_are_fitted_to_a_small_share(spark, monkeypatch):
+    fitted, grow = [], simhash.grow_tree
+    monkeypatch.setattr(simhash, "grow_tree", lambda points, *rest: fitted.append(
+        len(points)) or grow(points, *rest))
+    simhash.neighbour_links(spark.range(8000).select(F.xxhash64("id").alias("fingerprint")))
+    assert fitted and max(fitted) < 1000
+
+
 def test_token_files_round_trip(docs, texts, no_docs, tokenizer_dir, tmp_path):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     files = records.write_token_files(docs, "doc_id", "text", path, str(tmp_path), 2)
