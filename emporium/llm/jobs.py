@@ -6,14 +6,17 @@ files are read from the folder named in the environment variable ``TOKENIZER_DIR
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import (
+    centroids,
     copies,
     leaks,
+    merges,
     packing,
     paragraphs,
     quality,
@@ -23,6 +26,7 @@ from emporium.llm import (
     toxicity,
     warc,
 )
+from emporium.llm.storage import stored
 from emporium.session import scratch_path
 
 SHARDS = 40
@@ -131,3 +135,36 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Each paragraph that several documents hold, and the one document that keeps it."""
     return paragraphs.repeated_paragraphs(table(spark, folder, "documents"), "doc_id", "text")
+
+
+def merged_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents encoded by a multilingual byte-level vocabulary, and what their ids decode to."""
+    ranks = tokenizer("byte_bpe_multi_50k.tiktoken")
+    encoded = merges.encode_texts(table(spark, folder, "documents").select("doc_id", "text"),
+                                  "text", ranks).drop("text")
+    return merges.decode_ids(encoded, "ids", ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster of eight, in fixed-point numbers, and how tight the clusters are."""
+    dimensions = 64
+    values = table(spark, folder, "embeddings").where(
+        (F.size("embedding") == dimensions) & F.forall("embedding", lambda x: x.isNotNull() & (
+            F.abs(x) < float("inf"))))
+    points = values.select("vec_id", F.transform("embedding", lambda x: F.floor(
+        x.cast("double") * 1024)).alias("point"))
+    found = centroids.fit_centroids(points, "vec_id", "point", dimensions)
+    placed = centroids.assign_clusters(points, "point", found).where("cluster is not null")
+    placed = stored(placed.drop("point"), "clusters")
+    # One row per centroid at most.
+    inertia = dict(placed.groupBy("cluster").agg(F.sum("distance")).collect())
+    totals = spark.createDataFrame(
+        [(number, own, sum(inertia.values()),
+          hashlib.sha256(",".join(map(str, found[number])).encode()).hexdigest())
+         for number, own in inertia.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return placed.join(F.broadcast(totals), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
