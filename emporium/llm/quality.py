@@ -54,34 +54,61 @@ def compressed_sizes(good: bytes, bad: bytes):
     return sizes
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every whole text cut into blocks."""
+    for batch in batches:
+        blocks, labels = [], []
+        for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
+            body = text.as_py().encode()
+            found = [body[at:at + BLOCK] for at in range(0, len(body), BLOCK)]
+            blocks += found
+            labels += [label] * len(found)
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.binary()), pa.array(labels, pa.int32())],
+                                         names=["block", "label"])
+
+
 def fit_quality(rows: DataFrame, key: str, text: str, labels: DataFrame, limit: int = 6_000,
-                sample_chars: int = 8_192) -> QualityModel:
+                blocks: int = 20_000) -> QualityModel:
     """Learn from at most ``limit`` labelled rows; ``labels`` holds the key and 1 for good.
 
-    Half of the rows train the dictionaries, on up to ``sample_chars`` characters each, so
-    the training texts on the driver stay below 50 MB; the other half fits the calibration.
+    Half of the rows train the dictionaries, each on ``blocks`` blocks (10 MB) drawn from all over the
+    texts by their hash; the other half, scored as whole texts, fits the calibration.
     """
     import zstandard
 
-    train = training_rows(rows, key, text, labels, limit).select(
-        F.substring("text", 1, sample_chars).alias("text"), "label").dropDuplicates().toPandas()
-    train = train.sort_values("text").sample(frac=1, random_state=11)
-    first, second = train.iloc[::2], train.iloc[1::2]
+    train = training_rows(rows, key, text, labels, limit).dropDuplicates().withColumn(
+        "first_half", F.xxhash64("text") % 2 == 0).cache()
 
     def dictionary(label: int) -> bytes:
-        texts = [t.encode() for t in first.loc[first["label"] == label, "text"] if t]
-        blocks = [t[at:at + BLOCK] for t in texts for at in range(0, len(t), BLOCK)]
+        drawn = [bytes(row[0]) for row in train.where("first_half").where(
+            F.col("label") == label).select("text", "label").mapInArrow(
+            text_blocks, "block binary, label int").orderBy(F.xxhash64("block"), "block").limit(
+            blocks).select("block").collect()]
         try:
-            return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, level=3).as_bytes()
+            return zstandard.train_dictionary(DICTIONARY_BYTES, drawn, level=3).as_bytes()
         except zstandard.ZstdError:
             # Too few samples to train on: the texts themselves are the dictionary.
-            return b"".join(blocks)[-DICTIONARY_BYTES:]
-
-    good, bad = dictionary(1), dictionary(0)
-    if not good or not bad:
-        return QualityModel(good, bad, np.zeros(3))
-    found = np.array([*map(compressed_sizes(good, bad), second["text"])])
-    return QualityModel(good, bad, fit_logistic(found, second["label"].to_numpy()))
+            return b"".join(drawn)[-DICTIONARY_BYTES:]
+
+    try:
+        good, bad = dictionary(1), dictionary(0)
+        if not good or not bad:
+            return QualityModel(good, bad, np.zeros(3))
+
+        def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sizes = compressed_sizes(good, bad)
+            for batch in batches:
+                found = np.array([sizes(text.as_py()) for text in batch.column(0)]).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[:, 0]), pa.array(found[:, 1]), batch.column(1)],
+                    names=["difference", "size", "label"])
+
+        second = train.where("not first_half").select("text", "label").mapInArrow(
+            measure, "difference double, size double, label int").toPandas()
+    finally:
+        train.unpersist()
+    return QualityModel(good, bad, fit_logistic(
+        second[["difference", "size"]].to_numpy(), second["label"].to_numpy()))
 
 
 def score_quality(rows: DataFrame, text: str, model: QualityModel) -> DataFrame:

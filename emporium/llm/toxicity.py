@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, _parse_datatype_string
 
@@ -117,13 +117,27 @@ def word_counts(rows: DataFrame, wanted: set[str] | None = None) -> DataFrame:
         "unit").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
 
 
+def highest_score(toxic: int, clean: int, prior: float, errors: float, steps: int = 40) -> Column:
+    """No share of all rows gives a unit of these ``toxic`` and ``clean`` counts a higher score.
+
+    The share moves the weight that both counts gain between a half and a half more than
+    ``prior``. Each step takes the best value of every term within a stretch of that range.
+    """
+    weights = [0.5 + prior * (step / steps) ** 2 for step in range(steps + 1)]
+    bounds = []
+    for low, high in zip(weights, weights[1:]):
+        a, b = F.col("toxic") + high, F.col("clean") + low
+        bounds.append(F.log(a / (toxic + prior + 1 - a)) - F.log(b / (clean + prior + 1 - b)) -
+                      errors * F.sqrt(1 / a + 1 / (F.col("clean") + high)))
+    return F.greatest(*bounds)
+
+
 def fit_toxicity(rows: DataFrame, key: str, text: str, labels: DataFrame, limit: int = 40_000,
-                 lexicon: int = 50_000, prior: float = 20.0,
-                 errors: float = 2.0, least_score: float = 1.5) -> ToxicityModel:
+                 prior: float = 20.0, errors: float = 2.0, least_score: float = 1.5) -> ToxicityModel:
     """Learn from at most ``limit`` labelled rows; ``labels`` holds the key and 1 for toxic.
 
-    Word shares for the prior come from all ``rows``, for the ``lexicon`` units that most toxic
-    texts hold; ``prior`` is its weight in texts. A word scores its log-odds less ``errors``
+    Word shares for the prior come from all ``rows``; ``prior`` is its weight in texts. They are
+    counted for every unit of more than two toxic texts that any share could bring to ``least_score``. A word scores its log-odds less ``errors``
     standard errors and counts from ``least_score`` on. Words without a score cost
     twice what clean text gains per word, so that clean text loses on the whole, as the theory
     asks.
@@ -132,8 +146,9 @@ def fit_toxicity(rows: DataFrame, key: str, text: str, labels: DataFrame, limit:
     try:
         size = {row["label"]: row["count"] for row in train.groupBy("label").count().collect()}
         toxic, clean = size.get(1, 0), size.get(0, 0)
-        seen = {row["unit"]: row for row in word_counts(train).where("toxic > 2").orderBy(
-            F.desc("toxic"), "unit").limit(lexicon).collect()}
+        reachable = highest_score(toxic, clean, prior, errors) >= least_score
+        seen = {row["unit"]: row for row in word_counts(train).where("toxic > 2").where(
+            reachable).collect()}
         corpus = rows.select(F.coalesce(F.col(text), F.lit("")), F.lit(0))
         shares = {row["unit"]: row["clean"] for row in word_counts(corpus, set(seen)).collect()}
         total = max(rows.count(), 1)
