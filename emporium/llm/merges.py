@@ -9,8 +9,11 @@ pair enter the index anew. However often a word occurs, it is encoded once and t
 from __future__ import annotations
 
 import base64
+import re
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +24,14 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, Stru
 # with one leading space, and white space.
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                 r"|\s+(?!\S)|\s+")
+# The same for Latin text, which needs no tables of all the world's letters and takes half the time.
+LETTERS, DIGITS = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾"
+LATIN_WORD = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LETTERS}]+| ?[{DIGITS}]+"
+                        rf"| ?[^\s{LETTERS}{DIGITS}]+|\s+(?!\S)|\s+")
+NOT_LATIN = re.compile("[^\t-\r -~\xa0-ɏ‐-‧]")
 # Words remembered per worker; beyond it the memory starts afresh.
-KNOWN_WORDS = 300_000
-SLICE_CHARS = 1 << 20
+KNOWN_WORDS = 800_000
+SLICE_BYTES = 4 << 20
 WORD_END, GONE = -1, -2
 
 
@@ -112,6 +120,61 @@ class Merges:
             [0, *(end + 1 for end in ends)], ends)]
 
 
+def stretches(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Parts of ``values``, one after another."""
+    shift = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    return values[shift + np.arange(len(shift))]
+
+
+class Numbers(dict):
+    """Gives every new word the next number."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+class Encoder:
+    """Encodes texts and remembers the ids of their words."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
+        import regex
+
+        self.ranks, self.merges = ranks, Merges(ranks)
+        self.latin = pattern == WORD_PATTERN
+        self.split = regex.compile(pattern).findall
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers, self.ids = Numbers(), np.zeros(0, "<i4")
+        self.starts = self.lengths = np.zeros(0, np.int64)
+
+    def learn(self, words: list[bytes]) -> None:
+        merged = iter(self.merges.replay([word for word in words if word not in self.ranks]))
+        ids = [self.ranks[word].to_bytes(4, "little") if word in self.ranks else next(merged)
+               for word in words]
+        lengths = np.array([len(own) // 4 for own in ids], np.int64)
+        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
+        self.lengths = np.concatenate((self.lengths, lengths))
+        self.ids = np.concatenate((self.ids, np.frombuffer(b"".join(ids), "<i4")))
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if len(self.numbers) > KNOWN_WORDS:
+            self.forget()
+        known, found = len(self.numbers), []
+        for text in texts.to_pylist():
+            text = text or ""
+            split = LATIN_WORD.findall if self.latin and not NOT_LATIN.search(text) else self.split
+            found.append(array("i", map(self.numbers.__getitem__, split(text))))
+        self.learn([word.encode() for word in islice(self.numbers, known, None)])
+        words = np.frombuffer(b"".join(found), np.int32)
+        lengths = self.lengths[words]
+        before = np.append(0, np.cumsum(lengths))
+        offsets = before[np.cumsum([0, *map(len, found)])]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(
+            stretches(self.ids, self.starts[words], lengths)))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a vocabulary file: lines of a token in base64 and its rank."""
     with open(path, "rb") as lines:
@@ -132,7 +195,7 @@ def add_column(rows: DataFrame, column: str, into: str, kind: DataType,
         for batch in batches:
             source = batch.column(0)
             sizes = source.nbytes // max(len(source), 1)
-            step = max(1, SLICE_CHARS // max(sizes, 1))
+            step = max(1, SLICE_BYTES // max(sizes, 1))
             for at in range(0, batch.num_rows, step):
                 part = batch.slice(at, step)
                 yield pa.RecordBatch.from_arrays(
@@ -151,29 +214,11 @@ def encode_texts(rows: DataFrame, text: str, ranks_path: str, into: str = "ids",
     shared = rows.sparkSession.sparkContext.broadcast((read_ranks(ranks_path), {}))
 
     def encoder() -> Callable[[pa.Array], pa.Array]:
-        import regex
-
-        ranks, known = shared.value
-        merges, split = Merges(ranks), regex.compile(pattern).findall
-
-        def encode(texts: pa.Array) -> pa.Array:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            found = [split(text or "") for text in texts.to_pylist()]
-            new: set[str] = set()
-            for words in found:
-                new.update(words)
-            spelled = {word: word.encode() for word in new if word not in known}
-            parts = {word: body for word, body in spelled.items() if body not in ranks}
-            known.update((word, ranks[body].to_bytes(4, "little"))
-                         for word, body in spelled.items() if body in ranks)
-            known.update(zip(parts, merges.replay(list(parts.values()))))
-            ids = [b"".join(map(known.__getitem__, words)) for words in found]
-            offsets = np.cumsum([0, *(len(own) // 4 for own in ids)])
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                            pa.array(np.frombuffer(b"".join(ids), "<i4")))
-
-        return encode
+        # Workers keep the broadcast object between tasks, and with it the words they have seen.
+        ranks, kept = shared.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(ranks, pattern)
+        return kept["encoder"].encode
 
     return add_column(rows, text, into, ArrayType(IntegerType()), encoder)
 
@@ -184,9 +229,23 @@ def decode_ids(rows: DataFrame, ids: str, ranks_path: str, into: str = "decoded"
     shared = rows.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def decoder() -> Callable[[pa.Array], pa.Array]:
-        token_of = {rank: token for token, rank in shared.value.items()}
-        return lambda lists: pa.array(
-            [b"".join(map(token_of.__getitem__, own or ())) for own in lists.to_pylist()],
-            pa.binary())
+        tokens = sorted(shared.value.items(), key=lambda item: item[1])
+        letters = np.frombuffer(b"".join(token for token, _ in tokens), np.uint8)
+        starts, lengths = np.zeros((2, tokens[-1][1] + 1), np.int64)
+        ranks = [rank for _, rank in tokens]
+        lengths[ranks] = [len(token) for token, _ in tokens]
+        starts[1:] = np.cumsum(lengths)[:-1]
+
+        def decode(lists: pa.Array) -> pa.Array:
+            ids = lists.flatten().to_numpy()
+            if len(ids) and not (0 <= ids.min() and ids.max() < len(lengths) and lengths[ids].all()):
+                raise ValueError("an id is not in the vocabulary")
+            counts = np.array([0, *pa.compute.list_value_length(lists).fill_null(0).to_pylist()])
+            before = np.append(0, np.cumsum(lengths[ids]))
+            text = stretches(letters, starts[ids], lengths[ids]).tobytes()
+            ends = before[np.cumsum(counts)].tolist()
+            return pa.array([text[a:b] for a, b in zip(ends, ends[1:])], pa.binary())
+
+        return decode
 
     return add_column(rows, ids, into, BinaryType(), decoder)

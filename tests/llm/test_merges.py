@@ -6,9 +6,18 @@ import os
 import random
 
 import pytest
+import regex
 import tiktoken
 
-from emporium.llm.merges import WORD_PATTERN, Merges, decode_ids, encode_texts, read_ranks
+from emporium.llm.merges import (
+    LATIN_WORD,
+    NOT_LATIN,
+    WORD_PATTERN,
+    Merges,
+    decode_ids,
+    encode_texts,
+    read_ranks,
+)
 
 
 @pytest.fixture(scope="module")
@@ -58,3 +67,22 @@ def test_a_merge_that_brings_up_a_lower_rank_lets_it_go_first():
     words = ["".join(rng.choices("abc", k=rng.randint(5, 30))) for _ in range(500)]
     for word, ids in zip(words, merges.replay([word.encode() for word in words])):
         assert ids == b"".join(t.to_bytes(4, "little") for t in encoder.encode_ordinary(word))
+
+
+def test_latin_text_is_split_like_all_text():
+    letters = [chr(code) for code in range(0x3000) if not NOT_LATIN.search(chr(code))]
+    assert len(letters) > 500
+    rng = random.Random(6)
+    for length in (3, 20, 2000):
+        for _ in range(300):
+            text = "".join(rng.choices(letters, k=length)) + " it's we'll  \n\t x"
+            assert LATIN_WORD.findall(text) == regex.findall(WORD_PATTERN, text)
+
+
+def test_unknown_ids_raise_and_null_ids_are_empty(spark, ranks_path):
+    rows = spark.createDataFrame([(None,), ([],), ([71, 72],)], "ids array<int>")
+    assert [bytes(row["decoded"]) for row in decode_ids(rows, "ids", ranks_path).collect()][:2] == [
+        b"", b""]
+    with pytest.raises(Exception, match="not in the vocabulary"):
+        decode_ids(spark.createDataFrame([([1 << 20],)], "ids array<int>"), "ids",
+                   ranks_path).collect()
