@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.plans import (bronze, checks, customers, marts, models, orders, products, refresh,
-                            silver)
+                            retention, silver)
 from emporium.session import database_name, output_root
 from emporium.sources.exports import ShopExports
-from emporium.sources.tables import save_layer, write_table
+from emporium.sources.tables import read_table, save_layer, write_table
 
 # Dates the reports are pinned to, so that their results do not move with the clock.
 RANK_AS_OF = "2026-02-26"
 ACTIVITY_AS_OF = "2022-08-01"
+CAMPAIGN_AS_OF = "2022-05-01T00:00:00Z"
 
 
 def _job_root(spark: SparkSession, job: str) -> str:
@@ -207,20 +208,23 @@ def customer_rank_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, buyers and ranked spend per country and province."""
     exports = ShopExports(spark, source_dir)
-    return customers.sales_by_province(marts.customer_measures(
-        _clean_customers(exports), silver.line_items(exports.orders), RANK_AS_OF))
+    return customers.sales_by_province(marts.with_line_measures(
+        customers.customer_traits(exports.customers, "home_country", "home_location"),
+        marts.customer_line_measures(silver.line_items(exports.orders))))
 
 
 def sales_by_device(spark: SparkSession, source_dir: str) -> DataFrame:
     """Successful orders, revenue and buyers per device type."""
     exports = ShopExports(spark, source_dir)
-    return customers.sales_by_device(_clean_customers(exports), exports.orders)
+    return customers.sales_by_device(
+        customers.customer_traits(exports.customers, "device_type"), exports.orders)
 
 
 def sales_by_age_band(spark: SparkSession, source_dir: str) -> DataFrame:
     """Successful orders, revenue and buyers by age band and gender."""
     exports = ShopExports(spark, source_dir)
-    return customers.sales_by_age_band(_clean_customers(exports), exports.orders)
+    return customers.sales_by_age_band(
+        customers.customer_traits(exports.customers, "birthdate", "gender"), exports.orders)
 
 
 def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,7 +262,9 @@ def new_vs_returning_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 def shipment_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distance from each order's delivery point to its buyer's home."""
     exports = ShopExports(spark, source_dir)
-    return customers.shipment_distance(_clean_customers(exports), exports.orders)
+    return customers.shipment_distance(
+        customers.customer_traits(exports.customers, "home_location_lat", "home_location_long"),
+        exports.orders)
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -433,7 +439,7 @@ def validated_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
                                    exports.products)
     path = f"{root}/silver/checked_order_lines"
     write_table(checked, path, merge=False, partition_by=["outcome"])
-    stored = spark.read.schema(checked.schema).parquet(path)
+    stored = read_table(spark, path).select(*checked.columns)
     save_layer(checks.quarantined_lines(stored), f"{root}/quarantine/order_lines", merge=False)
     return checks.valid_lines(stored)
 
@@ -446,6 +452,11 @@ def payment_failure_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.payment_failure_model(exports.orders, _clean_customers(exports))
 
 
+def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each buyer is to buy again within 90 days."""
+    return retention.repeat_purchase_model(ShopExports(spark, source_dir).orders, CAMPAIGN_AS_OF)
+
+
 def customer_kmeans_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Behavioural segments of buyers."""
     exports = ShopExports(spark, source_dir)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.timeparts import parse_instant
 from emporium.operators.merge import upsert_latest
 from emporium.sources.exports import ORDER_COLUMNS
-from emporium.sources.tables import read_table, write_table
+from emporium.sources.tables import existing_schema, read_table, write_table
 
 # The key columns first, the others as exported.
 BOOKING_COLUMNS = sorted(ORDER_COLUMNS, key=lambda name: name != "booking_id")
@@ -20,29 +20,15 @@ def booking_rows(raw_orders: DataFrame) -> DataFrame:
         *BOOKING_COLUMNS)
 
 
-def newest_copy(spark: SparkSession, path: str) -> str | None:
-    """Name of the complete copy written last among ``a`` and ``b`` under ``path``, if any."""
-    jvm = spark.sparkContext._jvm
-    written = {}
-    for name in ("a", "b"):
-        done = jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/_SUCCESS")
-        files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if files.exists(done):
-            written[name] = files.getFileStatus(done).getModificationTime()
-    return max(written, key=written.get, default=None)
-
-
 def merge_bookings(batch: DataFrame, target_path: str, fmt: str = "parquet") -> DataFrame:
     """Merge a batch of raw order rows into the bookings table at ``target_path``.
 
-    The table has two copies that take turns: the merged rows replace the older one, which
-    becomes the current table once it is complete. A merge that stops midway leaves the current
-    copy as it was, and running it again completes it. Returns the table as stored.
+    The merged rows take the place of the table once they are complete. A merge that stops midway
+    leaves it as it was, and running it again completes it. Returns the table as stored.
     """
     spark = batch.sparkSession
-    newest = newest_copy(spark, target_path)
-    current = read_table(spark, f"{target_path}/{newest}", fmt) if newest else None
+    current = read_table(spark, target_path, fmt) if existing_schema(
+        spark, target_path, fmt) else None
     merged = upsert_latest(current, booking_rows(batch), ["booking_id"], F.col("created_at"))
-    path = f"{target_path}/{'b' if newest == 'a' else 'a'}"
-    write_table(merged, path, fmt=fmt, merge=False)
-    return read_table(spark, path, fmt)
+    write_table(merged, target_path, fmt=fmt, merge=False)
+    return read_table(spark, target_path, fmt)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.casting import to_number
+from emporium.functions.casting import cast_columns, to_number
 from emporium.functions.geo import haversine_km
 from emporium.functions.timeparts import (MICROS_PER_DAY, month_index,
                                           parse_instant, utc_date, utc_month, whole_years)
@@ -17,6 +17,7 @@ from emporium.operators.scan import running_by_key
 from emporium.plans.marts import is_success, succeeded
 from emporium.plans.orders import (DISTINCT_ORDERS_SQL, distinct_orders,
                                     successful_orders)
+from emporium.plans.silver import CUSTOMER_TYPES
 from emporium.session import materialize
 
 
@@ -51,6 +52,19 @@ def customer_rank_per_order(customers: DataFrame, raw_orders: DataFrame) -> Data
                          "customer_rank_by_revenue")
 
 
+def customer_traits(raw_customers: DataFrame, *columns: str) -> DataFrame:
+    """One row per customer id with the smallest combination of ``columns`` among its records, NULL last.
+
+    Conflicting records of a customer so give the same report on every run.
+    """
+    typed = cast_columns(raw_customers.select("customer_id", *columns), {
+        name: CUSTOMER_TYPES[name] for name in ("customer_id", *columns) if name in CUSTOMER_TYPES})
+    order = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]
+    smallest = typed.groupBy("customer_id").agg(F.min(F.struct(*order)).alias("_traits"))
+    return smallest.select("customer_id", *(F.col("_traits")[name].alias(name)
+                                            for name in columns))
+
+
 def sales_by_province(ranking: DataFrame) -> DataFrame:
     """Customers, buyers and line-weighted spend per country and province."""
     return ranking.groupBy("home_country", "home_location").agg(

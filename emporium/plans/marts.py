@@ -60,15 +60,45 @@ def customer_line_measures(lines: DataFrame) -> DataFrame:
     lines add 0 to the spend, so the spend is NULL only when every line succeeded and had a
     NULL amount.
     """
-    ok = is_success()
     return lines.groupBy("customer_id").agg(
+        *_line_aggregates(), F.avg(_ticket()).alias("avg_ticket"),
+        F.lit(True).alias("_has_lines"))
+
+
+def _ticket() -> Column:
+    return F.when(is_success(), F.col("total_amount"))
+
+
+def _line_aggregates() -> list[Column]:
+    ok = is_success()
+    return [
         F.count(F.when(ok, F.lit(1))).alias("total_orders"),
         F.sum(F.when(ok, F.col("total_amount")).otherwise(F.lit(0.0))).alias("total_spent"),
-        F.avg(F.when(ok, F.col("total_amount"))).alias("avg_ticket"),
         F.min(F.when(ok, F.col("created_at"))).alias("first_purchase_date"),
         F.max(F.when(ok, F.col("created_at"))).alias("last_purchase_date"),
-        F.lit(True).alias("_has_lines"),
-    )
+    ]
+
+
+def customer_line_sums(lines: DataFrame) -> DataFrame:
+    """:func:`customer_line_measures` in a form that can be added up over several sets of lines."""
+    return lines.groupBy("customer_id").agg(
+        *_line_aggregates(), F.sum(_ticket()).alias("ticket_sum"),
+        F.count(_ticket()).alias("tickets"))
+
+
+def added_customer_sums(sums: DataFrame) -> DataFrame:
+    """One row per customer from several rows of :func:`customer_line_sums`."""
+    return sums.groupBy("customer_id").agg(
+        *(F.sum(name).alias(name) for name in ("total_orders", "total_spent")),
+        F.min("first_purchase_date").alias("first_purchase_date"),
+        F.max("last_purchase_date").alias("last_purchase_date"),
+        *(F.sum(name).alias(name) for name in ("ticket_sum", "tickets")))
+
+
+def measures_from_sums(sums: DataFrame) -> DataFrame:
+    """:func:`customer_line_measures` of all lines that went into the sums."""
+    return sums.withColumns({"avg_ticket": F.try_divide("ticket_sum", "tickets"),
+                             "_has_lines": F.lit(True)}).drop("ticket_sum", "tickets")
 
 
 def with_line_measures(customers: DataFrame, measures: DataFrame) -> DataFrame:
@@ -88,19 +118,42 @@ def customer_measures(customers: DataFrame, lines: DataFrame,
     Customers without any line get 0 orders and 0.0 spend; lifetime runs from the join date to
     ``as_of`` (today when None).
     """
-    return with_line_measures(customers, customer_line_measures(lines)).withColumn(
-        "customer_lifetime_days", F.datediff(_as_of(as_of), F.col("first_join_date")))
+    return _with_lifetime(with_line_measures(customers, customer_line_measures(lines)), as_of)
+
+
+def _with_lifetime(customers: DataFrame, as_of: dt.date | str | None) -> DataFrame:
+    return customers.withColumn("customer_lifetime_days",
+                                F.datediff(_as_of(as_of), F.col("first_join_date")))
 
 
 def customer_rank(customers: DataFrame, lines: DataFrame,
                   as_of: dt.date | str | None = None) -> DataFrame:
     """:func:`customer_measures` with a dense spend rank, highest first, NULL last."""
-    measures = customer_measures(customers, lines, as_of).select(
+    return customer_rank_from(customers, customer_line_measures(lines), as_of)
+
+
+def customer_rank_from(customers: DataFrame, measures: DataFrame,
+                       as_of: dt.date | str | None = None) -> DataFrame:
+    """:func:`customer_rank` from measures per customer instead of lines."""
+    rows = _with_lifetime(with_line_measures(customers, measures), as_of).select(
         *(name for name in CUSTOMER_RANK_COLUMNS if name != "customer_rank_by_revenue"))
-    return dense_rank_by(measures, "total_spent", "customer_rank_by_revenue").select(
+    return dense_rank_by(rows, "total_spent", "customer_rank_by_revenue").select(
         *CUSTOMER_RANK_COLUMNS)
 
 
+def product_line_sums(lines: DataFrame) -> DataFrame:
+    """Units, line-weighted revenue and number of successful lines per product id."""
+    return lines.where(is_success()).groupBy("product_id").agg(
+        F.sum("quantity").alias("quantity"), F.sum("total_amount").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"))
+
+
+def added_product_sums(sums: DataFrame) -> DataFrame:
+    """One row per product id from several rows of :func:`product_line_sums`."""
+    return sums.groupBy("product_id").agg(
+        *(F.sum(name).alias(name) for name in ("quantity", "revenue", "lines")))
+
+
 def product_sales(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Units, line-weighted revenue and line count per product over successful lines.
 
@@ -109,18 +162,18 @@ def product_sales(products: DataFrame, lines: DataFrame) -> DataFrame:
     partial sums per label set gives the same totals (an id listed twice still counts its
     lines twice), while the join only sees one row per sold id.
     """
-    sold = lines.where(is_success()).groupBy("product_id").agg(
-        F.sum("quantity").alias("_qty"),
-        F.sum("total_amount").alias("_revenue"),
-        F.count(F.lit(1)).alias("_lines"),
-    )
+    return product_sales_from(products, product_line_sums(lines))
+
+
+def product_sales_from(products: DataFrame, sums: DataFrame) -> DataFrame:
+    """:func:`product_sales` from sums per product id instead of lines."""
     keys = ["product_id", "product_display_name", "gender", "master_category", "sub_category",
             "article_type"]
-    paired = products.select(*keys).join(sold, "product_id", "inner")
+    paired = products.select(*keys).join(sums, "product_id", "inner")
     grouped = paired.groupBy(*keys).agg(
-        F.sum("_qty").alias("total_quantity_sold"),
-        F.sum("_revenue").alias("total_revenue"),
-        F.sum("_lines").alias("total_orders"),
+        F.sum("quantity").alias("total_quantity_sold"),
+        F.sum("revenue").alias("total_revenue"),
+        F.sum("lines").alias("total_orders"),
     )
     return grouped.select(
         "product_id", F.col("product_display_name").alias("product"), "total_quantity_sold",

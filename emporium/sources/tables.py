@@ -1,7 +1,8 @@
 """Layer tables: write by path, merge schemas, publish by name, read back.
 
-Tables are Parquet folders replaced on every run, so a rerun never accumulates rows. A
-schema-merging overwrite keeps the columns of the earlier table that the new rows lack (as
+Tables are replaced on every run, so a rerun never accumulates rows. The new rows go to a folder of
+their own beside the current one and take its place once they are complete; the two folders take
+turns. So a write that stops midway leaves the table as it was. A schema-merging overwrite keeps the columns of the earlier table that the new rows lack (as
 NULL), appends new columns at the end and refuses a column whose type changed, before anything
 is written. Only the earlier table's schema is read, never its rows, so the overwrite does not
 read the path it replaces.
@@ -14,18 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
+from emporium.sources.versions import VersionedTables
+
 
 class SchemaConflictError(ValueError):
     """A column exists in the table and in the new rows with different types."""
 
 
 def existing_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> StructType | None:
-    """Schema of the table stored at ``path``, or None when the path does not exist. A path that
-    exists but holds no readable table raises the error, so its loss is not taken for a start."""
+    """Schema of the table stored at ``path``, or None when no write there has finished yet."""
     try:
-        return spark.read.format(fmt).load(path).schema
+        return read_table(spark, path, fmt).schema
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
@@ -65,29 +67,24 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", merge: bool = Tr
     Returns the shaped DataFrame that was written.
     """
     shaped = merge_schema(df, existing_schema(df.sparkSession, path, fmt) if merge else None)
-    writer = shaped.write.mode("overwrite").format(fmt).options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    table = VersionedTables(df.sparkSession, path, fmt)
+    state = table.state()
+    folder = "b" if state["parts"].get("") == ["a"] else "a"
+    state["parts"] = {"": [table.write(shaped, "", folder, options, partition_by)]}
+    table.commit(state)
     return shaped
 
 
 def publish_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """Register the files at ``path`` under ``name`` (``database.table``) for SQL users.
-
-    The name is dropped and registered again so that a changed schema is picked up; dropping
-    an external table leaves its files alone.
-    """
-    if "." in name:
-        database = name.split(".")[0]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+    """Register the table at ``path`` under ``name`` (``database.table``) for SQL users."""
+    VersionedTables(spark, path, fmt).publish("", name)
 
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a layer table by path."""
-    return spark.read.format(fmt).load(path)
+    """Read a layer table by path; plain files that another program wrote there will do as well."""
+    table = VersionedTables(spark, path, fmt)
+    parts = table.state()["parts"].get("")
+    return table.read_parts(parts) if parts else spark.read.format(fmt).load(path)
 
 
 def save_layer(df: DataFrame, path: str, name: str | None = None, fmt: str = "parquet",

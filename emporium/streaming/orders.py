@@ -26,10 +26,10 @@ from emporium.functions.timeparts import parse_instant, utc_date
 from emporium.operators.dedup import keep_latest_per_key
 from emporium.operators.indexing import with_row_index
 from emporium.operators.ranking import dense_rank_by
-from emporium.plans.bookings import newest_copy
 from emporium.plans.marts import customer_line_measures, is_success, with_line_measures
 from emporium.plans.silver import LINE_COLUMNS, expand_baskets, line_items, orders_without_lines
 from emporium.sources.exports import ORDER_SCHEMA
+from emporium.sources.tables import read_table, write_table
 
 # transaction_id = (batch_id + 1) * 2^40 + position of the order row in its batch: unique
 # across batches for up to 2^40 order rows per batch and 2^23 batches.
@@ -138,15 +138,15 @@ def start_customer_rank(spark: SparkSession, landing: str, customers: DataFrame,
                         available_now: bool = True) -> StreamingQuery:
     """Keep the line-weighted ranking of ``customers`` (clean, one row per id) up to date.
 
-    Each batch adds its changed customers to the running measures in ``table`` and writes the
-    new ranking to one of two folders under ``ranking``, leaving the one before readable.
+    Each batch adds its changed customers to the running measures in ``table`` and replaces the
+    table at ``ranking``. It ranks all customers anew, so long triggers suit it.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_totals(batch, table, batch_id, ["customer_id"])
         measures = current_totals(spark, table, ["customer_id"])
         ranked = dense_rank_by(with_line_measures(customers.select("customer_id"), measures),
                                "total_spent", "customer_rank_by_revenue")
-        ranked.write.mode("overwrite").parquet(f"{ranking}/{'ab'[batch_id % 2]}")
+        write_table(ranked, ranking, merge=False)
 
     lines = line_items(order_stream(spark, landing, fmt, max_files_per_trigger))
     return _start(customer_line_measures(lines), checkpoint, handle, mode="update",
@@ -155,7 +155,7 @@ def start_customer_rank(spark: SparkSession, landing: str, customers: DataFrame,
 
 def current_ranking(spark: SparkSession, ranking: str) -> DataFrame:
     """The ranking as of the last finished batch."""
-    return spark.read.parquet(f"{ranking}/{newest_copy(spark, ranking)}")
+    return read_table(spark, ranking)
 
 
 def start_customer_spend(spark: SparkSession, landing: str, table: str, checkpoint: str,

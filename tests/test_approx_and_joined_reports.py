@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium import jobs
 from emporium.functions.timeparts import parse_instant, utc_date
+from emporium.functions.casting import cast_columns
 from emporium.plans import customers, marts, orders, silver
 from emporium.sources.exports import ShopExports
 
@@ -51,10 +52,19 @@ def test_quantiles_are_data_values_near_their_rank(spark, folder):
             assert positions and min(abs(p - target) for p in positions) <= 0.01 * n + 1e-9
 
 
-def test_reports_over_clean_customers_match_brute_force(spark, folder):
+def smallest_traits(exports, *names):
+    """Per customer the smallest values of the columns among its records, NULL last."""
+    typed = cast_columns(exports.customers, silver.CUSTOMER_TYPES)
+    found = {}
+    for row in typed.select("customer_id", *names).collect():
+        found.setdefault(row.customer_id, []).append(row)
+    return {key: min(rows, key=lambda row: [(row[n] is None, row[n] or 0) for n in names])
+            for key, rows in found.items()}
+
+
+def test_sales_by_device_match_brute_force(spark, folder):
     exports = ShopExports(spark, folder)
-    clean = silver.clean_customers(exports.customers).cache()
-    people = {r.customer_id: r for r in clean.collect()}
+    people = smallest_traits(exports, "device_type")
     ok_orders = orders.successful_orders(exports.orders).select(
         "customer_id", "amount", "created_ts").collect()
     device = defaultdict(lambda: [0, 0.0, set()])
@@ -67,9 +77,8 @@ def test_reports_over_clean_customers_match_brute_force(spark, folder):
         cell[1] += o.amount or 0.0
         cell[2].add(o.customer_id)
     got = {r.device_type: (r.orders, r.revenue, r.buyers)
-           for r in customers.sales_by_device(clean, exports.orders).collect()}
+           for r in jobs.sales_by_device(spark, folder).collect()}
     assert got == {k: (v[0], v[1], len(v[2])) for k, v in device.items()}
-    clean.unpersist()
 
 
 def test_customer_profile_joins_the_customer_reports(spark, data_root):
@@ -104,8 +113,7 @@ def _whole_years(birth, day):
 def test_age_bands_province_and_distance_match_brute_force(spark, data_root):
     folder = f"{data_root}/odd"
     exports = ShopExports(spark, folder)
-    clean = silver.clean_customers(exports.customers).cache()
-    people = {r.customer_id: r for r in clean.collect()}
+    people = smallest_traits(exports, "birthdate", "gender")
     ok = orders.successful_orders(exports.orders).select(
         "customer_id", "amount", F.col("created_ts")).collect()
 
@@ -124,23 +132,26 @@ def test_age_bands_province_and_distance_match_brute_force(spark, data_root):
         cell[1] += o.amount or 0.0
         cell[2].add(o.customer_id)
     got = {(r.age_band, r.gender): (r.orders, r.revenue, r.buyers)
-           for r in customers.sales_by_age_band(clean, exports.orders).collect()}
+           for r in jobs.sales_by_age_band(spark, folder).collect()}
     assert got == {k: (v[0], v[1], len(v[2])) for k, v in bands.items()}
 
+    clean = silver.clean_customers(exports.customers)
+    people = smallest_traits(exports, "home_country", "home_location")
     ranking = marts.customer_rank(clean, silver.line_items(exports.orders), "2026-02-26")
     rows = ranking.collect()
     provinces = defaultdict(lambda: [0, 0, 0.0])
     for r in rows:
-        cell = provinces[(r.home_country, r.home_location)]
+        cell = provinces[people[r.customer_id][1:]]
         cell[0] += 1
         cell[1] += r.total_orders > 0
         cell[2] += r.total_spent or 0.0
     got = {(r.home_country, r.home_location): (r.customers, r.buyers, r.total_spent)
-           for r in customers.sales_by_province(ranking).collect()}
+           for r in jobs.sales_by_province(spark, folder).collect()}
     assert got == {k: tuple(v) for k, v in provinces.items()}
 
+    people = smallest_traits(exports, "home_location_lat", "home_location_long")
     distances = {(r.booking_id, r.created_at): (r.customer_id, r.distance_km)
-                 for r in customers.shipment_distance(clean, exports.orders).collect()}
+                 for r in jobs.shipment_distance(spark, folder).collect()}
     raw = orders.distinct_orders(exports.orders).collect()
     expected = {}
     for o in raw:
@@ -166,7 +177,6 @@ def test_age_bands_province_and_distance_match_brute_force(spark, data_root):
         assert got_cid == cid
         assert (got_d is None) == (d is None), (key, got_d, d)
         assert d is None or abs(got_d - d) < 1e-6
-    clean.unpersist()
 
 
 def parse_time(text):

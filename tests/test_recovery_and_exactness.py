@@ -6,7 +6,6 @@ import math
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from emporium.functions.casting import to_number
 from emporium.operators.ranking import dense_rank_by
@@ -14,6 +13,7 @@ from emporium.operators.scan import running_by_key
 from emporium.plans import bookings
 from emporium.sources.exports import PRODUCT_SCHEMA, ShopExports, read_export
 from emporium.sources.tables import existing_schema, write_table
+from emporium.sources.versions import VersionedTables
 
 
 def test_a_merge_that_stops_while_writing_loses_no_booking(spark, small_dir, tmp_path,
@@ -23,24 +23,23 @@ def test_a_merge_that_stops_while_writing_loses_no_booking(spark, small_dir, tmp
     target = str(tmp_path / "bookings")
     bookings.merge_bookings(orders.where(early), target)
 
-    def stop_midway(df, path, **_):
-        df.limit(1).write.mode("overwrite").parquet(path)
-        (tmp_path / "bookings" / path.rpartition("/")[2] / "_SUCCESS").unlink()
+    def stop_midway(*_, **__):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
-        patch.setattr(bookings, "write_table", stop_midway)
+        patch.setattr(VersionedTables, "commit", stop_midway)
         with pytest.raises(RuntimeError):
             bookings.merge_bookings(orders.where(~early), target)
     merged = bookings.merge_bookings(orders.where(~early), target)
     assert merged.count() == orders.select("booking_id").distinct().count()
 
 
-def test_a_damaged_table_is_an_error_and_not_a_new_one(spark, tmp_path):
+def test_a_folder_without_a_finished_write_is_no_table_yet(spark, tmp_path):
     assert existing_schema(spark, str(tmp_path / "none")) is None
     (tmp_path / "emptied").mkdir()
-    with pytest.raises(AnalysisException):
-        existing_schema(spark, str(tmp_path / "emptied"))
+    assert existing_schema(spark, str(tmp_path / "emptied")) is None
+    spark.range(2).write.parquet(str(tmp_path / "plain"))
+    assert existing_schema(spark, str(tmp_path / "plain")).fieldNames() == ["id"]
 
 
 def test_extreme_amounts_stay_with_their_customer(spark):
@@ -89,4 +88,4 @@ def test_csv_columns_are_taken_by_name(spark, tmp_path):
 
 def test_writer_options_reach_the_files(spark, tmp_path):
     write_table(spark.range(3), str(tmp_path / "t"), options={"compression": "gzip"})
-    assert list((tmp_path / "t").glob("*.gz.parquet"))
+    assert list((tmp_path / "t").rglob("*.gz.parquet"))

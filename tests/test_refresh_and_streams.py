@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emporium.plans import checks, marts, orders, refresh, silver
 from emporium.sources.exports import ShopExports
-from emporium.sources.tables import read_table
+from emporium.sources.versions import VersionedTables
 from emporium.streaming import orders as streams
 from tests.compare import differences
 
@@ -26,9 +26,10 @@ def test_full_refresh_twice_gives_same_tables(spark, odd_dir, tmp_path):
     assert set(first) == set(refresh.LAYER_TABLES)
     assert first["bronze_transactions"] == exports.orders.count()
     assert first["silver_customer"] == exports.customers.select("customer_id").distinct().count()
-    lines = read_table(spark, refresh.table_path(root, "silver_transactions"))
+    tables = VersionedTables(spark, root)
+    lines = tables.read("silver_transactions")
     assert first["silver_transactions"] == silver.order_lines(exports.orders).count()
-    gold = read_table(spark, refresh.table_path(root, "gold_product_sales"))
+    gold = tables.read("gold_product_sales")
     expected = marts.product_sales(silver.clean_products(exports.products), lines)
     assert Counter(map(tuple, gold.collect())) == Counter(map(tuple, expected.collect()))
     assert spark.table("emporium_refresh_test.gold_customer_rank").count() == first[
