@@ -5,16 +5,21 @@ same number of words and may overlap: of as many neighbouring places as a paragr
 starts at the place whose following words have the lowest hash. Those are the same in every copy
 of a passage, so one that is nearly twice as long as a paragraph always holds a common one,
 whatever surrounds it. Paragraphs that agree in the minimum hashes of a band collide;
-the number of bands is tuned to the wanted recall. Colliding paragraphs are verified by the exact
-Jaccard similarity of their shingle sets, and connected components of the verified links form the
-groups of which one document keeps its paragraph.
+the number of bands is tuned to the wanted recall. Colliding paragraphs that share a rare shingle are
+verified by the exact Jaccard similarity of their shingle sets, and connected components of the verified
+links form the groups of which one document keeps its paragraph.
+
+Similar sets can only differ in few shingles. So in any fixed order of all shingles, the first few of
+one set and those of the other have one in common. This spares most comparisons within a band, and it
+deals the paragraphs of a crowded band out to many tasks without losing a pair.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -23,13 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.bitfilter import flag_possible, key_bits
-from emporium.llm.linking import Links
 from emporium.llm.storage import stored
 from emporium.operators.graph import connected_components
 
 SHINGLE = 5
 BAND_ROWS = 2
 TEXT_BLOCK = 64
+# Paragraphs from which on a band is dealt out by shingles as well.
+CROWDED = 10_000
 ODD = np.random.default_rng(3).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -94,6 +100,53 @@ def over_paragraphs(reduce: np.ufunc, values: np.ndarray, starts: np.ndarray,
     return reduce.reduceat(np.append(values, values[-1]), places)[::2]
 
 
+def telling_count(shingles: int, similarity: float) -> int:
+    """Of sets that similar, this many first shingles in any fixed order always share one."""
+    return shingles - math.ceil(similarity * shingles) + 1
+
+
+def telling_shingles(hashes: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` lowest different hashes of each row; a row with fewer repeats its lowest."""
+    ordered = np.sort(hashes, axis=1)
+    again = np.zeros(ordered.shape, bool)
+    again[:, 1:] = ordered[:, 1:] == ordered[:, :-1]
+    places = np.argsort(again, axis=1, kind="stable")[:, :count]
+    lowest = np.take_along_axis(ordered, places, 1)
+    return np.where(np.take_along_axis(again, places, 1), ordered[:, :1], lowest)
+
+
+def similar_links(sets: Sequence[frozenset], similarity: float) -> list[tuple[int, int]]:
+    """Links that connect all sets whose Jaccard similarity is at least ``similarity``.
+
+    Each set is compared with those that share one of its rarest shingles, and only until one of
+    each connected group is found to be similar.
+    """
+    held = Counter(chain.from_iterable(sets))
+    group, links = list(range(len(sets))), []
+    index: defaultdict[int, dict[int, list[int]]] = defaultdict(dict)
+
+    def find(row: int) -> int:
+        while group[row] != row:
+            group[row] = row = group[group[row]]
+        return row
+
+    for row, own in enumerate(sets):
+        rare = sorted(own, key=lambda shingle: (held[shingle], shingle))
+        for shingle in rare[:telling_count(len(own), similarity)]:
+            groups = index[shingle]
+            for name, rows in list(groups.items()):
+                if find(name) == find(row):
+                    continue
+                for other in rows:
+                    common = len(own & sets[other])
+                    if common >= similarity * (len(own) + len(sets[other]) - common):
+                        group[find(row)] = find(name)
+                        links.append((row, other))
+                        break
+            groups.setdefault(find(row), []).append(row)
+    return links
+
+
 def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float = 0.8,
                         recall: float = 0.99, least_words: int = 25) -> DataFrame:
     """Every paragraph of ``least_words`` that another row holds too, alike in at least
@@ -105,13 +158,16 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
     overlap. ``least_words`` is at least 5.
 
     Columns: ``key``, ``start`` (its first word), ``words``, ``paragraph_id`` (its group),
-    ``keep_id`` (the smallest key that holds it) and ``removed``, true in all other rows. NULL
-    and short texts hold none; repeats within one text alone are not reported. ``rows`` is
-    read twice.
+    ``keep_id`` (the smallest key that holds it) and ``removed``, true in all other rows. Rows without
+    a key keep a paragraph only if no row with one holds it. Rows with the same key and different
+    texts are different rows; those equal in both count as one. NULL and short texts hold none;
+    repeats within one text alone are not reported. ``rows`` is read twice.
     """
     bands = bands_for(similarity, recall)
     kind = rows.schema[key].dataType.simpleString()
+    telling = telling_count(least_words - SHINGLE + 1, similarity)
     texts = rows.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("key", "text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,11 +185,12 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
             if found:
                 at, starts, ids, keys = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at)), pa.array(starts, pa.int32()),
+                    [batch.column(0).take(pa.array(at)), batch.column(2).take(pa.array(at)),
+                     pa.array(starts, pa.int32()),
                      pa.array(ids.view(np.int64)),
                      pa.FixedSizeListArray.from_arrays(keys.ravel().view(np.int64), bands).cast(
                          pa.list_(pa.int64()))],
-                    names=["key", "start", "id", "bands"])
+                    names=["key", "row", "start", "id", "bands"])
 
     def word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside = np.arange(least_words)
@@ -152,15 +209,21 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
                             pa.binary(4 * least_words), len(ids), [None, pa.py_buffer(own)]).cast(
                             pa.binary())], names=["id", "own"])
 
-    def verify(ids: np.ndarray, sets: list[frozenset]) -> list[tuple[int, int]]:
-        links = Links(len(ids))
-        for row, own in enumerate(sets):
-            later = row + 1 + np.flatnonzero(links.group[row + 1:] != links.group[row])
-            alike = [at for at in later.tolist()
-                     if len(own & sets[at]) >= similarity * len(own | sets[at])]
-            if alike:
-                links.join(row, np.array(alike))
-        return [(ids[a], ids[b]) for a, b in links.found]
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Members of crowded bands, once under each of their telling shingles."""
+        for batch in batches:
+            if batch.num_rows:
+                bands = batch.column(0).to_numpy().view(np.uint64)
+                codes = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint32)
+                found = telling_shingles(shingle_hashes(codes.astype(np.uint64).reshape(
+                    -1, least_words)), telling)
+                fresh = np.ones(found.shape, bool)
+                fresh[:, 1:] = found[:, 1:] != found[:, :1]
+                parts = mixed(found + mixed(bands)[:, None])[fresh]
+                rows = pa.array(np.nonzero(fresh)[0])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(parts.view(np.int64)), batch.column(1).take(rows),
+                     batch.column(2).take(rows)], names=["band", "id", "own"])
 
     def members_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         bands, ids, own = (column.to_pylist() for column in batch.columns)
@@ -174,7 +237,7 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
             links = []
             for band, paragraph, own in rows:
                 if band != open_band:
-                    links += verify(np.array(ids), sets) if len(ids) > 1 else []
+                    links += [(ids[a], ids[b]) for a, b in similar_links(sets, similarity)]
                     open_band, ids, sets = band, [], []
                 ids.append(paragraph)
                 sets.append(frozenset(own))
@@ -184,12 +247,12 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
                     [pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
 
     spans = stored(texts.mapInArrow(
-        cut, f"key {kind}, start int, id long, bands array<long>"), "paragraphs")
-    banded = spans.select("key", "id", F.explode("bands").alias("band"))
+        cut, f"key {kind}, row long, start int, id long, bands array<long>"), "paragraphs")
+    banded = spans.select("row", "id", F.explode("bands").alias("band"))
     # Overlapping paragraphs of one text often collide; only a band of several texts can tell.
     colliding = stored(banded.groupBy("band").agg(
-        F.min("id").alias("low"), F.max("id").alias("high"), F.min("key").alias("first"),
-        F.max("key").alias("last")).where("low != high and first != last").select(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.min("row").alias("first"),
+        F.max("row").alias("last")).where("low != high and first != last").select(
         F.col("band").alias("_band")), "colliding-bands")
     members = stored(flag_possible(banded, key_bits(colliding, F.col("_band")), "_open",
                                    F.col("band")).where("_open").join(
@@ -198,9 +261,20 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
     sets = flag_possible(texts.select("text").mapInArrow(word_codes, "id long, own binary"),
                          key_bits(members, F.col("id")), "_open", F.col("id")).where("_open")
     sets = sets.groupBy("id").agg(F.first("own").alias("own"))
-    links = stored(members.join(sets, "id").select("band", "id", "own").repartition(
-        "band").sortWithinPartitions("band").mapInArrow(verify_bands, "a long, b long"),
-        "paragraph-links")
+    crowded = stored(members.groupBy("band").count().where(F.col("count") > CROWDED).select("band"),
+                     "crowded-bands")
+
+    def with_sets(rows: DataFrame) -> DataFrame:
+        return rows.join(sets, "id").select("band", "id", "own")
+
+    if crowded.isEmpty():
+        compared = with_sets(members)
+    else:
+        compared = with_sets(members.join(crowded, "band", "left_anti")).unionByName(
+            with_sets(members.join(crowded, "band", "left_semi")).mapInArrow(
+                deal, "band long, id long, own binary"))
+    links = stored(compared.repartition("band").sortWithinPartitions("band").mapInArrow(
+        verify_bands, "a long, b long"), "paragraph-links")
     edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias(
         "token"))
     groups = connected_components(edges.select("node").distinct(), edges, "node", "token")
@@ -211,12 +285,15 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
     grouped = flagged.where("not _open").withColumn("paragraph_id", F.col("id")).unionByName(
         flagged.where("_open").join(groups, F.col("id") == F.col("node"), "left").withColumn(
             "paragraph_id", F.coalesce("component", "id")).drop("node", "component")).drop("_open")
+    holder = F.struct(F.col("key").isNull(), "key", "row")
     repeats = stored(grouped.groupBy(F.col("paragraph_id").alias("_group")).agg(
-        F.min("key").alias("keep_id"), F.max("key").alias("_last")).where(
-        "keep_id != _last").drop("_last"), "repeated-paragraphs")
+        F.min(holder).alias("_keeper"), F.min("row").alias("_first"), F.max("row").alias(
+            "_last")).where("_first != _last").select(
+        "_group", F.col("_keeper.key").alias("keep_id"), F.col("_keeper.row").alias("_row")),
+        "repeated-paragraphs")
     found = flag_possible(grouped, key_bits(repeats, F.col("_group")), "_open",
                           F.col("paragraph_id")).where("_open").join(
         repeats, F.col("paragraph_id") == F.col("_group"))
     return found.select(
-        F.col("key").alias(key), "start", F.lit(least_words).alias("words"), "paragraph_id",
-        "keep_id", (F.col("key") != F.col("keep_id")).alias("removed"))
+        F.col("key").alias(key), F.col("start"), F.lit(least_words).alias("words"), "paragraph_id",
+        "keep_id", (F.col("row") != F.col("_row")).alias("removed"))
