@@ -34,8 +34,9 @@ from emporium.operators.graph import connected_components
 SHINGLE = 5
 BAND_ROWS = 2
 TEXT_BLOCK = 64
-# Paragraphs from which on a band is dealt out by shingles as well.
-CROWDED = 10_000
+# Paragraphs that one task compares at most, as it holds about 2 KB for each. A larger band is dealt out
+# by shingles as well, which stores each of its paragraphs several times.
+CROWDED = 100_000
 ODD = np.random.default_rng(3).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 

@@ -38,7 +38,7 @@ def test_telling_shingles_are_the_lowest_different_ones():
     assert paragraphs.telling_shingles(hashes, 3).tolist() == [[1, 2, 3], [2, 7, 9], [6, 6, 6]]
 
 
-@pytest.mark.parametrize("crowded", [3, 10_000])
+@pytest.mark.parametrize("crowded", [3, 100_000])
 def test_rows_without_a_key_or_with_the_same_key_hold_paragraphs(spark, monkeypatch, crowded):
     monkeypatch.setattr(paragraphs, "CROWDED", crowded)
     shared = [prose(50 + at, 90) for at in range(3)]
