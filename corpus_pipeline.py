@@ -7,6 +7,8 @@ the next one reads it, so a lost executor repeats no finished stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,31 @@ from emporium.llm.bitfilter import without_keys
 from emporium.llm.storage import stored
 
 
+def keep_where(docs: DataFrame, condition: str, judge: Callable[[DataFrame], DataFrame]
+               ) -> DataFrame:
+    """The documents for which ``condition`` holds on the columns that ``judge`` adds.
+
+    ``judge`` sees only ``doc_id``, ``text`` and one column with all others inside, so documents
+    keep their own columns even where ``judge`` uses the same names.
+    """
+    own = ("doc_id", "text")
+    others = F.struct(F.lit(0).alias("_"), *[name for name in docs.columns if name not in own])
+    judged = judge(docs.select(*own, others.alias("_document"))).where(condition)
+    return judged.select(*[name if name in own else F.col("_document").getField(name).alias(name)
+                           for name in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are more likely clean than toxic."""
     model = toxicity.fit_toxicity(docs, "doc_id", "text",
                                   jobs.training_labels(spark, folder, "toxic"))
-    scored = toxicity.score_toxicity(docs, "text", model)
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    return keep_where(docs, "toxicity < 0.5",
+                      lambda rows: toxicity.score_toxicity(rows, "text", model))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each set of equal texts."""
-    return copies.mark_copies(docs, "doc_id", "text").where("kept").select(*docs.columns)
+    return keep_where(docs, "kept", lambda rows: copies.mark_copies(rows, "doc_id", "text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,9 +52,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = leaks.find_leaks(docs, "text", jobs.table(spark, folder, "benchmark"), "item_id",
-                             "text")
-    return found.where(F.size("leaks") == 0).select(*docs.columns)
+    items = jobs.table(spark, folder, "benchmark")
+    return keep_where(docs, "size(leaks) = 0", lambda rows: leaks.find_leaks(
+        rows, "text", items, "item_id", "text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
