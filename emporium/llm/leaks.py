@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
+from emporium.llm.storage import stored
+
 WORD = re.compile(r"\w+")
 BLOCK_BYTES = 32 << 20
 
@@ -55,8 +57,9 @@ def find_leaks(rows: DataFrame, text: str, items: DataFrame, item: str, item_tex
 
     Words are runs of letters and digits in lower case. An item with fewer words than a shingle
     is found where a document holds exactly these words in a row. NULL items and items without
-    words are never found; repeated items are each reported. Rows are not shuffled. Items are held in memory in blocks of bounded size, so a
-    large benchmark only adds passes over the rows' batches.
+    words are never found; repeated items are each reported. Rows are not shuffled. Items are
+    held in memory one block of bounded size at a time: a benchmark of several blocks adds passes
+    over the rows, which are stored in between.
     """
     rows = rows.drop(into)
     kind = items.schema[item].dataType.simpleString()
@@ -68,6 +71,8 @@ def find_leaks(rows: DataFrame, text: str, items: DataFrame, item: str, item_tex
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64(item, item_text), F.lit(blocks)) == block).collect()
         found = _add_leaks(found, text, part, containment, shingle_words, into, kind)
+        if block < blocks - 1:
+            found = stored(found, "leaks")
     return found.withColumn(into, F.coalesce(into, F.array()))
 
 

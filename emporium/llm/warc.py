@@ -13,7 +13,7 @@ import gzip
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.copies import mark_copies
@@ -72,21 +72,32 @@ def write_archives(pages: DataFrame, key: str, url: str, html: str, folder: str,
                    segment_bytes: int = 16384) -> DataFrame:
     """Write one archive per task from pages marked by ``mark_revisits``; returns their paths.
 
-    NULL html is an empty payload. Names are unique to an attempt and only archives of finished
-    tasks are listed.
+    NULL html is an empty payload. A record's id holds the page's key and its payload's digest, so
+    different pages may share a key or lack one. Equal rows with a payload too short for revisits
+    get equal records. Names are unique to an attempt and only archives of finished tasks are
+    listed. ``segment_bytes`` of less than 1024 is refused.
     """
+    if segment_bytes < 1024:
+        raise ValueError("a segment must hold 1024 bytes or more")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import hashlib
         import uuid
+        from urllib.parse import quote
+
+        def name(digest: str, page: str | None) -> str:
+            return f"<urn:page:{digest}{'' if page is None else ':' + quote(page, safe='')}>"
 
         path, file = f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", None
         for batch in batches:
             for columns in small_slices(batch):
                 file = file or open_file(path, "w")
                 for row_key, uri, kind, refers_to, text in zip(*columns):
-                    payload, own = text.encode(), f"<urn:page:{row_key}>"
+                    payload = text.encode()
+                    digest = hashlib.sha256(payload).hexdigest()
+                    own = name(digest, row_key)
                     if kind == "revisit":
+                        own = name(f"{digest}-{uuid.uuid4().hex}", row_key)
                         block = f"{HTTP}Content-Length: {len(payload)}\r\n\r\n".encode()
                     else:
                         block = f"{HTTP}Transfer-Encoding: chunked\r\n\r\n".encode() + chunked(
@@ -95,8 +106,8 @@ def write_archives(pages: DataFrame, key: str, url: str, html: str, folder: str,
                     file.write(record({
                         "WARC-Type": kind, "WARC-Record-ID": own, "WARC-Target-URI": uri,
                         "WARC-Date": "1970-01-01T00:00:00Z",
-                        "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
-                        "WARC-Refers-To": refers_to and f"<urn:page:{refers_to}>",
+                        "WARC-Payload-Digest": f"sha256:{digest}",
+                        "WARC-Refers-To": name(digest, refers_to) if kind == "revisit" else None,
                         "WARC-Profile": PROFILE if kind == "revisit" else None,
                         "WARC-Segment-Number": None if whole else 1,
                         "Content-Type": "application/http; msgtype=response"},
@@ -175,18 +186,17 @@ def reassemble(records: DataFrame) -> DataFrame:
     first = [F.max_by(name, F.col("segment") == 1).alias(name) for name in columns[1:]]
     joined = records.where("segment > 0").groupBy("record_id").agg(
         *first, F.max("total_length").alias("total"), F.max("segment").alias("last"),
-        F.array_sort(F.collect_list(F.struct("segment", "block"))).alias("parts"))
-    block = F.expr("aggregate(parts, cast('' as binary), (a, x) -> concat(a, x.block))")
-    joined = joined.withColumn("block", block)
+        F.count("segment").alias("parts"),
+        F.expr("listagg(block) within group (order by segment)").alias("block"))
     return whole.unionByName(joined.select(*columns, "block", F.coalesce(
-        (F.size("parts") == F.col("last")) & (F.octet_length("block") == F.col("total")),
+        (F.col("parts") == F.col("last")) & (F.octet_length("block") == F.col("total")),
         F.lit(False)).alias("complete")))
 
 
 def read_pages(records: DataFrame) -> DataFrame:
-    """Payloads of reassembled records: ``page`` (its key as text), ``record_type``,
-    ``refers_to`` (likewise), ``payload`` (NULL for revisits), ``payload_bytes`` and
-    ``payload_digest``, both of the full payload. An incomplete record raises an error."""
+    """Payloads of reassembled records: ``page`` (its key as text, NULL where it has none),
+    ``record_type``, ``refers_to`` (likewise), ``payload`` (NULL for revisits), ``payload_bytes``
+    and ``payload_digest``, both of the full payload. An incomplete record raises an error."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,12 +214,13 @@ def read_pages(records: DataFrame) -> DataFrame:
                 [*batch.columns[:4], pa.array(payloads, pa.binary()), pa.array(sizes, pa.int64())],
                 names=["page", "record_type", "refers_to", "digest", "payload", "payload_bytes"])
 
-    page = r"<urn:page:(.*)>"
+    def page(name: str) -> Column:
+        own = r"^<urn:page:[^:]*:(.*)>$"
+        return F.when(F.col(name).rlike(own), F.url_decode(F.regexp_extract(name, own, 1)))
+
     parts = records.select(
-        F.regexp_extract("record_id", page, 1), "type",
-        F.nullif(F.regexp_extract(F.coalesce("refers_to", F.lit("")), page, 1), F.lit("")),
-        "digest", "complete", "block").toDF("page", "type", "refers_to", "digest", "complete",
-                                            "block")
+        page("record_id").alias("page"), "type", page("refers_to").alias("refers_to"), "digest",
+        "complete", "block")
     decoded = parts.mapInArrow(decode, "page string, record_type string, refers_to string, "
                                        "digest string, payload binary, payload_bytes long")
     return decoded.withColumn("payload_digest", F.coalesce(

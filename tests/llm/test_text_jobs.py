@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -258,6 +258,23 @@ def test_archives_round_trip_in_segments(spark, tmp_path):
     assert lacking.where("not complete").count() == 1
 
 
+def test_pages_may_share_a_key_or_lack_one(spark, tmp_path):
+    one, two, odd = "<p>one</p>" * 3000, "<p>two</p>" * 3000, "a:b/ü> +%\n"
+    pages = [("7", one), ("7", two), ("7", two), (None, one), (None, two + one), (None, None),
+             (odd, "odd"), (odd, "odd"), ("", "no name"), (None, "x" * 300), (None, "x" * 300)]
+    rows = spark.createDataFrame([(*page, "u") for page in pages],
+                                 "key string, html string, url string")
+    marked = warc.mark_revisits(rows, "key", "html")
+    archives = warc.write_archives(marked, "key", "url", "html", str(tmp_path), 2048)
+    got = warc.read_pages(warc.reassemble(warc.read_records(archives))).collect()
+    digests = [(key, hashlib.sha256((html or "").encode()).hexdigest()) for key, html in pages]
+    assert Counter((r["page"], r["payload_digest"]) for r in got) == Counter(digests)
+    revisits = [(r["page"], r["refers_to"]) for r in got if r["record_type"] == "revisit"]
+    assert Counter(revisits) == Counter([("7", "7"), (None, "7"), (None, None)])
+    with pytest.raises(ValueError):
+        warc.write_archives(marked, "key", "url", "html", str(tmp_path), 100)
+
+
 def test_maximal_segments_match_all_segments():
     rng = random.Random(2)
     for _ in range(200):
