@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import (bronze, checks, customers, marts, models, orders, products, refresh,
-                            retention, silver)
-from emporium.session import database_name, output_root
+from emporium.plans import (bronze, buyer_counts, checks, customers, marts, models, orders, products,
+                            refresh, retention, sequences, silver)
+from emporium.session import database_name, output_root, scratch_path
 from emporium.sources.exports import ShopExports
 from emporium.sources.tables import read_table, save_layer, write_table
 
@@ -21,6 +21,10 @@ RANK_AS_OF = "2026-02-26"
 ACTIVITY_AS_OF = "2022-08-01"
 CAMPAIGN_AS_OF = "2022-05-01T00:00:00Z"
 
+# A month, the months of a year so far, three whole years, and everything.
+BUYER_RANGES = [("2022-07-01", "2022-07-31"), ("2022-01-01", "2022-07-31"),
+                ("2019-01-01", "2021-12-31"), ("2016-08-07", "2022-07-31")]
+
 
 def _job_root(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}"
@@ -357,6 +361,23 @@ def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.association_rules(ShopExports(spark, source_dir).orders)
 
 
+def purchase_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sub-categories that many buyers follow from order to order."""
+    exports = ShopExports(spark, source_dir)
+    return sequences.purchase_sequences(
+        silver.line_items(exports.orders.where(marts.is_success())),
+        silver.clean_products(exports.products))
+
+
+def distinct_buyers_any_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated buyers per category over several ranges of dates, from stored daily sketches."""
+    exports = ShopExports(spark, source_dir)
+    sketches = buyer_counts.add_buyers(
+        silver.line_items(exports.orders.where(marts.is_success())),
+        silver.clean_products(exports.products), scratch_path(spark, "buyer-sketches"))
+    return buyer_counts.buyers_in_ranges(sketches, BUYER_RANGES)
+
+
 # Quality reports ----------------------------------------------------------------------------
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:

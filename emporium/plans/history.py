@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions.timeparts import parse_instant, utc_date
 from emporium.operators.dedup import keep_latest_per_key
+from emporium.plans.orders import distinct_orders
 from emporium.sources.tables import existing_schema, read_table, write_table
 
 
@@ -36,3 +38,21 @@ def apply_customer_export(export: DataFrame, path: str, date: dt.date | str) ->
         opened = history.where("valid_to is not null").unionByName(pairs.select(F.inline(versions)))
     write_table(opened, path, merge=False)
     return read_table(spark, path)
+
+
+def orders_with_customer_version(raw_orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Each distinct order with its customer's record of that time, so that a later move or new
+    device doesn't rewrite past sales.
+
+    ``history`` holds versions that never overlap, as :func:`apply_customer_export` keeps them; each
+    begins at midnight UTC. Orders that no version covers stay, with NULLs. The join is on the
+    customer, so adaptive execution can split a very active one over many tasks.
+    """
+    orders = distinct_orders(raw_orders).select(
+        "booking_id", parse_instant("created_at").alias("created_at"), "customer_id")
+    versions = history.select(F.col("customer_id").alias("_customer"), "valid_from", "valid_to",
+                              "email", "device_id", "device_type", "home_location")
+    day = utc_date("created_at")
+    valid = (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+    return orders.join(versions, (F.col("customer_id") == F.col("_customer")) & valid, "left").drop(
+        "_customer", "valid_to")

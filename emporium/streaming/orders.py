@@ -27,6 +27,7 @@ from emporium.operators.dedup import keep_latest_per_key
 from emporium.operators.indexing import with_row_index
 from emporium.operators.ranking import dense_rank_by
 from emporium.plans.marts import customer_line_measures, is_success, with_line_measures
+from emporium.plans.orders import is_failed
 from emporium.plans.silver import LINE_COLUMNS, expand_baskets, line_items, orders_without_lines
 from emporium.sources.exports import ORDER_SCHEMA
 from emporium.sources.tables import read_table, write_table
@@ -221,3 +222,37 @@ def start_daily_revenue(spark: SparkSession, landing: str, table: str, checkpoin
         F.count(F.when(ok, F.lit(1))).alias("orders"),
         F.coalesce(F.sum(F.when(ok, to_number("total_amount"))), F.lit(0.0)).alias("revenue"))
     return _start_totals(daily, table, checkpoint, ["order_date"], available_now)
+
+
+def start_payment_attempts(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                           fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                           available_now: bool = True) -> StreamingQuery:
+    """Per booking: its first failed payment, the times of its successful ones and its latest row.
+
+    All success times are kept, because a failure that arrives late may move the day in which a
+    success counts.
+    """
+    rows = order_stream(spark, landing, fmt, max_files_per_trigger).withColumn(
+        "created_ts", parse_instant("created_at")).where("created_ts is not null")
+    failure = F.struct(F.col("created_ts").alias("failed_at"), "customer_id", "payment_method",
+                       to_number("total_amount").alias("total_amount"))
+    attempts = rows.groupBy("booking_id").agg(
+        F.min(F.when(is_failed(), failure)).alias("failure"),
+        F.collect_set(F.when(is_success(), F.col("created_ts"))).alias("successes"),
+        F.max("created_ts").alias("latest"))
+    return _start_totals(attempts, table, checkpoint, ["booking_id"], available_now)
+
+
+def unrecovered_payments(spark: SparkSession, table: str) -> DataFrame:
+    """Bookings whose first failed payment was not made good within 24 hours.
+
+    A booking appears once rows from a day after its failure have arrived, and disappears again
+    when a success within that day arrives late.
+    """
+    attempts = current_totals(spark, table, ["booking_id"])
+    now = attempts.agg(F.max(F.unix_micros("latest"))).first()[0]
+    failed_at = F.col("failure.failed_at")
+    day_after = failed_at + F.expr("interval 24 hours")
+    recovered = F.exists("successes", lambda paid: paid.between(failed_at, day_after))
+    return attempts.where(~recovered & (F.unix_micros(day_after) <= F.lit(now))).select(
+        "booking_id", "failure.*")
