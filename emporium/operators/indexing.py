@@ -60,12 +60,14 @@ def range_partitions(df: DataFrame) -> int:
 
 
 def with_consecutive_index(df: DataFrame, order: Sequence[Column], name: str = "row_index",
-                           start: int = 1, partitions: int | None = None) -> DataFrame:
+                           start: int = 1, partitions: int | None = None,
+                           keep: Sequence[str] | None = None) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the given total order, without gaps.
 
     Rows tied on the whole order get consecutive numbers in an unspecified order. The result
-    does not depend on how the input is split, only on the order.
+    does not depend on how the input is split, only on the order. ``keep`` names the columns to
+    return, so that those needed for the order alone are not written.
     """
     n = partitions or range_partitions(df)
-    ranged = materialize(df.repartitionByRange(n, *order).sortWithinPartitions(*order))
-    return _number_partitions(ranged, name, start)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return _number_partitions(materialize(ranged.select(*keep or ranged.columns)), name, start)

@@ -226,7 +226,7 @@ def order_keys(raw_orders: DataFrame) -> DataFrame:
         F.asc_nulls_first(F.col(c).cast("string")) for c in rest] + [F.col("_spread")]
     keyed = with_consecutive_index(
         raw_orders.withColumns({"_ts": parse_instant("created_at"), "_spread": F.rand(29)}),
-        order, name="order_key")
+        order, name="order_key", keep=["booking_id", "_ts"])
     return keyed.select("order_key", "booking_id", F.col("_ts").alias("created_at"))
 
 
