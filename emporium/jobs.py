@@ -1,7 +1,7 @@
 """One entry point per table or report.
 
-Each function takes a session and the folder holding the three raw exports
-(``shop_customers``, ``shop_products``, ``shop_orders``) and returns the result as a
+Each function takes a session and the folder holding the raw exports (``shop_customers``,
+``shop_products``, ``shop_orders`` and, for visits, ``shop_views``) and returns the result as a
 DataFrame. Jobs that write tables put them under :func:`emporium.session.output_root`, one
 folder per job, and publish them in :func:`emporium.session.database_name`.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.plans import (bronze, buyer_counts, checks, customers, marts, models, orders, products,
-                            refresh, retention, sequences, silver)
+                            refresh, retention, sequences, sharing, silver, visits)
 from emporium.session import database_name, output_root, scratch_path
 from emporium.sources.exports import ShopExports
 from emporium.sources.tables import read_table, save_layer, write_table
@@ -512,3 +512,19 @@ def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers who never completed a purchase."""
     exports = ShopExports(spark, source_dir)
     return customers.customers_without_orders(_clean_customers(exports), exports.orders)
+
+
+# Visits and shared copies ----------------------------------------------------------------------
+
+def visits_with_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Visits to the app and what was ordered in them."""
+    exports = ShopExports(spark, source_dir)
+    return visits.visits_with_orders(exports.views, exports.orders)
+
+
+def pseudonymised_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write copies of the customer and order exports for outside analysts, with the secret that
+    ``spark.emporium.pseudonym.secret`` holds."""
+    return sharing.share_exports(ShopExports(spark, source_dir),
+                                 _job_root(spark, "pseudonymised_exports"),
+                                 spark.conf.get("spark.emporium.pseudonym.secret", ""))

@@ -1,4 +1,4 @@
-"""Readers for the three raw shop exports.
+"""Readers for the raw shop exports.
 
 The exports keep every field as text, as exported, except the integer ids. Reading them with a
 declared schema (never inference) keeps the column types stable from run to run and lets
@@ -41,10 +41,16 @@ ORDER_COLUMNS = [
 ]
 ORDER_SCHEMA = _text_schema("customer_id", ORDER_COLUMNS)
 
+# Page log: one line per product page that a signed-in customer opened.
+VIEW_SCHEMA = StructType([
+    StructField("viewed_at", StringType()), StructField("customer_id", LongType()),
+    StructField("product_id", LongType()), StructField("action", StringType())])
+
 EXPORT_SCHEMAS = {
     "shop_customers": CUSTOMER_SCHEMA,
     "shop_products": PRODUCT_SCHEMA,
     "shop_orders": ORDER_SCHEMA,
+    "shop_views": VIEW_SCHEMA,
 }
 
 
@@ -70,8 +76,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType, fmt: str = "
 
 
 class ShopExports:
-    """The three exports found in one folder as ``shop_customers``, ``shop_products`` and
-    ``shop_orders`` files of the given format."""
+    """The exports found in one folder as ``shop_customers``, ``shop_products``, ``shop_orders`` and
+    ``shop_views`` files of the given format; a job reads only those it needs."""
 
     def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet",
                  options: dict[str, str] | None = None):
@@ -98,3 +104,7 @@ class ShopExports:
     @property
     def orders(self) -> DataFrame:
         return self._read("shop_orders")
+
+    @property
+    def views(self) -> DataFrame:
+        return self._read("shop_views")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-EXPORTS = ["shop_customers", "shop_products", "shop_orders"]
+EXPORTS = ["shop_customers", "shop_products", "shop_orders", "shop_views"]
 
 
 def duck_connection(folder: str) -> duckdb.DuckDBPyConnection:

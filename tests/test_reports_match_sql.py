@@ -6,7 +6,8 @@ from __future__ import annotations
 import pytest
 
 from emporium import jobs
-from emporium.plans import bronze, checks, customers, marts, orders, products, refresh, silver
+from emporium.plans import (bronze, checks, customers, marts, orders, products, refresh, silver,
+                            visits)
 from tests.compare import differences, duck_connection
 
 CASES = {
@@ -64,6 +65,7 @@ CASES = {
     "label_drilldown": (jobs.label_drilldown, checks.LABEL_DRILLDOWN_SQL),
     "orders_without_lines": (jobs.orders_without_lines, checks.ORDERS_WITHOUT_LINES_SQL),
     "orphan_order_lines": (jobs.orphan_order_lines, checks.ORPHAN_ORDER_LINES_SQL),
+    "visits_with_orders": (jobs.visits_with_orders, visits.VISITS_WITH_ORDERS_SQL),
     "quality_summary": (jobs.quality_summary, checks.QUALITY_SUMMARY_SQL),
 }
 
