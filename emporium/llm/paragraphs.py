@@ -148,6 +148,21 @@ def similar_links(sets: Sequence[frozenset], similarity: float) -> list[tuple[in
     return links
 
 
+def linked_groups(links: Sequence[tuple[int, int]]) -> dict[int, int]:
+    """Every linked value with the smallest value of its connected group."""
+    group: dict[int, int] = {}
+
+    def find(value: int) -> int:
+        while group.setdefault(value, value) != value:
+            group[value] = value = group[group[value]]
+        return value
+
+    for a, b in links:
+        low, high = sorted((find(a), find(b)))
+        group[high] = low
+    return {value: find(value) for value in list(group)}
+
+
 def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float = 0.8,
                         recall: float = 0.99, least_words: int = 25) -> DataFrame:
     """Every paragraph of ``least_words`` that another row holds too, alike in at least
@@ -232,20 +247,22 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
         return zip(bands, ids, shingle_hashes(codes.astype(np.uint64)).tolist())
 
     def verify_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Bands arrive in order; the last one of a batch may go on in the next."""
+        """Similar paragraphs of each band, under the smallest of their group: chains of links would
+        take many more rounds to join. Bands arrive in order; the last one of a batch may go on in
+        the next."""
         open_band, ids, sets = None, [], []
         for rows in chain(map(members_of, batches), [[(None, None, ())]]):
-            links = []
+            found = []
             for band, paragraph, own in rows:
                 if band != open_band:
-                    links += [(ids[a], ids[b]) for a, b in similar_links(sets, similarity)]
+                    found += linked_groups([(ids[a], ids[b]) for a, b in similar_links(
+                        sets, similarity)]).items()
                     open_band, ids, sets = band, [], []
                 ids.append(paragraph)
                 sets.append(frozenset(own))
-            if links:
-                low, high = zip(*links)
+            if found:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["a", "b"])
+                    [pa.array(column, pa.int64()) for column in zip(*found)], names=["node", "token"])
 
     spans = stored(texts.mapInArrow(
         cut, f"key {kind}, row long, start int, id long, bands array<long>"), "paragraphs")
@@ -275,10 +292,8 @@ def repeated_paragraphs(rows: DataFrame, key: str, text: str, similarity: float
             with_sets(members.join(crowded, "band", "left_semi")).mapInArrow(
                 deal, "band long, id long, own binary"))
     links = stored(compared.repartition("band").sortWithinPartitions("band").mapInArrow(
-        verify_bands, "a long, b long"), "paragraph-links")
-    edges = links.select(F.explode(F.array("a", "b")).alias("node"), F.struct("a", "b").alias(
-        "token"))
-    groups = connected_components(edges.select("node").distinct(), edges, "node", "token")
+        verify_bands, "node long, token long"), "paragraph-links")
+    groups = connected_components(links.select("node").distinct(), links, "node", "token")
 
     # Only paragraphs with a link take part in the join; all others are groups of their own.
     flagged = flag_possible(spans.drop("bands"), key_bits(groups, F.col("node")), "_open",

@@ -33,6 +33,15 @@ def test_links_connect_the_same_sets_as_comparing_all_pairs(similarity):
     assert groups(len(sets), links) == groups(len(sets), pairs)
 
 
+def test_linked_values_get_the_smallest_of_their_group():
+    rng = random.Random(4)
+    links = [(rng.randrange(300), rng.randrange(300)) for _ in range(140)]
+    held = {value for link in links for value in link}
+    group = groups(300, links)
+    assert paragraphs.linked_groups(links) == {value: group[value] for value in held}
+    assert paragraphs.linked_groups([]) == {}
+
+
 def test_telling_shingles_are_the_lowest_different_ones():
     hashes = np.array([[5, 1, 4, 2, 3], [7, 7, 2, 2, 9], [6, 6, 6, 6, 6]], np.uint64)
     assert paragraphs.telling_shingles(hashes, 3).tolist() == [[1, 2, 3], [2, 7, 9], [6, 6, 6]]
