@@ -5,7 +5,7 @@ same number of words and may overlap: of as many neighbouring places as a paragr
 starts at the place whose following words have the lowest hash. Those are the same in every copy
 of a passage, so one that is nearly twice as long as a paragraph always holds a common one,
 whatever surrounds it. Paragraphs that agree in the minimum hashes of a band collide;
-the number of bands is tuned to the wanted recall. Colliding paragraphs that share a rare shingle are
+the number of bands is tuned to the wanted recall. Bands of one hash need the fewest for it. Colliding paragraphs that share a rare shingle are
 verified by the exact Jaccard similarity of their shingle sets, and connected components of the verified
 links form the groups of which one document keeps its paragraph.
 
@@ -32,7 +32,7 @@ from emporium.llm.storage import stored
 from emporium.operators.graph import connected_components
 
 SHINGLE = 5
-BAND_ROWS = 2
+BAND_ROWS = 1
 TEXT_BLOCK = 64
 # Paragraphs that one task compares at most, as it holds about 2 KB for each. A larger band is dealt out
 # by shingles as well, which stores each of its paragraphs several times.
